@@ -160,6 +160,7 @@ def silhouette(
     dims: int,
     features_col: str = "features",
     prediction_col: str = "prediction",
+    cost_col: str | None = None,
 ) -> DataFrame:
     """One row (silhouette, records, groups) with squared Euclidean distance.
 
@@ -168,25 +169,33 @@ def silhouette(
     s = (b - a) / max(a, b) (0 when x is alone in A or max(a, b) = 0). The mean squared
     distance from x to a cluster C is |x|^2 - 2 x.mean(C) + mean(|y|^2 over C), so one
     aggregation of per-cluster sums suffices instead of comparing all pairs. The
-    silhouette is NULL with fewer than two non-empty clusters.
+    silhouette is NULL with fewer than two non-empty clusters. With ``cost_col`` (each
+    row's squared distance to its centre) the sum is returned as ``cost`` from the same
+    pass.
     """
     f = F.col(quote_ident(features_col))
     p = F.col(quote_ident(prediction_col))
     norm2 = None
     for i in range(dims):
         norm2 = f[i] * f[i] if norm2 is None else norm2 + f[i] * f[i]
-    base = df.select(p.alias("__p"), f.alias("__f"), norm2.alias("__n2")).where(F.col("__p").isNotNull())
+    sq = F.col(quote_ident(cost_col)) if cost_col else F.lit(0.0)
+    base = df.select(p.alias("__p"), f.alias("__f"), norm2.alias("__n2"), sq.alias("__sq")).where(
+        F.col("__p").isNotNull()
+    )
     stats = base.groupBy("__p").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum("__n2").alias("n2sum"),
+        F.sum("__sq").alias("sqsum"),
         *[F.sum(F.col("__f")[i]).alias(f"s{i}") for i in range(dims)],
     ).collect()
     groups = len(stats)
+    cost = float(sum(r["sqsum"] for r in stats)) if stats else None
     if groups < 2:
         records = sum(int(r["cnt"]) for r in stats)
-        return df.sparkSession.createDataFrame(
+        out = df.sparkSession.createDataFrame(
             [(None, records, groups)], "silhouette double, records bigint, groups bigint"
         )
+        return out.withColumn("cost", F.lit(cost).cast("double")) if cost_col else out
     terms = []
     for r in stats:
         cnt = int(r["cnt"])
@@ -211,11 +220,12 @@ def silhouette(
         .when(F.greatest("a", "b") <= 0, F.lit(0.0))
         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
     )
-    return scored.agg(
+    result = scored.agg(
         F.avg(s).alias("silhouette"),
         F.count(F.lit(1)).alias("records"),
         F.lit(groups).cast("long").alias("groups"),
     )
+    return result.withColumn("cost", F.lit(cost).cast("double")) if cost_col else result
 
 
 def lloyd(
@@ -271,41 +281,54 @@ def sweep_k(
     repeats: int = 5,
     max_k: int = 10,
     features_col: str = "features",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """(seed, k, elbow_cost, silhouette) for seeds 0..repeats-1 and K = 2..max_k.
 
     Seed s draws a keyed sample (each row kept with probability ``rate`` by a hash of its
     id and s) and seeds the K-means fit. Both scores are measured on the sample; they
-    are NULL when the sample is empty or yields fewer than two clusters. Samples are
-    cached once per seed, and independent fits run as concurrent Spark jobs.
+    are NULL when the sample is empty or yields fewer than two clusters. Each sample is
+    cached once and shared by its fits; independent fits run as concurrent Spark jobs.
     """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
     spark = features.sparkSession
     dims_row = features.select(F.size(F.col(quote_ident(features_col))).alias("d")).first()
     dims = int(dims_row["d"]) if dims_row else 0
     samples = {}
     for seed in range(repeats):
-        smp = keyed_sample(features, id_col, rate, seed).select(F.col(quote_ident(features_col)).alias("features"))
-        samples[seed] = smp.persist()
-
+        smp = keyed_sample(features, id_col, rate, seed).select(
+            F.col(quote_ident(features_col)).alias("features"),
+        )
+        samples[seed] = smp.withColumn("__vec", array_to_vector("features")).persist()
     sizes = {seed: samples[seed].count() for seed in samples}
+    # With no more distinct points than K, K-means puts a centre on every point; those
+    # few points (at most max_k) are read directly instead of fitting.
+    few_points = {}
+    for seed, smp in samples.items():
+        pts = smp.select("features").distinct().limit(max_k + 1).collect()
+        if len(pts) <= max_k:
+            few_points[seed] = [list(r["features"]) for r in pts]
 
     def run(task):
         seed, k = task
         smp = samples[seed]
         if sizes[seed] == 0:
             return (seed, k, None, None)
-        try:
-            centres = fit_kmeans(smp, k, seed=seed)
-        except Exception:
-            return (seed, k, None, None)
+        if seed in few_points and len(few_points[seed]) <= k:
+            centres = order_centres(few_points[seed])
+        else:
+            model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="__vec").fit(smp)
+            centres = order_centres([c.tolist() for c in model.clusterCenters()])
         if len(centres) < 2:
             return (seed, k, None, None)
-        cost = clustering_cost(smp, centres)
-        scores = silhouette(assign(smp, centres), dims).first()
+        near = nearest_centre(F.col("features"), centres)
+        assigned = smp.select("features", near["prediction"].alias("prediction"), near["sq"].alias("__sq"))
+        scores = silhouette(assigned, dims, cost_col="__sq").first()
         if scores["groups"] < 2:
             return (seed, k, None, None)
-        return (seed, k, cost, scores["silhouette"])
+        return (seed, k, scores["cost"], scores["silhouette"])
 
     tasks = [(seed, k) for seed in range(repeats) for k in range(2, max_k + 1)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.functions.text import quote_ident
+from tablescrub.session import cut_lineage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -37,12 +38,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node points to exactly one root and roots point nowhere."""
-    sources = edges.select(F.col("u").alias("v")).distinct()
-    chained = edges.join(sources, "v", "left_semi")
-    if not chained.isEmpty():
+    """True when every node points to exactly one root and roots point nowhere.
+
+    One aggregation over the (cached) edges answers both questions.
+    """
+    sources = edges.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
+    targets = edges.select(F.col("v").alias("u")).distinct().withColumn("is_target", F.lit(1))
+    row = sources.join(targets, "u", "inner").agg(F.count(F.lit(1)).alias("chained")).first()
+    if row["chained"]:
         return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).isEmpty()
+    return sources.agg(F.max("out").alias("m")).first()["m"] in (None, 1)
 
 
 def connected_components(
@@ -61,9 +66,11 @@ def connected_components(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != F.col("y"))
     )
     nodes = e.select(F.col("x").alias("node")).unionByName(e.select(F.col("y").alias("node"))).distinct()
-    current = e.select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v")).distinct().checkpoint()
+    current = cut_lineage(e.select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v")).distinct())
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        # Each round goes to the checkpoint folder: the next round plans against a plain
+        # scan, and a lost executor repeats at most one round.
+        current = cut_lineage(_small_star(_large_star(current)), reuse_input=False)
         if _is_star_forest(current):
             break
     else:

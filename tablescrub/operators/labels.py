@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tablescrub.functions.text import characters, letters_only, quote_ident
 from tablescrub.operators.components import connected_components
 from tablescrub.operators.similarity import similar_pairs as _similar_pairs
+from tablescrub.session import cut_lineage
 
 RULE_FREQUENCY = "frequency"
 RULE_STEM = "stem"
@@ -180,7 +181,7 @@ def label_repair(
     The distribution is checkpointed: it feeds both the similarity join and the counts,
     and at scale it is the only stage that reads the whole table.
     """
-    counts = value_counts(df, column).checkpoint()
+    counts = cut_lineage(value_counts(df, column))
     pairs = similar_pairs(counts, max_distance)
     clusters = label_clusters(pairs)
     members = cluster_members(clusters, counts)

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescrub.functions.text import quote_ident
+from tablescrub.session import cut_lineage
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_MAX_CANDIDATES = 1_000_000
@@ -71,19 +72,20 @@ def discrete_quantiles(
     to reuse and does not carry the scan's lineage.
     """
     keys = list(keys)
-    spark = df.sparkSession
     data = df.select(*_keys(keys), F.col(quote_ident(value)).cast("double").alias("__v"))
     delta = 4.0 / accuracy
     pcts: list[float] = []
     for p in probs:
         pcts += [max(0.0, p - delta), min(1.0, p + delta)]
 
-    stats = data.groupBy(*_keys(keys)).agg(
-        F.count("__v").alias("n"),
-        F.min("__v").alias("__min"),
-        F.max("__v").alias("__max"),
-        F.percentile_approx("__v", pcts, accuracy).alias("__sk"),
-    ).checkpoint()
+    stats = cut_lineage(
+        data.groupBy(*_keys(keys)).agg(
+            F.count("__v").alias("n"),
+            F.min("__v").alias("__min"),
+            F.max("__v").alias("__max"),
+            F.percentile_approx("__v", pcts, accuracy).alias("__sk"),
+        )
+    )
 
     # One state row per (group, quantile index) with a non-empty group.
     per_q = []
@@ -99,18 +101,15 @@ def discrete_quantiles(
                 F.col("__max"),
             )
         )
-    state = per_q[0]
+    pending = per_q[0]
     for extra in per_q[1:]:
-        state = state.unionByName(extra)
+        pending = pending.unionByName(extra)
     # A rank of 0 (only when p = 0) reads as the minimum.
-    state = state.withColumn("__r", F.greatest(F.col("__r"), F.lit(1)))
+    pending = pending.withColumn("__r", F.greatest(F.col("__r"), F.lit(1)))
 
     finished: list[DataFrame] = []
-    pending = state.checkpoint()
     for _ in range(64):
-        if pending.isEmpty():
-            break
-        cand = _bracket_candidates(data, pending, keys)
+        cand = cut_lineage(_bracket_candidates(data, pending, keys))
         summary = cand.groupBy(*_keys(keys), "__j").agg(
             F.sum(F.when(F.col("__c").isNull(), F.col("__cnt")).otherwise(0)).alias("__below"),
             F.sum(F.when(F.col("__c").isNotNull(), F.col("__cnt")).otherwise(0)).alias("__inside"),
@@ -123,23 +122,27 @@ def discrete_quantiles(
             F.coalesce("__distinct", F.lit(0)).alias("__distinct"),
         )
         valid = (F.col("__below") < F.col("__r")) & (F.col("__r") <= F.col("__below") + F.col("__inside"))
-        judged = judged.withColumn(
-            "__status",
-            F.when(~valid, F.lit("reset"))
-            .when(F.col("__distinct") <= max_candidates, F.lit("done"))
-            .otherwise(F.lit("narrow")),
-        ).checkpoint()
-
+        judged = cut_lineage(
+            judged.withColumn(
+                "__status",
+                F.when(~valid, F.lit("reset"))
+                .when(F.col("__distinct") <= max_candidates, F.lit("done"))
+                .otherwise(F.lit("narrow")),
+            ),
+            reuse_input=False,
+        )
         done = judged.where(F.col("__status") == "done")
         finished.append(_pick_exact(cand, done, keys))
-
+        open_brackets = judged.agg(F.sum(F.when(F.col("__status") != "done", 1).otherwise(0))).first()[0]
+        if not open_brackets:
+            break
         reset = judged.where(F.col("__status") == "reset").select(
             *_keys(keys), "__j", "__r",
             F.col("__min").alias("__lo"), F.col("__max").alias("__hi"), "__min", "__max",
         )
         narrow = judged.where(F.col("__status") == "narrow")
         narrowed = _narrow(data, narrow, keys, accuracy)
-        pending = reset.unionByName(narrowed).checkpoint()
+        pending = cut_lineage(reset.unionByName(narrowed))
     else:
         raise RuntimeError("exact quantile search did not converge")
 
@@ -150,7 +153,9 @@ def discrete_quantiles(
         *[F.max(F.when(F.col("__j") == j, F.col("__q"))).alias(f"q{j}") for j in range(len(probs))]
     )
     out = _null_safe_join(stats.select(*_keys(keys), "n"), wide, keys, "left")
-    return out.select(*_keys(keys), "n", *[F.col(f"q{j}") for j in range(len(probs))]).checkpoint()
+    return cut_lineage(
+        out.select(*_keys(keys), "n", *[F.col(f"q{j}") for j in range(len(probs))]), reuse_input=False
+    )
 
 
 def _bracket_candidates(data: DataFrame, pending: DataFrame, keys: list[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def similar_pairs(
         "len",
         "seg",
         F.col("s").substr(F.col("pos") + 1, F.col("klen")).alias("key"),
-    ).distinct()
+    )
 
     # Salt keys shared by many indexed labels so their candidates spread over tasks.
     join_keys = by + ["len", "seg", "key"]

@@ -17,6 +17,7 @@ from tablescrub.operators import clusters as K
 from tablescrub.operators import labels as L
 from tablescrub.operators.features import keyed_sample, min_max_scale, scaled_features
 from tablescrub.operators.fences import approx_iqr_fences, flag_outliers, iqr_fences
+from tablescrub.session import cut_lineage
 from tablescrub.sources.tables import distinct_records, read_table
 
 # The six pay measures, in report order.
@@ -94,7 +95,7 @@ def label_distribution_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _label_stages(spark: SparkSession, base_dir: str, column: str = LABEL):
-    counts = L.value_counts(payroll(spark, base_dir), column).checkpoint()
+    counts = cut_lineage(L.value_counts(payroll(spark, base_dir), column))
     pairs = L.similar_pairs(counts, MAX_DISTANCE)
     return counts, pairs
 
@@ -117,7 +118,7 @@ def label_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def _members(spark: SparkSession, base_dir: str, column: str = LABEL) -> DataFrame:
     counts, pairs = _label_stages(spark, base_dir, column)
     clusters = L.label_clusters(pairs)
-    return L.cluster_members(clusters, counts).checkpoint()
+    return cut_lineage(L.cluster_members(clusters, counts))
 
 
 def cluster_member_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,10 +180,10 @@ def all_label_columns_report(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     by = ["column_name"]
-    counts = L.value_counts(stacked, "label", by=by).checkpoint()
+    counts = cut_lineage(L.value_counts(stacked, "label", by=by))
     pairs = L.similar_pairs(counts, MAX_DISTANCE, by=by)
     clusters = L.label_clusters(pairs, by=by)
-    members = L.cluster_members(clusters, counts, by=by).checkpoint()
+    members = cut_lineage(L.cluster_members(clusters, counts, by=by))
     diffs = L.cluster_differences(members, by=by)
     return L.correction_map(members, diffs, by=by)
 
@@ -273,7 +274,7 @@ def new_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     src = payroll(spark, base_dir).where(F.col(LABEL).isNotNull())
     y0 = src.agg(F.min("fiscal_year")).first()[0]
     per_year = src.groupBy(F.col(LABEL).alias("label"), "fiscal_year").agg(F.count(F.lit(1)).alias("n_rows"))
-    first = per_year.groupBy("label").agg(F.min("fiscal_year").alias("first_year")).checkpoint()
+    first = cut_lineage(per_year.groupBy("label").agg(F.min("fiscal_year").alias("first_year")))
     new = (
         first.where(F.col("first_year") > F.lit(y0))
         .join(per_year, "label")
@@ -329,48 +330,73 @@ def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _as_text(df: DataFrame) -> DataFrame:
+    """(column_name, v): every cell as text, one row per cell; NaN is one value, -0.0 is 0.0.
+
+    A narrow fan-out that lets one grouped aggregation serve every column, instead of one
+    distinct-count buffer (or one sketch) per column in a single wide aggregate.
+    """
+    cells = []
+    for c, t in df.dtypes:
+        col = F.col(c)
+        if t in ("double", "float"):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        cells.append(F.struct(F.lit(c).alias("column_name"), col.cast("string").alias("v")))
+    return df.select(F.inline(F.array(*cells)))
+
+
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nulls, NaNs, distinct values and numeric range of every payroll column, in one pass."""
+    """Nulls, NaNs, distinct values and numeric range of every payroll column.
+
+    Counts and ranges come from one wide aggregation; distinct values from one grouped
+    aggregation over (column, value) pairs, deduplicated map-side before the shuffle.
+    """
     src = payroll(spark, base_dir)
     types = dict(src.dtypes)
+    numeric = ("int", "bigint", "double", "smallint", "tinyint", "float")
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in src.columns:
         col = F.col(c)
         aggs.append(F.sum(F.when(col.isNull(), 1).otherwise(0)).alias(f"{c}__nulls"))
-        if types[c] in ("double", "float"):
-            aggs.append(F.sum(F.when(F.isnan(col), 1).otherwise(0)).alias(f"{c}__nans"))
-        aggs.append(F.countDistinct(col).alias(f"{c}__distinct"))
-        if types[c] in ("int", "bigint", "double", "smallint", "tinyint", "float"):
-            v = nan_to_null(col.cast("double"))
-            aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
+        nan = F.isnan(col) if types[c] in ("double", "float") else F.lit(False)
+        aggs.append(F.sum(F.when(nan, 1).otherwise(0)).alias(f"{c}__nans"))
+        v = nan_to_null(col.cast("double")) if types[c] in numeric else F.lit(None).cast("double")
+        aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
     row = src.agg(*aggs).first()
-    out = []
-    for c in src.columns:
-        out.append(
-            (
-                c,
-                int(row["__rows"]),
-                int(row[f"{c}__nulls"] or 0),
-                int(row[f"{c}__nans"] or 0) if f"{c}__nans" in row else 0,
-                int(row[f"{c}__distinct"]),
-                row[f"{c}__min"] if f"{c}__min" in row else None,
-                row[f"{c}__max"] if f"{c}__max" in row else None,
-            )
-        )
-    return spark.createDataFrame(
-        out,
-        "column_name string, n_rows bigint, nulls bigint, nans bigint, distinct_values bigint, "
-        "min_value double, max_value double",
+    basics = spark.createDataFrame(
+        [
+            (c, int(row["__rows"]), int(row[f"{c}__nulls"] or 0), int(row[f"{c}__nans"] or 0),
+             row[f"{c}__min"], row[f"{c}__max"])
+            for c in src.columns
+        ],
+        "column_name string, n_rows bigint, nulls bigint, nans bigint, min_value double, max_value double",
+    )
+    distinct = (
+        _as_text(src)
+        .where(F.col("v").isNotNull())
+        .groupBy("column_name", "v")
+        .agg(F.count(F.lit(1)).alias("__c"))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    out = basics.join(distinct, "column_name", "left")
+    return out.select(
+        "column_name", "n_rows", "nulls", "nans",
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min_value", "max_value",
     )
 
 
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct non-NULL values of every column from one pass of HyperLogLog++ sketches."""
-    src = payroll(spark, base_dir)
-    row = src.agg(*[F.approx_count_distinct(F.col(c), 0.01).alias(c) for c in src.columns]).first()
-    return spark.createDataFrame(
-        [(c, int(row[c])) for c in src.columns], "column_name string, approx_distinct bigint"
+    """Estimated distinct non-NULL values of every column from HyperLogLog++ sketches.
+
+    One sketch per column, built map-side in a single grouped aggregation; relative
+    standard error 1%.
+    """
+    est = _as_text(payroll(spark, base_dir)).groupBy("column_name").agg(
+        F.approx_count_distinct("v", 0.01).alias("approx_distinct")
     )
+    return est.select("column_name", F.col("approx_distinct").cast("long"))
 
 
 def approx_top_labels(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +40,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame, reuse_input: bool = True) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and return the checkpointed copy.
+
+    A reliable checkpoint writes the data in a second job. When ``df`` reads a large
+    input (``reuse_input``), it is cached first so that the write reads the cache instead
+    of scanning the input again. Small tables derived from an earlier checkpoint are
+    cheaper to recompute than to cache. The result survives the loss of an executor and
+    carries no lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    if not reuse_input:
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tablescrub") -> SparkSession:
     """A local session tuned for small inputs: AQE on, UI off, UTC, few shuffle partitions."""
     builder = (
