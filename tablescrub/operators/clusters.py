@@ -282,6 +282,7 @@ def sweep_k(
     max_k: int = 10,
     features_col: str = "features",
     parallelism: int = 8,
+    rows_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """(seed, k, elbow_cost, silhouette) for seeds 0..repeats-1 and K = 2..max_k.
 
@@ -303,6 +304,15 @@ def sweep_k(
         )
         samples[seed] = smp.withColumn("__vec", array_to_vector("features")).persist()
     sizes = {seed: samples[seed].count() for seed in samples}
+    # Small samples run as one partition: K-means launches a job per iteration, and on a
+    # few thousand rows the cost is in tasks, not rows. Large samples keep their layout.
+    for seed, smp in list(samples.items()):
+        wanted = max(1, -(-sizes[seed] // rows_per_partition))
+        if wanted < smp.rdd.getNumPartitions():
+            narrowed = smp.coalesce(wanted).persist()
+            narrowed.count()
+            smp.unpersist()
+            samples[seed] = narrowed
     # With no more distinct points than K, K-means puts a centre on every point; those
     # few points (at most max_k) are read directly instead of fitting.
     few_points = {}

@@ -40,14 +40,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node points to exactly one root and roots point nowhere.
 
-    One aggregation over the (cached) edges answers both questions.
+    One job: each source's out-degree, joined with the set of targets.
     """
     sources = edges.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
     targets = edges.select(F.col("v").alias("u")).distinct().withColumn("is_target", F.lit(1))
-    row = sources.join(targets, "u", "inner").agg(F.count(F.lit(1)).alias("chained")).first()
-    if row["chained"]:
-        return False
-    return sources.agg(F.max("out").alias("m")).first()["m"] in (None, 1)
+    row = sources.join(targets, "u", "left").agg(
+        F.sum(F.coalesce("is_target", F.lit(0))).alias("chained"), F.max("out").alias("most")
+    ).first()
+    return not row["chained"] and row["most"] in (None, 1)
 
 
 def connected_components(

@@ -48,8 +48,11 @@ def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
 def similar_pairs(
     counts: DataFrame, max_distance: int = 2, column: str = "value", by: Sequence[str] = ()
 ) -> DataFrame:
-    """(by..., search_name, map_name, levenshtein) for labels 1 to ``max_distance`` edits apart."""
-    return _similar_pairs(counts, column=column, max_distance=max_distance, by=by)
+    """(by..., search_name, map_name, levenshtein) for labels 1 to ``max_distance`` edits apart.
+
+    ``counts`` is a value-count table, so each label appears once per group.
+    """
+    return _similar_pairs(counts, column=column, max_distance=max_distance, by=by, distinct_input=True)
 
 
 def neighbours(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

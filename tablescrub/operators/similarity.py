@@ -56,6 +56,7 @@ def similar_pairs(
     max_distance: int = 2,
     hot_key_rows: int = 2000,
     by: Sequence[str] = (),
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Ordered pairs of different labels within ``max_distance`` edits, both directions.
 
@@ -70,12 +71,10 @@ def similar_pairs(
     parts = d + 1
     by = list(by)
     bcols = [F.col(quote_ident(b)) for b in by]
-    vocab = (
-        labels.select(*bcols, F.col(quote_ident(column)).alias("s"))
-        .where(F.col("s").isNotNull())
-        .distinct()
-        .withColumn("len", F.char_length("s"))
-    )
+    vocab = labels.select(*bcols, F.col(quote_ident(column)).alias("s")).where(F.col("s").isNotNull())
+    if not distinct_input:
+        vocab = vocab.distinct()
+    vocab = vocab.withColumn("len", F.char_length("s"))
 
     seg_ids = F.explode(F.sequence(F.lit(0), F.lit(d))).alias("seg")
     index = vocab.select(*bcols, "s", "len", seg_ids)
@@ -109,7 +108,9 @@ def similar_pairs(
 
     # Salt keys shared by many indexed labels so their candidates spread over tasks.
     join_keys = by + ["len", "seg", "key"]
-    hot = (
+    # At most |index| / hot_key_rows keys can be hot, so this table has a proven bound
+    # and is broadcast to both sides.
+    hot = F.broadcast(
         index.groupBy(*join_keys)
         .agg(F.count(F.lit(1)).alias("kc"))
         .where(F.col("kc") > hot_key_rows)

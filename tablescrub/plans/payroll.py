@@ -669,3 +669,38 @@ def approx_similar_title_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     the vocabulary and the shared-segment candidates, never all pairs.
     """
     return _label_stages(spark, base_dir, "title_description")[1]
+
+
+def outlier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per measure: exact fences and how many distinct records lie below, above, or are NaN.
+
+    The fences are six rows, so they are read back and the counts for all measures come
+    from one more aggregation over the records.
+    """
+    recs = _measure_records(spark, base_dir)
+    fences = iqr_fences(recs, MEASURES)
+    rows = {r["column_name"]: r for r in fences.collect()}
+    aggs = []
+    for c in MEASURES:
+        x = F.col(c)
+        lo = F.lit(rows[c]["lower"]).cast("double")
+        hi = F.lit(rows[c]["upper"]).cast("double")
+        finite = x.isNotNull() & ~F.isnan(x)
+        aggs += [
+            F.sum(F.when(finite & (x < lo), 1).otherwise(0)).alias(f"{c}__below"),
+            F.sum(F.when(finite & (x > hi), 1).otherwise(0)).alias(f"{c}__above"),
+            F.sum(F.when(F.isnan(x), 1).otherwise(0)).alias(f"{c}__nan"),
+        ]
+    counts = recs.agg(*aggs).first()
+    out = [
+        (
+            c, rows[c]["n"], rows[c]["q1"], rows[c]["q3"], rows[c]["lower"], rows[c]["upper"],
+            int(counts[f"{c}__below"] or 0), int(counts[f"{c}__above"] or 0), int(counts[f"{c}__nan"] or 0),
+        )
+        for c in MEASURES
+    ]
+    return spark.createDataFrame(
+        out,
+        "column_name string, n bigint, q1 double, q3 double, lower double, upper double, "
+        "below bigint, above bigint, nan bigint",
+    )
