@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tablescrub.functions.text import quote_ident
-from tablescrub.operators.features import keyed_sample
+from tablescrub.operators.features import keyed_fraction
 
 Centres = list[list[float]]
 
@@ -274,6 +274,85 @@ def lloyd(
     return current, rounds
 
 
+def evaluate_fits(
+    drawn: DataFrame, fitted: dict[tuple[int, int], Centres], dims: int
+) -> dict[tuple[int, int], tuple[float, float | None, int]]:
+    """Elbow cost and silhouette of many fitted models on their samples, in two jobs.
+
+    ``drawn`` holds (seed, features) sample rows; ``fitted`` maps (seed, k) to centres.
+    The centre sets (a bounded number of small vectors) are broadcast; every sample row
+    is scored against each model of its seed with higher-order functions. One
+    aggregation gives per-cluster sums, and a second gives each model's cost and mean
+    silhouette (squared Euclidean, from the per-cluster sums as in ``silhouette``).
+    Returns (seed, k) -> (cost, silhouette, non-empty clusters).
+    """
+    if not fitted:
+        return {}
+    spark = drawn.sparkSession
+    models = spark.createDataFrame(
+        [(s, k, c) for (s, k), c in fitted.items()], "seed int, k int, centres array<array<double>>"
+    )
+
+    def sq(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+
+    def dot(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+    scored = drawn.join(F.broadcast(models), "seed").select(
+        "seed",
+        "k",
+        "features",
+        F.array_min(
+            F.transform("centres", lambda c, j: F.struct(sq(F.col("features"), c).alias("sq"), j.alias("p")))
+        ).alias("near"),
+        dot(F.col("features"), F.col("features")).alias("n2"),
+    ).select("seed", "k", "features", "n2", F.col("near.sq").alias("sq"), F.col("near.p").alias("p")).persist()
+    stats = scored.groupBy("seed", "k", "p").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.sum("n2").alias("n2sum"),
+        F.sum("sq").alias("sqsum"),
+        *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dims)],
+    ).collect()
+    per_model: dict[tuple[int, int], list] = {}
+    for r in stats:
+        per_model.setdefault((r["seed"], r["k"]), []).append(r)
+    rows = []
+    for (s, k), rs in per_model.items():
+        rs = sorted(rs, key=lambda r: r["p"])
+        rows.append((
+            s, k,
+            [int(r["p"]) for r in rs],
+            [int(r["cnt"]) for r in rs],
+            [float(r["n2sum"]) for r in rs],
+            [[float(r[f"s{i}"]) for i in range(dims)] for r in rs],
+        ))
+    clusters = spark.createDataFrame(
+        rows, "seed int, k int, ids array<int>, cnts array<bigint>, n2s array<double>, sums array<array<double>>"
+    )
+    mean_sq = F.transform(
+        F.arrays_zip("cnts", "n2s", "sums"),
+        lambda z: F.col("n2") - F.lit(2.0) * dot(F.col("features"), z["sums"]) / z["cnts"] + z["n2s"] / z["cnts"],
+    )
+    own = F.array_position(F.col("ids"), F.col("p").cast("int"))
+    with_stats = scored.join(F.broadcast(clusters), ["seed", "k"]).select(
+        "seed", "k", "sq", mean_sq.alias("msq"), own.alias("own"), "cnts"
+    )
+    size = F.element_at("cnts", F.col("own").cast("int"))
+    a = F.when(size <= 1, F.lit(0.0)).otherwise(F.element_at("msq", F.col("own").cast("int")) * size / (size - 1))
+    b = F.array_min(F.filter(F.transform("msq", lambda m, i: F.when(i + 1 != F.col("own"), m)), lambda m: m.isNotNull()))
+    sil = (
+        F.when(size <= 1, F.lit(0.0))
+        .when(F.greatest(a, b) <= 0, F.lit(0.0))
+        .otherwise((b - a) / F.greatest(a, b))
+    )
+    summary = with_stats.groupBy("seed", "k").agg(
+        F.sum("sq").alias("cost"), F.avg(sil).alias("silhouette"), F.max(F.size("cnts")).alias("groups")
+    ).collect()
+    scored.unpersist()
+    return {(r["seed"], r["k"]): (float(r["cost"]), r["silhouette"], int(r["groups"])) for r in summary}
+
+
 def sweep_k(
     features: DataFrame,
     id_col: str,
@@ -295,54 +374,51 @@ def sweep_k(
     from pyspark.ml.functions import array_to_vector
 
     spark = features.sparkSession
-    dims_row = features.select(F.size(F.col(quote_ident(features_col))).alias("d")).first()
+    f = F.col(quote_ident(features_col))
+    # One pass draws every seed's sample: each row lists the seeds that keep it.
+    keep = F.filter(
+        F.array(*[F.when(keyed_fraction(F.col(quote_ident(id_col)), s) < F.lit(float(rate)), F.lit(s)) for s in range(repeats)]),
+        lambda x: x.isNotNull(),
+    )
+    drawn = features.select(F.explode(keep).alias("seed"), f.alias("features")).persist()
+    sizes = {s: 0 for s in range(repeats)}
+    sizes.update({r["seed"]: int(r["count"]) for r in drawn.groupBy("seed").count().collect()})
+    dims_row = drawn.select(F.size("features").alias("d")).first()
     dims = int(dims_row["d"]) if dims_row else 0
+    # With no more distinct points than K, K-means puts a centre on every point; those
+    # few points (at most max_k per seed) are read directly instead of fitting.
+    distinct_pts = drawn.select("seed", "features").distinct()
+    few = [r["seed"] for r in distinct_pts.groupBy("seed").count().where(F.col("count") <= max_k).collect()]
+    few_points: dict[int, list[list[float]]] = {s: [] for s in few}
+    if few:
+        for r in distinct_pts.where(F.col("seed").isin(few)).collect():
+            few_points[r["seed"]].append(list(r["features"]))
     samples = {}
     for seed in range(repeats):
-        smp = keyed_sample(features, id_col, rate, seed).select(
-            F.col(quote_ident(features_col)).alias("features"),
-        )
-        samples[seed] = smp.withColumn("__vec", array_to_vector("features")).persist()
-    sizes = {seed: samples[seed].count() for seed in samples}
-    # Small samples run as one partition: K-means launches a job per iteration, and on a
-    # few thousand rows the cost is in tasks, not rows. Large samples keep their layout.
-    for seed, smp in list(samples.items()):
-        wanted = max(1, -(-sizes[seed] // rows_per_partition))
-        if wanted < smp.rdd.getNumPartitions():
-            narrowed = smp.coalesce(wanted).persist()
-            narrowed.count()
-            smp.unpersist()
-            samples[seed] = narrowed
-    # With no more distinct points than K, K-means puts a centre on every point; those
-    # few points (at most max_k) are read directly instead of fitting.
-    few_points = {}
-    for seed, smp in samples.items():
-        pts = smp.select("features").distinct().limit(max_k + 1).collect()
-        if len(pts) <= max_k:
-            few_points[seed] = [list(r["features"]) for r in pts]
-
-    def run(task):
+        # Small samples run as one partition: K-means launches a job per iteration, and
+        # on a few thousand rows the cost is in tasks, not rows.
+        parts = max(1, -(-sizes[seed] // rows_per_partition))
+        smp = drawn.where(F.col("seed") == seed).select("features", array_to_vector("features").alias("__vec"))
+        samples[seed] = smp.coalesce(parts).persist()
+
+    def fit(task):
         seed, k = task
-        smp = samples[seed]
         if sizes[seed] == 0:
-            return (seed, k, None, None)
+            return task, []
         if seed in few_points and len(few_points[seed]) <= k:
-            centres = order_centres(few_points[seed])
-        else:
-            model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="__vec").fit(smp)
-            centres = order_centres([c.tolist() for c in model.clusterCenters()])
-        if len(centres) < 2:
-            return (seed, k, None, None)
-        near = nearest_centre(F.col("features"), centres)
-        assigned = smp.select("features", near["prediction"].alias("prediction"), near["sq"].alias("__sq"))
-        scores = silhouette(assigned, dims, cost_col="__sq").first()
-        if scores["groups"] < 2:
-            return (seed, k, None, None)
-        return (seed, k, scores["cost"], scores["silhouette"])
+            return task, order_centres(few_points[seed])
+        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="__vec").fit(samples[seed])
+        return task, order_centres([c.tolist() for c in model.clusterCenters()])
 
     tasks = [(seed, k) for seed in range(repeats) for k in range(2, max_k + 1)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, tasks))
+        fitted = dict(pool.map(fit, tasks))
     for smp in samples.values():
         smp.unpersist()
+    scores = evaluate_fits(drawn, {t: c for t, c in fitted.items() if len(c) >= 2}, dims)
+    drawn.unpersist()
+    results = []
+    for seed, k in tasks:
+        cost, sil, groups = scores.get((seed, k), (None, None, 0))
+        results.append((seed, k, cost, sil) if groups >= 2 else (seed, k, None, None))
     return spark.createDataFrame(results, "seed bigint, k bigint, elbow_cost double, silhouette double")

@@ -114,3 +114,16 @@ def test_sweep_shape(spark):
     for r in rows:
         assert r["elbow_cost"] is None or r["elbow_cost"] >= 0
         assert r["silhouette"] is None or -1 <= r["silhouette"] <= 1
+
+
+def test_batched_evaluation_matches_single_model_scores(spark):
+    pts = [[0.0, 0.0], [0.1, 0.2], [0.9, 1.0], [1.0, 0.8], [0.5, 0.5], [0.2, 0.9], [0.3, 0.1]]
+    drawn = spark.createDataFrame([(s, p) for s in (0, 1) for p in pts[: 5 + s]], "seed int, features array<double>")
+    fitted = {(0, 2): [[0.05, 0.1], [0.8, 0.8]], (1, 3): [[0.1, 0.1], [0.5, 0.5], [0.95, 0.9]]}
+    got = K.evaluate_fits(drawn, fitted, 2)
+    for (seed, k), centres in fitted.items():
+        smp = drawn.where(F.col("seed") == seed).select("features")
+        cost = K.clustering_cost(smp, centres)
+        sil = K.silhouette(K.assign(smp, centres), 2).first()["silhouette"]
+        assert abs(got[(seed, k)][0] - cost) < 1e-9
+        assert abs(got[(seed, k)][1] - sil) < 1e-9
