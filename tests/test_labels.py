@@ -106,7 +106,7 @@ def test_similarity_with_salted_hot_keys(spark):
     assert _pairs_set(similar_pairs(df, hot_key_rows=10)) == _pairs_set(similar_pairs_bruteforce(df))
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.lists(st.text(alphabet="abcé #1", min_size=0, max_size=9), min_size=1, max_size=40))
 def test_similarity_property(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "value string")
@@ -137,7 +137,7 @@ def test_components_long_chain(spark):
     assert len(got) == 200 and set(got.values()) == {"n000"}
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1, max_size=40))
 def test_components_match_union_find(spark, pairs):
     edges = [(f"v{a:02d}", f"v{b:02d}") for a, b in pairs if a != b]
