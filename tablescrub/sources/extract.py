@@ -24,9 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line lies outside
-# any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma after it: characters other than comma and quote, or a quoted
+# section (which may hold commas; a doubled quote is two adjacent sections). Matched
+# against the line with one comma appended, so every field ends in a comma.
+_FIELD = r'((?:[^,"]|"[^"]*")*),'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _INFER_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -42,8 +43,12 @@ def normalise_header_name(col: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """array<string> of raw fields (quotes still on), trailing empty fields kept."""
-    return F.split(line, _SEPARATOR, -1)
+    """array<string> of raw fields (quotes still on), empty fields kept.
+
+    Commas inside double quotes do not separate. Lines with an unbalanced quote are
+    rejected before their fields are used.
+    """
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
 def unquote_fields(fields: Column) -> Column:
@@ -71,7 +76,12 @@ def file_lines(lines: DataFrame, deliveries: DataFrame, channel: str = "raw_csv"
     """
     files = deliveries.where(F.col("channel") == channel).select("delivery_id")
     own = lines.join(files, "delivery_id", "left_semi")
-    headers = own.where(F.col("line_no") == 1).select("delivery_id", F.col("line").alias("header"))
+    # Parse each header once, not once per line.
+    headers = own.where(F.col("line_no") == 1).select(
+        "delivery_id",
+        F.col("line").alias("header"),
+        F.transform(split_fields(F.col("line")), lambda h: normalise_header_name(h)).alias("header_names"),
+    )
     return own.join(headers, "delivery_id", "left")
 
 
@@ -87,13 +97,15 @@ def classify(
     'int' or 'bigint'; ``decimal_columns`` lists the measures. The result keeps
     delivery_id, line_no and line, plus one text column per expected column.
     """
-    names = F.transform(split_fields(F.col("header")), lambda h: normalise_header_name(h))
-    fields = unquote_fields(split_fields(F.col("line")))
-    n_header = F.size(split_fields(F.col("header")))
-    n_fields = F.size(split_fields(F.col("line")))
-    df = with_headers.select(
+    raw = with_headers.select(
+        "delivery_id", "line_no", "line", "header", "header_names", split_fields(F.col("line")).alias("__raw")
+    )
+    df = raw.select(
         "delivery_id", "line_no", "line", "header",
-        names.alias("__names"), fields.alias("__fields"), n_header.alias("__nh"), n_fields.alias("__nf"),
+        F.col("header_names").alias("__names"),
+        unquote_fields(F.col("__raw")).alias("__fields"),
+        F.size("header_names").alias("__nh"),
+        F.size("__raw").alias("__nf"),
     )
     mapped = []
     for c in columns:

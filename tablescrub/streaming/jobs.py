@@ -240,7 +240,9 @@ def start_extract_load(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = X.classify(batch, VALUE_COLUMNS, INTEGER_FIELDS, MEASURES).persist()
+        names = F.transform(X.split_fields(F.col("header")), lambda h: X.normalise_header_name(h))
+        with_names = batch.withColumn("header_names", names)
+        classified = X.classify(with_names, VALUE_COLUMNS, INTEGER_FIELDS, MEASURES).persist()
         accepted_rows(classified).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         rejected_lines(classified).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         classified.unpersist()
