@@ -65,8 +65,10 @@ def connected_components(
     e = edges.select(F.col(quote_ident(src)).alias("x"), F.col(quote_ident(dst)).alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != F.col("y"))
     )
-    nodes = e.select(F.col("x").alias("node")).unionByName(e.select(F.col("y").alias("node"))).distinct()
+    # The edge list is computed once (it may come from an expensive join) and every
+    # later step reads the checkpoint.
     current = cut_lineage(e.select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v")).distinct())
+    nodes = current.select(F.col("u").alias("node")).unionByName(current.select(F.col("v").alias("node"))).distinct()
     for _ in range(max_rounds):
         # Each round goes to the checkpoint folder: the next round plans against a plain
         # scan, and a lost executor repeats at most one round.
@@ -75,6 +77,7 @@ def connected_components(
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return nodes.join(current.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
+    result = nodes.join(current.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
         "node", F.coalesce("root", "node").alias("component")
     )
+    return cut_lineage(result, reuse_input=False)

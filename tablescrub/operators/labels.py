@@ -187,7 +187,7 @@ def label_repair(
     counts = cut_lineage(value_counts(df, column))
     pairs = similar_pairs(counts, max_distance)
     clusters = label_clusters(pairs)
-    members = cluster_members(clusters, counts)
+    members = cut_lineage(cluster_members(clusters, counts), reuse_input=False)
     diffs = cluster_differences(members)
     return counts, correction_map(members, diffs, empty_difference)
 

@@ -118,7 +118,7 @@ def label_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def _members(spark: SparkSession, base_dir: str, column: str = LABEL) -> DataFrame:
     counts, pairs = _label_stages(spark, base_dir, column)
     clusters = L.label_clusters(pairs)
-    return cut_lineage(L.cluster_members(clusters, counts))
+    return cut_lineage(L.cluster_members(clusters, counts), reuse_input=False)
 
 
 def cluster_member_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def all_label_columns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = cut_lineage(L.value_counts(stacked, "label", by=by))
     pairs = L.similar_pairs(counts, MAX_DISTANCE, by=by)
     clusters = L.label_clusters(pairs, by=by)
-    members = cut_lineage(L.cluster_members(clusters, counts, by=by))
+    members = cut_lineage(L.cluster_members(clusters, counts, by=by), reuse_input=False)
     diffs = L.cluster_differences(members, by=by)
     return L.correction_map(members, diffs, by=by)
 
