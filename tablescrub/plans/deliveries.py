@@ -15,7 +15,7 @@ from tablescrub.operators import clusters as K
 from tablescrub.operators.features import scaled
 from tablescrub.operators.fences import flag_outliers, iqr_fences
 from tablescrub.plans.payroll import KMEANS_K, KMEANS_SEED, MEASURES, VALUE_COLUMNS, prepared_features
-from tablescrub.session import scratch_path
+from tablescrub.session import cut_lineage, scratch_path
 from tablescrub.sources import extract as X
 from tablescrub.sources.tables import read_table
 
@@ -181,31 +181,98 @@ def resumable_delivery_load(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- restatements
 
 
+_ORDER_SCHEMA = "kind string, pid int, record_id long, changed_at timestamp_ntz, update_id long"
+
+
+def _adjacent_inversions(batches):
+    """Within one range partition sorted by (record_id, received_at, update_id): the
+    records whose next change (in arrival order) has a smaller (changed_at, update_id),
+    plus the partition's first and last rows for the checks across partition edges."""
+    import pandas as pd
+
+    prev = None
+    first = None
+    pid = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pid = int(pdf["pid"].iloc[0])
+        rec = pdf["record_id"].to_numpy()
+        ct = pdf["changed_at"].to_numpy()
+        uid = pdf["update_id"].to_numpy()
+        if first is None:
+            first = pdf.iloc[0]
+        hits = []
+        if prev is not None and prev["record_id"] == rec[0]:
+            if (ct[0], uid[0]) < (prev["changed_at"].to_datetime64(), prev["update_id"]):
+                hits.append(rec[0])
+        same = rec[1:] == rec[:-1]
+        dec = (ct[1:] < ct[:-1]) | ((ct[1:] == ct[:-1]) & (uid[1:] < uid[:-1]))
+        hits.extend(rec[1:][same & dec].tolist())
+        prev = pdf.iloc[-1]
+        if hits:
+            yield pd.DataFrame({
+                "kind": "inv", "pid": pid, "record_id": pd.Series(hits, dtype="int64"),
+                "changed_at": pd.NaT, "update_id": pd.Series([0] * len(hits), dtype="int64"),
+            })
+    if first is not None:
+        edge = pd.DataFrame([first, prev])[["record_id", "changed_at", "update_id"]]
+        edge.insert(0, "pid", pid)
+        edge.insert(0, "kind", ["first", "last"])
+        yield edge
+
+
 def change_feed_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per record: distinct changes, delivered rows, tied latest change time, out-of-order arrival."""
-    feed = read_table(spark, base_dir, "payroll_updates")
+    """Per record of the restatement feed: changes, copies, ties and out-of-order arrival."""
+    return feed_check(read_table(spark, base_dir, "payroll_updates"))
+
+
+def feed_check(feed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per record: distinct changes, delivered rows, tied latest change time, out-of-order arrival.
+
+    Everything is an aggregation except the order check, which range-partitions the
+    changes by (record_id, received_at, update_id): a record with a huge number of
+    changes spans several partitions, each partition compares neighbours in one sorted
+    pass, and the few partition edges are compared afterwards. No record's changes are
+    gathered into one task.
+    """
+    spark = feed.sparkSession
     copies = feed.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies"))
     changes = feed.select("record_id", "update_id", "changed_at", "received_at").dropDuplicates(["update_id"])
-    by_change = Window.partitionBy("record_id").orderBy("changed_at", "update_id")
-    by_arrival = Window.partitionBy("record_id").orderBy("received_at", "update_id")
-    ranked = changes.withColumn("rc", F.row_number().over(by_change)).withColumn(
-        "ra", F.row_number().over(by_arrival)
+    per = changes.groupBy("record_id", "changed_at").agg(F.count(F.lit(1)).alias("n")).groupBy("record_id").agg(
+        F.sum("n").alias("changes"), F.max(F.struct("changed_at", "n")).alias("latest")
+    )
+    order = ["record_id", "received_at", "update_id"]
+    parts = partitions or spark.sparkContext.defaultParallelism
+    ranged = (
+        changes.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("pid"), "record_id", "changed_at", "update_id")
     )
-    per = ranked.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.max(F.when(F.col("rc") != F.col("ra"), 1).otherwise(0)).alias("swapped"),
-        F.max("changed_at").alias("latest"),
+    marks = cut_lineage(ranged.mapInPandas(_adjacent_inversions, _ORDER_SCHEMA), reuse_input=False)
+    inside = marks.where(F.col("kind") == "inv").select("record_id").distinct()
+    # Partition edges: two rows per partition, so this window has a bounded size.
+    edges = marks.where(F.col("kind") != "inv")
+    w = Window.orderBy("pid", F.when(F.col("kind") == "first", 0).otherwise(1))
+    across = (
+        edges.withColumn("prev_rec", F.lag("record_id").over(w))
+        .withColumn("prev_ct", F.lag("changed_at").over(w))
+        .withColumn("prev_uid", F.lag("update_id").over(w))
+        .where(
+            (F.col("kind") == "first")
+            & (F.col("prev_rec") == F.col("record_id"))
+            & (F.struct("changed_at", "update_id") < F.struct(F.col("prev_ct"), F.col("prev_uid")))
+        )
+        .select("record_id")
     )
-    tied = changes.join(per.select("record_id", "latest"), "record_id").where(
-        F.col("changed_at") == F.col("latest")
-    ).groupBy("record_id").agg((F.count(F.lit(1)) >= 2).alias("tied"))
-    out = per.join(copies, "record_id").join(tied, "record_id", "left")
+    swapped = inside.unionByName(across).distinct().withColumn("swapped", F.lit(True))
+    out = per.join(copies, "record_id").join(swapped, "record_id", "left")
     return out.where((F.col("changes") >= 2) | (F.col("copies") > F.col("changes"))).select(
         "record_id",
         F.col("changes").cast("long"),
         F.col("copies").cast("long"),
-        F.coalesce("tied", F.lit(False)).alias("tied"),
-        (F.col("swapped") == 1).alias("out_of_order"),
+        (F.col("latest.n") >= 2).alias("tied"),
+        F.coalesce("swapped", F.lit(False)).alias("out_of_order"),
     )
 
 

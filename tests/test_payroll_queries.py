@@ -104,3 +104,37 @@ def test_scores_follow_from_centres(spark):
     assert scored and all(r["prediction"] is not None and r["distances"] >= 0 for r in scored)
     keys = [(r["delivery_id"], r["line_no"]) for r in scored]
     assert len(keys) == len(set(keys))
+
+
+def test_feed_check_splits_a_hot_record(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(5)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    uid = 0
+    # Made-up feed: record 1 changes 600 times (spread over many partitions), in order
+    # except for one late change; records 2 and 3 have a few changes each.
+    for i in range(600):
+        uid += 1
+        rows.append((uid, 1, t0 + dt.timedelta(minutes=i), t0 + dt.timedelta(minutes=i, seconds=30)))
+    rows[377] = (rows[377][0], 1, rows[377][2] - dt.timedelta(days=2), rows[377][3])
+    for rec in (2, 3):
+        for i in range(4):
+            uid += 1
+            rows.append((uid, rec, t0 + dt.timedelta(hours=i), t0 + dt.timedelta(hours=i if rec == 2 else 3 - i)))
+    rows.append(rows[5])  # a repeated delivery
+    rng.shuffle(rows)
+    feed = spark.createDataFrame(rows, "update_id bigint, record_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz")
+    got = {r["record_id"]: (r["changes"], r["copies"], r["tied"], r["out_of_order"]) for r in D.feed_check(feed, 16).collect()}
+    uniq = {r[0]: r for r in rows}
+    want = {}
+    for rec in (1, 2, 3):
+        ch = [r for r in uniq.values() if r[1] == rec]
+        by_arrival = [r[0] for r in sorted(ch, key=lambda r: (r[3], r[0]))]
+        by_change = [r[0] for r in sorted(ch, key=lambda r: (r[2], r[0]))]
+        latest = max(r[2] for r in ch)
+        want[rec] = (len(ch), sum(1 for r in rows if r[1] == rec), sum(1 for r in ch if r[2] == latest) >= 2,
+                     by_arrival != by_change)
+    assert got == want
