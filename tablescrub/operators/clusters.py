@@ -228,6 +228,16 @@ def silhouette(
     return result.withColumn("cost", F.lit(cost).cast("double")) if cost_col else result
 
 
+def _nearest_in(features: Column, centres: Column, ids: Column) -> Column:
+    """Number (from ``ids``) of the nearest centre in an array<array<double>> column;
+    ties go to the lower number."""
+    def sq(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+
+    best = F.array_min(F.transform(centres, lambda c, i: F.struct(sq(features, c).alias("sq"), ids[i].alias("j"))))
+    return best["j"]
+
+
 def lloyd(
     df: DataFrame,
     start: list[list[float] | None],
@@ -240,24 +250,31 @@ def lloyd(
     Each round assigns every row to its nearest centre (ties to the lower number) and
     moves each centre to the mean of its rows; a centre with no rows stays. Stops when
     no assignment changes or after ``max_rounds``. A round is one aggregation whose
-    result is k rows; the change count rides along in the same pass. Returns the final
-    centres (the means of the final assignment) and the number of rounds run.
+    result is k rows; the change count rides along in the same pass. The centres travel
+    as a one-row broadcast table rather than literals, so every round runs the same
+    compiled plan. Returns the final centres (the means of the final assignment) and
+    the number of rounds run.
     """
+    spark = df.sparkSession
     f = F.col(quote_ident(features_col))
+    schema = "cur array<array<double>>, cur_ids array<int>, prev array<array<double>>, prev_ids array<int>"
 
-    def pick(cs):
-        opts = [F.struct(_sq_dist(f, c).alias("sq"), F.lit(j).alias("j")) for j, c in cs]
-        return (F.array_min(F.array(*opts)) if len(opts) > 1 else opts[0])["j"]
+    def packed(cs):
+        return [c for _, c in cs], [j for j, _ in cs]
 
     current = list(start)
-    previous_assign = None
+    previous = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
         cs = [(j, c) for j, c in enumerate(current) if c is not None]
-        now = pick(cs)
-        changed = F.lit(1) if previous_assign is None else F.when(now != pick(previous_assign), 1).otherwise(0)
+        cur, cur_ids = packed(cs)
+        prev, prev_ids = packed(previous) if previous is not None else (cur, cur_ids)
+        table = F.broadcast(spark.createDataFrame([(cur, cur_ids, prev, prev_ids)], schema))
+        now = _nearest_in(F.col("__f"), F.col("cur"), F.col("cur_ids"))
+        before = _nearest_in(F.col("__f"), F.col("prev"), F.col("prev_ids"))
         rows = (
-            df.select(now.alias("j"), f.alias("__f"), changed.alias("ch"))
+            df.select(f.alias("__f")).crossJoin(table)
+            .select(now.alias("j"), "__f", F.when(now != before, 1).otherwise(0).alias("ch"))
             .groupBy("j")
             .agg(*[F.avg(F.col("__f")[i]).alias(f"m{i}") for i in range(dims)], F.sum("ch").alias("ch"))
             .collect()
@@ -267,9 +284,9 @@ def lloyd(
         for r in rows:
             moved[r["j"]] = [float(r[f"m{i}"]) for i in range(dims)]
             n_changed += int(r["ch"])
-        if previous_assign is not None and n_changed == 0:
+        if previous is not None and n_changed == 0:
             return moved, rounds
-        previous_assign = cs
+        previous = cs
         current = moved
     return current, rounds
 

@@ -594,7 +594,9 @@ def drop_cluster_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def _grouped_features(spark: SparkSession, base_dir: str):
     feats, _ = prepared_features(spark, base_dir, keep=["pay_basis"])
     idx = F.array_position(F.array(*[F.lit(g) for g in PAY_BASIS_GROUPS]), F.col("pay_basis"))
-    grouped = feats.withColumn("own_group", F.when(idx > 0, (idx - 1).cast("int"))).persist()
+    # Checkpointed, then cached: the Lloyd rounds and distance passes re-read it, and a
+    # cached copy of a short plan is cheap to look up and to scan.
+    grouped = cut_lineage(feats.withColumn("own_group", F.when(idx > 0, (idx - 1).cast("int")))).persist()
     centres = K.group_means(grouped, "own_group", len(PAY_BASIS_GROUPS), len(MEASURES))
     return grouped, centres
 

@@ -138,3 +138,33 @@ def test_feed_check_splits_a_hot_record(spark):
         want[rec] = (len(ch), sum(1 for r in rows if r[1] == rec), sum(1 for r in ch if r[2] == latest) >= 2,
                      by_arrival != by_change)
     assert got == want
+
+
+def test_fixed_start_kmeans_matches_plain_lloyd(spark):
+    import numpy as np
+
+    base = data_dir("sf0.001")
+    feats = P.feature_vectors(spark, base).collect()
+    basis = {r["record_id"]: r["pay_basis"] for r in spark.read.parquet(f"{base}/payroll.parquet").collect()}
+    ids = [r["record_id"] for r in feats]
+    x = np.array([r["features"] for r in feats])
+    groups = [P.PAY_BASIS_GROUPS.index(basis[i]) if basis[i] in P.PAY_BASIS_GROUPS else -1 for i in ids]
+    centres = {g: x[[k for k, h in enumerate(groups) if h == g]].mean(axis=0)
+               for g in range(4) if g in groups}
+    labels = None
+    for _ in range(100):
+        keys = sorted(centres)
+        d = np.stack([((x - centres[g]) ** 2).sum(axis=1) for g in keys], axis=1)
+        new = np.array([keys[i] for i in d.argmin(axis=1)])
+        if labels is not None and (new == labels).all():
+            break
+        labels = new
+        for g in keys:
+            if (labels == g).any():
+                centres[g] = x[labels == g].mean(axis=0)
+    dist = np.sqrt(((x - np.stack([centres[g] for g in labels])) ** 2).sum(axis=1))
+    want = dict(zip(ids, zip(labels.tolist(), dist.tolist())))
+    got = {r["record_id"]: (r["prediction"], r["distances"]) for r in P.kmeans_fixed_start(spark, base).collect()}
+    assert set(got) == set(want)
+    assert sum(1 for k in got if got[k][0] != want[k][0]) == 0
+    assert max(abs(got[k][1] - want[k][1]) for k in got) < 1e-9
