@@ -46,7 +46,14 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None
         out = out.orderBy(*[F.col(quote_ident(c)).asc_nulls_first() for c in order_by]).coalesce(1)
     else:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", "true")
+        # Labels keep their edge spaces; the CSV writer trims them by default.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -168,3 +168,83 @@ def test_fixed_start_kmeans_matches_plain_lloyd(spark):
     assert set(got) == set(want)
     assert sum(1 for k in got if got[k][0] != want[k][0]) == 0
     assert max(abs(got[k][1] - want[k][1]) for k in got) < 1e-9
+
+
+def test_outlier_report_follows_from_written_centres(spark, scratch_dir):
+    import csv
+    import glob
+
+    import numpy as np
+
+    from tablescrub.plans import reports as R
+
+    base = data_dir("sf0.001")
+    out_o, out_c = f"{scratch_dir}/outliers", f"{scratch_dir}/centres"
+    R.outlier_report_job(spark, f"{base}/payroll.parquet", 4, out_o, out_c, columns=P.MEASURES)
+    R.outlier_report_job(spark, f"{base}/payroll.parquet", 4, out_o, out_c, columns=P.MEASURES)  # rerun replaces
+
+    def read(path):
+        files = glob.glob(f"{path}/part-*.csv")
+        assert len(files) == 1
+        with open(files[0], newline="") as fh:
+            return list(csv.DictReader(fh))
+
+    centres = [list(map(float, r["center_list"].split(","))) for r in sorted(read(out_c), key=lambda r: int(r["prediction"]))]
+    assert 1 <= len(centres) <= 4 and centres == sorted(centres)
+    assert all(0.0 <= v <= 1.0 for c in centres for v in c)
+    feats = P.feature_vectors(spark, base).collect()
+    x = np.array([r["features"] for r in feats])
+    c = np.array(centres)
+    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    pred = d2.argmin(axis=1)
+    dist = np.sqrt(d2[np.arange(len(x)), pred]).astype(np.float32).astype(float)
+    want = set()
+    for g in set(pred.tolist()):
+        vals = np.sort(dist[pred == g])
+        n = len(vals)
+        q1, q3 = vals[math.ceil(0.25 * n) - 1], vals[math.ceil(0.75 * n) - 1]
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        for i in np.where(pred == g)[0]:
+            if dist[i] < lo or dist[i] > hi:
+                want.add(feats[i]["record_id"])
+    got = {int(r["record_id"]) for r in read(out_o)}
+    assert got == want
+
+
+def test_misspelling_report_files(spark, scratch_dir):
+    import csv
+    import glob
+
+    from tablescrub.plans import reports as R
+
+    base = data_dir("sf0.001")
+    dist, corr = f"{scratch_dir}/distribution", f"{scratch_dir}/corrections"
+    for _ in range(2):  # a rerun replaces the reports
+        R.misspelling_report_job(spark, f"{base}/payroll.parquet", "agency_name", 2, dist, corr)
+    files = glob.glob(f"{dist}/part-*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="", encoding="utf-8") as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == ["value", "count"]
+    total = sum(int(r[1]) for r in rows[1:])
+    assert total == spark.read.parquet(f"{base}/payroll.parquet").count()
+    values = [r[0] for r in rows[1:] if r[0] != ""]
+    assert values == sorted(values)
+    cfiles = glob.glob(f"{corr}/part-*.csv")
+    assert len(cfiles) == 1
+    with open(cfiles[0], newline="", encoding="utf-8") as fh:
+        crows = list(csv.reader(fh))
+    assert crows[0] == ["original", "correctness", "count", "rule"]
+    assert len(crows) - 1 == P.misspelling_corrections(spark, base).count()
+
+
+def test_reports_keep_edge_spaces(spark, scratch_dir):
+    import glob
+
+    from tablescrub.sources.tables import write_report
+
+    # Made-up labels with edge spaces.
+    df = spark.createDataFrame([(" DEPT A ", 1), ("DEPT A", 2)], "value string, count bigint")
+    write_report(df, f"{scratch_dir}/r", order_by=["value"])
+    text = open(glob.glob(f"{scratch_dir}/r/part-*.csv")[0], encoding="utf-8").read()
+    assert " DEPT A " in text
