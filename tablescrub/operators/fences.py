@@ -172,3 +172,8 @@ def iqr_outliers(
     if how == "all":
         return flagged.where(F.col("n_outlying") == len(columns))
     raise ValueError("how must be 'any' or 'all'")
+
+
+def drop_outliers(df: DataFrame, outliers: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``df`` whose id is not among ``outliers`` (a left anti join on the id)."""
+    return df.join(outliers.select(F.col(quote_ident(id_col))).distinct(), id_col, "left_anti")

@@ -16,7 +16,7 @@ from tablescrub.functions.numeric import nan_to_null
 from tablescrub.operators import clusters as K
 from tablescrub.operators import labels as L
 from tablescrub.operators.features import keyed_sample, min_max_scale, scaled_features
-from tablescrub.operators.fences import approx_iqr_fences, flag_outliers, iqr_fences
+from tablescrub.operators.fences import approx_iqr_fences, drop_outliers, flag_outliers, iqr_fences
 from tablescrub.session import cut_lineage
 from tablescrub.sources.tables import distinct_records, read_table
 
@@ -588,7 +588,7 @@ def choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_cluster_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct records minus the K-means outliers; incomplete records are kept."""
     out = cluster_outliers(spark, base_dir).select("record_id")
-    return payroll_dedup(spark, base_dir).join(out, "record_id", "left_anti").select(*PAYROLL_COLUMNS)
+    return drop_outliers(payroll_dedup(spark, base_dir), out, "record_id").select(*PAYROLL_COLUMNS)
 
 
 def _grouped_features(spark: SparkSession, base_dir: str):
