@@ -203,19 +203,28 @@ _HEADER_STATE = "header string"
 _LINE_OUT = "delivery_id long, line_no long, line string, header string"
 
 
-def _attach_header(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    header = state.get[0] if state.exists else None
-    for pdf in batches:
-        if header is None:
-            first = pdf.loc[pdf["line_no"] == 1, "line"]
-            if len(first):
-                header = first.iloc[0]
-                state.update((header,))
-        out = pdf[["delivery_id", "line_no", "line"]].copy()
-        out["header"] = header
-        yield out
+def _header_attacher(idle_ms: int):
+    """The per-file state function: attach each file's header (line 1) to its lines."""
+
+    def attach(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # The file has been idle past the timeout: forget its header.
+            state.remove()
+            return
+        header = state.get[0] if state.exists else None
+        for pdf in batches:
+            if header is None:
+                first = pdf.loc[pdf["line_no"] == 1, "line"]
+                if len(first):
+                    header = first.iloc[0]
+                    state.update((header,))
+            out = pdf[["delivery_id", "line_no", "line"]].copy()
+            out["header"] = header
+            yield out
+        if idle_ms and state.exists:
+            state.setTimeoutDuration(idle_ms)
+
+    return attach
 
 
 def start_extract_load(
@@ -225,18 +234,22 @@ def start_extract_load(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
+    header_idle_ms: int = 0,
 ) -> StreamingQuery:
     """Parse streamed raw lines of 'raw_csv' files and load typed rows continuously.
 
     Each file's header (line 1) is kept in per-file state, so lines arriving in later
     micro-batches are still mapped by their own file's header. The batch parser then
     classifies each micro-batch; accepted rows and quarantined lines are written with
-    the batch id in their folder names, so a replayed batch replaces itself.
+    the batch id in their folder names, so a replayed batch replaces itself. With
+    ``header_idle_ms`` a file's header leaves the state after that long without lines
+    (files arrive whole and in order, so a finished file sends no more lines).
     """
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if header_idle_ms else GroupStateTimeout.NoTimeout
     raw_files = deliveries.where(F.col("channel") == "raw_csv").select("delivery_id")
     own = lines.join(raw_files, "delivery_id", "left_semi")
     with_headers = own.groupBy("delivery_id").applyInPandasWithState(
-        _attach_header, _LINE_OUT, _HEADER_STATE, "append", GroupStateTimeout.NoTimeout
+        _header_attacher(int(header_idle_ms)), _LINE_OUT, _HEADER_STATE, "append", timeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
