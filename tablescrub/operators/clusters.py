@@ -377,7 +377,7 @@ def sweep_k(
     repeats: int = 5,
     max_k: int = 10,
     features_col: str = "features",
-    parallelism: int = 8,
+    parallelism: int = 16,
     rows_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """(seed, k, elbow_cost, silhouette) for seeds 0..repeats-1 and K = 2..max_k.
