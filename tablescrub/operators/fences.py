@@ -22,9 +22,6 @@ from tablescrub.operators.quantiles import (
     discrete_quantiles,
 )
 
-FENCE_SCHEMA_TAIL = ["column_name", "n", "q1", "q3", "lower", "upper"]
-
-
 def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """(by..., column_name, value) with one row per input row and column; NaN becomes NULL.
 

@@ -23,7 +23,6 @@ The result is exact; the sketch only decides how much work the exact step does.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -217,8 +216,3 @@ def _narrow(data: DataFrame, narrow: DataFrame, keys: list[str], accuracy: int)
         F.element_at("__g", hi_idx + 1).alias("__hi"),
         "__min", "__max",
     )
-
-
-def ceil_rank(p: float, n: int) -> int:
-    """ceil(p*n), the 1-based rank of the discrete p-quantile (used by tests)."""
-    return max(1, math.ceil(p * n))

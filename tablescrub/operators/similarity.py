@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 
 from tablescrub.functions.text import quote_ident
 
-PAIR_SCHEMA = "search_name string, map_name string, levenshtein int"
-
-
 def _shift_combos(d: int) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) triples that can hold an intact segment.
 
