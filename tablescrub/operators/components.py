@@ -80,4 +80,4 @@ def connected_components(
     result = nodes.join(current.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
         "node", F.coalesce("root", "node").alias("component")
     )
-    return cut_lineage(result, reuse_input=False)
+    return result

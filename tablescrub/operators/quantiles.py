@@ -67,8 +67,8 @@ def discrete_quantiles(
 
     ``value`` must be a numeric column; NULL is skipped (callers turn NaN into NULL
     first). Returns one row per group: keys, ``n`` (non-NULL count) and ``q0, q1, ...``
-    for ``probs`` in order, NULL when n = 0. The result is checkpointed, so it is cheap
-    to reuse and does not carry the scan's lineage.
+    for ``probs`` in order, NULL when n = 0. The result reads only checkpointed tables,
+    so reusing it does not rescan the input.
     """
     keys = list(keys)
     data = df.select(*_keys(keys), F.col(quote_ident(value)).cast("double").alias("__v"))
@@ -152,9 +152,8 @@ def discrete_quantiles(
         *[F.max(F.when(F.col("__j") == j, F.col("__q"))).alias(f"q{j}") for j in range(len(probs))]
     )
     out = _null_safe_join(stats.select(*_keys(keys), "n"), wide, keys, "left")
-    return cut_lineage(
-        out.select(*_keys(keys), "n", *[F.col(f"q{j}") for j in range(len(probs))]), reuse_input=False
-    )
+    # Everything above reads checkpoints, so the result is cheap to recompute.
+    return out.select(*_keys(keys), "n", *[F.col(f"q{j}") for j in range(len(probs))])
 
 
 def _bracket_candidates(data: DataFrame, pending: DataFrame, keys: list[str]) -> DataFrame:
