@@ -248,3 +248,22 @@ def test_reports_keep_edge_spaces(spark, scratch_dir):
     write_report(df, f"{scratch_dir}/r", order_by=["value"])
     text = open(glob.glob(f"{scratch_dir}/r/part-*.csv")[0], encoding="utf-8").read()
     assert " DEPT A " in text
+
+
+def test_approx_outliers_differ_only_between_fences(spark):
+    base = data_dir("sf0.01")
+    exact_f = {r["column_name"]: (r["lower"], r["upper"]) for r in P.measure_fences(spark, base).collect()}
+    approx_f = {r["column_name"]: (r["lower"], r["upper"]) for r in P.approx_measure_fences(spark, base).collect()}
+    exact = {r["record_id"] for r in P.outliers_any(spark, base).collect()}
+    approx = {r["record_id"] for r in P.approx_outliers(spark, base).collect()}
+    rows = {r["record_id"]: r for r in P.records(spark, base, P.MEASURES).collect()}
+
+    def between(v, a, b):
+        return v is not None and not math.isnan(v) and min(a, b) <= v <= max(a, b)
+
+    for rid in exact ^ approx:
+        r = rows[rid]
+        assert any(
+            between(r[c], exact_f[c][0], approx_f[c][0]) or between(r[c], exact_f[c][1], approx_f[c][1])
+            for c in P.MEASURES
+        ), rid
