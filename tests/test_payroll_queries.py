@@ -267,3 +267,13 @@ def test_approx_outliers_differ_only_between_fences(spark):
             between(r[c], exact_f[c][0], approx_f[c][0]) or between(r[c], exact_f[c][1], approx_f[c][1])
             for c in P.MEASURES
         ), rid
+
+
+def test_title_pairs_equal_all_pairs(spark):
+    from tablescrub.operators.similarity import similar_pairs_bruteforce
+
+    base = data_dir("sf0.001")
+    titles = spark.read.parquet(f"{base}/payroll.parquet").select(F.col("title_description").alias("value"))
+    got = {tuple(r) for r in P.approx_similar_title_pairs(spark, base).collect()}
+    want = {tuple(r) for r in similar_pairs_bruteforce(titles).collect()}
+    assert got == want
