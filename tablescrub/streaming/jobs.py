@@ -34,6 +34,7 @@ from tablescrub.plans.deliveries import (
     INTEGER_FIELDS,
     accepted_rows,
     merge_changes,
+    publish_version,
     rejected_lines,
 )
 from tablescrub.plans.payroll import MEASURES, VALUE_COLUMNS
@@ -197,6 +198,18 @@ def merged_table(spark: SparkSession, base: DataFrame, log_path: str, feed_schem
     return merge_changes(base, log.dropDuplicates(["update_id"]))
 
 
+def compact_changes(
+    spark: SparkSession, base: DataFrame, log_path: str, feed_schema: StructType, table_root: str
+) -> str:
+    """Fold the change log into the table: publish base + log as the table's next version.
+
+    Readers switch to the new version in one step (the version pointer); the log keeps
+    growing until the next compaction, and merging is idempotent, so compacting twice
+    gives the same table.
+    """
+    return publish_version(merged_table(spark, base, log_path, feed_schema), table_root)
+
+
 # ---------------------------------------------------------------- raw extract load
 
 _HEADER_STATE = "header string"

@@ -95,3 +95,16 @@ def test_resumable_load_restarts_cleanly(spark, sf0001, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == want
     again = D.resumable_load(spark, sf0001, table)
     assert sorted(map(tuple, again.collect()), key=str) == want
+
+
+def test_compacted_table_equals_merge(spark, sf0001, scratch_dir):
+    base = spark.read.parquet(f"{sf0001}/payroll.parquet").dropDuplicates(["record_id"])
+    feed = spark.read.parquet(f"{sf0001}/payroll_updates.parquet")
+    src, log, ckpt, root = (os.path.join(scratch_dir, n) for n in ("src", "log", "ckpt", "table"))
+    _write_parts(feed, src, "received_at", 2)
+    S.run_available(S.start_change_log(S.file_stream(spark, src, feed.schema, 1), log, ckpt))
+    S.compact_changes(spark, base, log, feed.schema, root)
+    S.compact_changes(spark, base, log, feed.schema, root)
+    got = D.current_version(spark, root)
+    want = D.merge_changes(base, feed)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
