@@ -89,10 +89,10 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables hold (id long, vector array<long>). A row with the query's own id does not
     count; ties go to the smaller id; a query with fewer rows to compare gets them all.
-    Vectors meet only those of their length; null vectors and ids, and vectors holding null, take no part;
+    Vectors meet only those of their length; null ids, null and empty vectors, and vectors holding null take no part;
     exact repeats of a row count once. Empty tables give an empty result.
     """
-    usable = lambda df: df.where("id is not null and vector is not null and not exists(vector, x -> x is null)").select("id", "vector").distinct()
+    usable = lambda df: df.where("id is not null and size(vector) > 0 and not exists(vector, x -> x is null)").select("id", "vector").distinct()
     queries, rows = materialise(usable(queries), "search-queries"), materialise(usable(rows), "search-rows")
     packed = materialise(_pack(rows.withColumn("cutoff", F.lit(0.0)), ROWS), "search-blocks")
 
