@@ -15,7 +15,7 @@ from tablescrub.operators import clusters as K
 from tablescrub.operators.features import scaled
 from tablescrub.operators.fences import flag_outliers, iqr_fences
 from tablescrub.plans.payroll import KMEANS_K, KMEANS_SEED, MEASURES, VALUE_COLUMNS, prepared_features
-from tablescrub.session import cut_lineage, scratch_path
+from tablescrub.session import broadcast_if_small, cut_lineage, scratch_path
 from tablescrub.sources import extract as X
 from tablescrub.sources.tables import read_table
 
@@ -26,10 +26,13 @@ FIELD_TYPES.update({m: "double" for m in MEASURES})
 INTEGER_FIELDS = {"fiscal_year": "int", "payroll_number": "bigint"}
 
 
-def classified_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line of every raw file with its status and mapped field texts."""
+def classified_lines(spark: SparkSession, base_dir: str, delivery_id: int | None = None) -> DataFrame:
+    """Every line of every raw file, or of one, with its status and mapped field texts."""
     lines = read_table(spark, base_dir, "extract_lines")
     deliveries = read_table(spark, base_dir, "deliveries")
+    if delivery_id is not None:
+        # Before the parsing, so that the scan skips other files.
+        lines, deliveries = (t.where(F.col("delivery_id") == F.lit(delivery_id)) for t in (lines, deliveries))
     return X.classify(X.file_lines(lines, deliveries), VALUE_COLUMNS, INTEGER_FIELDS, MEASURES)
 
 
@@ -112,25 +115,26 @@ def delivery_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
 COMMITS = "_commits"
 
 
-def committed_deliveries(spark: SparkSession, table_path: str) -> set[int]:
-    """Delivery ids whose commit record exists in the table's commit log."""
+def committed_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
+    """(delivery_id) of the files whose commit record exists in the table's commit log."""
+    schema = "delivery_id bigint, committed_at timestamp"
     try:
-        rows = spark.read.schema("delivery_id bigint, committed_at timestamp").json(f"{table_path}/{COMMITS}").collect()
+        log = spark.read.schema(schema).json(f"{table_path}/{COMMITS}")
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {int(r["delivery_id"]) for r in rows}
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        log = spark.createDataFrame([], schema)
+    return log.select("delivery_id").distinct()
 
 
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded rows of committed deliveries only; a half-written file is never read."""
     done = committed_deliveries(spark, table_path)
     schema = ", ".join(["delivery_id bigint", "line_no bigint"] + [f"{c} {FIELD_TYPES[c]}" for c in VALUE_COLUMNS])
-    if not done:
+    if done.isEmpty():
         return spark.createDataFrame([], schema)
     data = spark.read.option("basePath", table_path).parquet(f"{table_path}/data")
-    return data.where(F.col("delivery_id").isin(sorted(done))).select(
+    return data.join(broadcast_if_small(done), "delivery_id", "left_semi").select(
         "delivery_id", "line_no", *VALUE_COLUMNS
     )
 
@@ -151,25 +155,22 @@ def resumable_load(
     exercise restarts). Returns the committed rows.
     """
     deliveries = read_table(spark, base_dir, "deliveries").where(F.col("channel") == "raw_csv")
-    order = [int(r["delivery_id"]) for r in deliveries.orderBy("delivered_at", "delivery_id").select("delivery_id").collect()]
-    done = committed_deliveries(spark, table_path)
-    classified = classified_lines(spark, base_dir)
-    commits = 0
-    for delivery_id in order:
-        if delivery_id in done:
-            continue
-        if stop_after is not None and commits >= stop_after:
-            break
-        one = classified.where(F.col("delivery_id") == F.lit(delivery_id))
+    waiting = deliveries.join(committed_deliveries(spark, table_path), "delivery_id", "left_anti")
+    waiting = waiting.orderBy("delivered_at", "delivery_id").select("delivery_id")
+    if stop_after is not None:
+        waiting = waiting.limit(stop_after)
+    for row in waiting.collect():
+        delivery_id = int(row["delivery_id"])
+        one = classified_lines(spark, base_dir, delivery_id).persist()
         accepted_rows(one).drop("delivery_id").write.mode("overwrite").parquet(
             f"{table_path}/data/delivery_id={delivery_id}"
         )
         rejected_lines(one).write.mode("overwrite").parquet(f"{table_path}/quarantine/delivery_id={delivery_id}")
+        one.unpersist()
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         spark.createDataFrame([(delivery_id, stamp)], "delivery_id bigint, committed_at timestamp").coalesce(1).write.mode(
             "append"
         ).json(f"{table_path}/{COMMITS}")
-        commits += 1
     return read_committed(spark, table_path)
 
 
@@ -314,25 +315,34 @@ def payroll_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_changes(records, feed)
 
 
-def publish_version(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new version folder and switch the table's pointer to it.
+def table_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Paths of the table's complete versions, oldest first.
 
-    Readers follow the pointer file, so they see the old version until the new one is
-    complete: the replacement happens in one step. Returns the new version's path.
+    Spark writes a version's ``_SUCCESS`` file last, so a version appears to readers in one
+    step and one whose writer died never does.
     """
-    spark = df.sparkSession
-    version = f"{table_root}/v-{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    df.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{table_root}/_current"
-    )
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_root}/v-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def publish_version(df: DataFrame, table_root: str, name: str | None = None) -> str:
+    """Write ``df`` as the table's newest version and return its path.
+
+    Names sort by age; the default is the time.
+    """
+    name = name or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{table_root}/v-{name}"
+    df.write.mode("overwrite").parquet(version)
     return version
 
 
 def current_version(spark: SparkSession, table_root: str) -> DataFrame:
-    """The table version the pointer names."""
-    path = spark.read.text(f"{table_root}/_current").first()[0]
-    return spark.read.parquet(path)
+    """The newest complete version of the table."""
+    versions = table_versions(spark, table_root)
+    if not versions:
+        raise FileNotFoundError(f"{table_root} has no complete version")
+    return spark.read.parquet(versions[-1])
 
 
 # ---------------------------------------------------------------- scoring new rows
@@ -341,7 +351,7 @@ def current_version(spark: SparkSession, table_root: str) -> DataFrame:
 def score_new_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score accepted raw rows against the K-means model and distance fences of payroll."""
     feats, ranges = prepared_features(spark, base_dir)
-    feats = feats.persist()
+    feats = cut_lineage(feats)
     centres = K.fit_kmeans(feats, KMEANS_K, seed=KMEANS_SEED)
     assigned = K.assign(feats, centres, distance_type="float").select("record_id", "prediction", "distances")
     fences = iqr_fences(assigned, ["distances"], by=["prediction"])

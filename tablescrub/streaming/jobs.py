@@ -7,25 +7,23 @@ nor repeats work:
 * running label counts: a streaming aggregation (state in the checkpoint), each
   micro-batch's updated counts written to a folder named by its batch id (a replayed
   batch overwrites its own folder);
-* corrections and fence flags: stateless or watermark-bounded transformations written
-  by the file sink, whose commit log makes each micro-batch land exactly once;
-* restatement upserts: each micro-batch's changes appended to a change log (again one
-  folder per batch id); the table is the base snapshot merged with the log, where the
+* corrections: a stateless transformation written by the file sink, whose commit log
+  makes each micro-batch land exactly once;
+* fence flags: each micro-batch's outliers, less those written before;
+* restatement upserts: each micro-batch merged into a new version of the table, where the
   latest change of a record wins whatever the arrival order;
-* raw extract load: the header of each file is kept in per-file state, so a file may
-  be split over any number of micro-batches; parsing reuses the batch parser.
+* raw extract load: file headers are kept in a table, so a file may be split over any
+  number of micro-batches; parsing reuses the batch parser.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablescrub.functions.numeric import is_outlying
 from tablescrub.functions.text import quote_ident
@@ -33,9 +31,11 @@ from tablescrub.plans.deliveries import (
     FIELD_TYPES,
     INTEGER_FIELDS,
     accepted_rows,
-    merge_changes,
+    current_version,
+    latest_changes,
     publish_version,
     rejected_lines,
+    table_versions,
 )
 from tablescrub.plans.payroll import MEASURES, VALUE_COLUMNS
 from tablescrub.sources import extract as X
@@ -129,19 +129,14 @@ def start_fence_flags(
     checkpoint: str,
     key: str = "record_id",
     event_time: str = "published_at",
-    lateness: str = "1 hour",
     columns: Sequence[str] = MEASURES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Flag streamed records outside fixed fences, each record once.
+    """Flag streamed records outside fixed fences, each record once, however late it comes.
 
-    Repeated rows of a record share its event time, so deduplicating on (key, event
-    time) under a watermark drops the copies while the watermark lets old keys leave
-    the state: the state holds only the recent window, not every key ever seen.
+    The outliers written so far say which records were flagged before, so no watermark is
+    needed and no late row is lost; records within the fences leave no state.
     """
-    # Watermarks need a TIMESTAMP; a TIMESTAMP_NTZ event time is read as UTC-free wall time.
-    timed = stream.withColumn("__event", F.col(quote_ident(event_time)).cast("timestamp"))
-    deduped = timed.withWatermark("__event", lateness).dropDuplicates([key, "__event"])
     flags = [
         F.when(
             is_outlying(
@@ -154,91 +149,57 @@ def start_fence_flags(
         for c in columns
     ]
     names = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    out = (
-        deduped.select(F.col(key), F.col(event_time), names.alias("outlying_columns"))
-        .where(F.size("outlying_columns") > 0)
-    )
-    writer = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    flagged = stream.select(F.col(key), F.col(event_time), names.alias("outlying_columns")).where(F.size("outlying_columns") > 0)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates([key])
+        if batch_id:
+            schema = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
+            earlier = batch.sparkSession.read.schema(schema).parquet(out_path).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier.select(key), key, "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = flagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.outputMode("append").start()
+    return writer.start()
 
 
 # ---------------------------------------------------------------- upserts
 
 
-def start_change_log(
-    feed: DataFrame, log_path: str, checkpoint: str, available_now: bool = True
+def start_upserts(
+    feed: DataFrame, records: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each micro-batch's changes (repeats removed) to ``<log_path>/batch_id=<n>``.
+    """Merge each micro-batch of changes into a versioned table that starts as ``records``.
 
-    Writing a batch overwrites only its own folder, so a batch replayed after a restart
-    replaces itself instead of applying twice.
+    Every version keeps each record's winning change, deletions too, so an older change that
+    arrives late still loses. A version is named by its micro-batch: a batch replayed after a
+    restart finds its version complete, or writes it again from the one before.
     """
+    start = records.select(
+        "record_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("update_id"), F.lit("U").alias("op"), *VALUE_COLUMNS
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["update_id"]).write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        spark, name = batch.sparkSession, f"{batch_id:020d}"
+        versions = table_versions(spark, table_root)
+        if any(v.endswith(f"/v-{name}") for v in versions):
+            return
+        before = spark.read.parquet(versions[-1]) if versions else start
+        publish_version(latest_changes(before.unionByName(batch.select(*start.columns))), table_root, name)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def merged_table(spark: SparkSession, base: DataFrame, log_path: str, feed_schema: StructType) -> DataFrame:
-    """The base records with every logged change merged in (latest change wins).
-
-    Merging picks each record's change by (changed_at, update_id), not by arrival, so a
-    late older change never overwrites a newer one and a repeated change counts once.
-    """
-    try:
-        log = spark.read.schema(feed_schema).parquet(log_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        log = spark.createDataFrame([], feed_schema)
-    return merge_changes(base, log.dropDuplicates(["update_id"]))
-
-
-def compact_changes(
-    spark: SparkSession, base: DataFrame, log_path: str, feed_schema: StructType, table_root: str
-) -> str:
-    """Fold the change log into the table: publish base + log as the table's next version.
-
-    Readers switch to the new version in one step (the version pointer); the log keeps
-    growing until the next compaction, and merging is idempotent, so compacting twice
-    gives the same table.
-    """
-    return publish_version(merged_table(spark, base, log_path, feed_schema), table_root)
+def merged_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The records of the newest version, without those deleted."""
+    return current_version(spark, table_root).where(F.col("op") == "U").select("record_id", *VALUE_COLUMNS, "changed_at")
 
 
 # ---------------------------------------------------------------- raw extract load
 
-_HEADER_STATE = "header string"
-_LINE_OUT = "delivery_id long, line_no long, line string, header string"
-
-
-def _header_attacher(idle_ms: int):
-    """The per-file state function: attach each file's header (line 1) to its lines."""
-
-    def attach(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # The file has been idle past the timeout: forget its header.
-            state.remove()
-            return
-        header = state.get[0] if state.exists else None
-        for pdf in batches:
-            if header is None:
-                first = pdf.loc[pdf["line_no"] == 1, "line"]
-                if len(first):
-                    header = first.iloc[0]
-                    state.update((header,))
-            out = pdf[["delivery_id", "line_no", "line"]].copy()
-            out["header"] = header
-            yield out
-        if idle_ms and state.exists:
-            state.setTimeoutDuration(idle_ms)
-
-    return attach
-
 
 def start_extract_load(
     lines: DataFrame,
@@ -247,33 +208,39 @@ def start_extract_load(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    header_idle_ms: int = 0,
 ) -> StreamingQuery:
     """Parse streamed raw lines of 'raw_csv' files and load typed rows continuously.
 
-    Each file's header (line 1) is kept in per-file state, so lines arriving in later
-    micro-batches are still mapped by their own file's header. The batch parser then
-    classifies each micro-batch; accepted rows and quarantined lines are written with
-    the batch id in their folder names, so a replayed batch replaces itself. With
-    ``header_idle_ms`` a file's header leaves the state after that long without lines
-    (files arrive whole and in order, so a finished file sends no more lines).
+    Each micro-batch writes the headers (line 1) that it brings to a small table, and every
+    line is joined with its own file's header, whichever batch brought that. Lines whose
+    header has not come yet wait in a table for the next batch; they are never loaded without
+    one. Both tables lie beside the checkpoint. All writes carry the batch id in their folder
+    names, so a replayed batch replaces itself.
     """
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if header_idle_ms else GroupStateTimeout.NoTimeout
     raw_files = deliveries.where(F.col("channel") == "raw_csv").select("delivery_id")
-    own = lines.join(raw_files, "delivery_id", "left_semi")
-    with_headers = own.groupBy("delivery_id").applyInPandasWithState(
-        _header_attacher(int(header_idle_ms)), _LINE_OUT, _HEADER_STATE, "append", timeout
-    )
+    own = lines.join(raw_files, "delivery_id", "left_semi").select("delivery_id", "line_no", "line")
+    headers_path, waiting_path = f"{checkpoint}-headers", f"{checkpoint}-waiting"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.persist()
+        new.where("line_no = 1").select("delivery_id", F.col("line").alias("header")).write.mode("overwrite").parquet(f"{headers_path}/batch_id={batch_id}")
+        known = spark.read.schema("delivery_id long, header string, batch_id long").parquet(headers_path).where(F.col("batch_id") <= batch_id)
+        headers = known.groupBy("delivery_id").agg(F.min("header").alias("header"))
+        every = new
+        if batch_id:
+            every = new.unionByName(spark.read.schema("delivery_id long, line_no long, line string").parquet(f"{waiting_path}/batch_id={batch_id - 1}"))
+        joined = every.join(headers, "delivery_id", "left").persist()
+        joined.where("header is null").drop("header").write.mode("overwrite").parquet(f"{waiting_path}/batch_id={batch_id}")
         names = F.transform(X.split_fields(F.col("header")), lambda h: X.normalise_header_name(h))
-        with_names = batch.withColumn("header_names", names)
+        with_names = joined.where("header is not null").withColumn("header_names", names)
         classified = X.classify(with_names, VALUE_COLUMNS, INTEGER_FIELDS, MEASURES).persist()
         accepted_rows(classified).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         rejected_lines(classified).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        classified.unpersist()
+        for cached in (classified, joined, new):
+            cached.unpersist()
 
-    writer = with_headers.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = own.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

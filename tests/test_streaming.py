@@ -52,19 +52,37 @@ def test_corrections_stream_equals_batch(spark, scratch_dir):
     assert got == want
 
 
-def test_upsert_stream_ignores_arrival_order_and_repeats(spark, sf0001, scratch_dir):
+def test_upsert_stream_merges_every_batch(spark, sf0001, scratch_dir):
     base = spark.read.parquet(f"{sf0001}/payroll.parquet").dropDuplicates(["record_id"])
     feed = spark.read.parquet(f"{sf0001}/payroll_updates.parquet")
-    # Deliver the feed newest-first and twice over, split across restarts.
-    shuffled = feed.withColumn("__o", -F.unix_micros(F.col("changed_at").cast("timestamp")))
-    src, log, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "log", "ckpt"))
-    _write_parts(shuffled.drop("__o").union(feed), src, "update_id", 3)
-    S.run_available(S.start_change_log(S.file_stream(spark, src, feed.schema, 1), log, ckpt))
-    _write_parts(feed, src, "received_at", 2)
-    S.run_available(S.start_change_log(S.file_stream(spark, src, feed.schema, 1), log, ckpt))
-    got = S.merged_table(spark, base, log, feed.schema)
-    want = D.merge_changes(base, feed)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "table", "ckpt"))
+    # Deliver the newest changes first, then everything again: late changes lose, repeats count once.
+    newest = feed.where(F.col("changed_at") > F.lit("2023-01-01").cast("timestamp_ntz"))
+    for part in (newest, feed):
+        part.coalesce(1).write.mode("append").parquet(src)
+        S.run_available(S.start_upserts(S.file_stream(spark, src, feed.schema), base, table, ckpt))
+        want = D.merge_changes(base, part)
+        assert sorted(map(tuple, S.merged_table(spark, table).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert len(D.table_versions(spark, table)) == 2
+
+
+def test_unfinished_version_is_not_read(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "versions")
+    D.publish_version(spark.range(3), root)
+    unfinished = D.publish_version(spark.range(9), root)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))  # as if its writer had died
+    assert D.current_version(spark, root).count() == 3
+
+
+def test_fence_flags_keep_late_rows_across_restarts(spark, scratch_dir):
+    rows = [(1, "2024-05-02 00:00:00", 99.0), (2, "2024-05-02 00:00:00", 5.0), (1, "2024-05-02 00:00:00", 99.0)]
+    late = [(3, "2024-01-01 00:00:00", -7.0), (1, "2024-05-02 00:00:00", 99.0), (4, "2024-04-30 00:00:00", float("nan"))]
+    src, out, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "out", "ckpt"))
+    for part in (rows, late, late):
+        df = spark.createDataFrame(part, "record_id long, at string, pay double").selectExpr("record_id", "cast(at as timestamp_ntz) published_at", "pay")
+        df.coalesce(1).write.mode("append").parquet(src)
+        S.run_available(S.start_fence_flags(S.file_stream(spark, src, df.schema, 1), {"pay": (0.0, 10.0)}, out, ckpt, columns=["pay"]))
+    assert sorted(r.record_id for r in spark.read.parquet(out).collect()) == [1, 3, 4]
 
 
 def test_extract_stream_remembers_headers(spark, sf0001, scratch_dir):
@@ -72,12 +90,14 @@ def test_extract_stream_remembers_headers(spark, sf0001, scratch_dir):
     deliveries = spark.read.parquet(f"{sf0001}/deliveries.parquet")
     src, out, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "out", "q", "ckpt"))
     ordered = lines.withColumn("__o", F.col("delivery_id") * 1_000_000 + F.col("line_no"))
-    # Several files per delivery, so a header and its lines land in different micro-batches.
-    _write_parts(ordered.where("line_no < 60"), src, "__o", 3)
+    # Several files per delivery, so a header and its lines land in different micro-batches;
+    # the first files hold lines whose headers come only later.
+    _write_parts(ordered.where("line_no between 20 and 59"), src, "__o", 3)
+    _write_parts(ordered.where("line_no < 20"), src, "__o", 3)
     schema = ordered.schema
-    S.run_available(S.start_extract_load(S.file_stream(spark, src, schema, 1), deliveries, out, quarantine, ckpt))
+    S.run_available(S.start_extract_load(S.file_stream(spark, src, schema, 3), deliveries, out, quarantine, ckpt))
     _write_parts(ordered.where("line_no >= 60"), src, "__o", 3)
-    S.run_available(S.start_extract_load(S.file_stream(spark, src, schema, 1), deliveries, out, quarantine, ckpt))
+    S.run_available(S.start_extract_load(S.file_stream(spark, src, schema, 3), deliveries, out, quarantine, ckpt))
     got = spark.read.schema(S.loaded_schema()).parquet(out).select("delivery_id", "line_no", *VALUE_COLUMNS)
     want = D.extract_rows(spark, sf0001)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
@@ -95,16 +115,3 @@ def test_resumable_load_restarts_cleanly(spark, sf0001, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == want
     again = D.resumable_load(spark, sf0001, table)
     assert sorted(map(tuple, again.collect()), key=str) == want
-
-
-def test_compacted_table_equals_merge(spark, sf0001, scratch_dir):
-    base = spark.read.parquet(f"{sf0001}/payroll.parquet").dropDuplicates(["record_id"])
-    feed = spark.read.parquet(f"{sf0001}/payroll_updates.parquet")
-    src, log, ckpt, root = (os.path.join(scratch_dir, n) for n in ("src", "log", "ckpt", "table"))
-    _write_parts(feed, src, "received_at", 2)
-    S.run_available(S.start_change_log(S.file_stream(spark, src, feed.schema, 1), log, ckpt))
-    S.compact_changes(spark, base, log, feed.schema, root)
-    S.compact_changes(spark, base, log, feed.schema, root)
-    got = D.current_version(spark, root)
-    want = D.merge_changes(base, feed)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
