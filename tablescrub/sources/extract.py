@@ -6,7 +6,7 @@ Every other line is parsed with native expressions (no Python per line):
 
 * fields are split on commas that lie outside double quotes; a quoted field loses its
   outer quotes and a doubled quote inside stands for one quote;
-* an empty field is NULL; any other text is kept exactly, untrimmed.
+* an empty field, quoted or not, is NULL; any other text is kept exactly, untrimmed.
 
 A line is skipped when it is empty or equal to its file's header. Otherwise it is
 rejected with the first failing check, in this order: ``unclosed_quote`` (an odd number
@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 # One field and the comma after it: characters other than comma and quote, or a quoted
 # section (which may hold commas; a doubled quote is two adjacent sections). Matched
-# against the line with one comma appended, so every field ends in a comma.
-_FIELD = r'((?:[^,"]|"[^"]*")*),'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INFER_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# against the line with one comma appended, so every field ends in a comma. Possessive
+# repeats keep the matcher's stack flat on long fields.
+_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
+# The end is \z: $ would also match before a trailing line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INFER_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 SKIP = "skip"
 ACCEPT = "accept"
@@ -52,10 +54,10 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote_fields(fields: Column) -> Column:
-    """Field texts: outer quotes removed and doubled quotes collapsed; '' becomes NULL."""
+    """Field texts: outer quotes removed and doubled quotes collapsed; an empty field, quoted or not, becomes NULL."""
     return F.transform(
         fields,
-        lambda f: F.when(f == "", F.lit(None).cast("string"))
+        lambda f: F.when(f.isin("", '""'), F.lit(None).cast("string"))
         .when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
@@ -127,7 +129,8 @@ def classify(
     status = (
         F.when((F.col("line") == "") | (F.col("line_no") == 1) | (F.col("line") == F.col("header")), F.lit(SKIP))
         .when(quote_count(F.col("line")) % 2 == 1, F.lit("unclosed_quote"))
-        .when(F.col("__nf") != F.col("__nh"), F.lit("field_count"))
+        # A file without a header has no field count to meet, so none of its lines is accepted.
+        .when(F.col("header").isNull() | (F.col("__nf") != F.col("__nh")), F.lit("field_count"))
         .when(F.coalesce(bad_int, F.lit(False)), F.lit("bad_integer"))
         .when(F.coalesce(bad_num, F.lit(False)), F.lit("bad_number"))
         .otherwise(F.lit(ACCEPT))

@@ -27,7 +27,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Inference costs an extra pass and decides which columns look numeric; production
     loads should pass the declared schema.
     """
-    reader = spark.read.option("header", "true")
+    # A quote inside a quoted field is written twice.
+    reader = spark.read.option("header", "true").option("escape", '"')
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -38,17 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
     """Write a small report as a single CSV part file with a header, replacing the old one.
 
-    With ``order_by`` the rows are range-sorted and then concatenated in order, so the
-    file is sorted even though the sort itself ran in parallel.
+    With ``order_by`` the one task that writes the file sorts it, spilling if it must.
     """
-    out = df
+    out = df.repartition(1)
     if order_by:
-        out = out.orderBy(*[F.col(quote_ident(c)).asc_nulls_first() for c in order_by]).coalesce(1)
-    else:
-        out = out.repartition(1)
+        out = out.sortWithinPartitions(*[F.col(quote_ident(c)).asc_nulls_first() for c in order_by])
     (
         out.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         # Labels keep their edge spaces; the CSV writer trims them by default.
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

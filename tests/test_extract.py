@@ -129,3 +129,27 @@ def test_real_extract_matches_reference_parser(spark, sf001):
             expected[(d, no)] = reference_status(line, header, no)[0]
     got = {(r["delivery_id"], r["line_no"]): r["status"] for r in D.classified_lines(spark, sf001).collect()}
     assert got == expected
+
+
+def test_odd_fields(spark):
+    """Made-up lines: a very long field, a trailing carriage return, quoted empty fields, a file without a header."""
+    names = HEADER.split(",")
+
+    def line(**fields):
+        return ",".join(fields.get(n.lower().replace(" ", "_"), "") for n in names)
+
+    rows = [
+        (1, 1, HEADER), (1, 2, line(title_description="x" * 100_000, fiscal_year="2020")), (1, 3, line(fiscal_year="2020\r")), (1, 4, line(base_salary="1.5\r")),
+        (1, 5, line(agency_name='""', base_salary='""', fiscal_year='""')), (1, 6, line(base_salary=".5")), (1, 7, line(title_description='"' + 'a,""' * 50_000 + '"')), (2, 2, line(fiscal_year="2020")),
+    ]
+    lines = spark.createDataFrame(rows, "delivery_id long, line_no long, line string")
+    deliveries = spark.createDataFrame([(1, "raw_csv"), (2, "raw_csv")], "delivery_id long, channel string")
+    found = X.classify(X.file_lines(lines, deliveries), VALUE_COLUMNS, D.INTEGER_FIELDS, MEASURES)
+    got = {(r.delivery_id, r.line_no): r for r in found.collect()}
+    assert {k: r.status for k, r in got.items()} == {
+        (1, 1): "skip", (1, 2): "accept", (1, 3): "bad_integer", (1, 4): "bad_number", (1, 5): "accept", (1, 6): "bad_number", (1, 7): "accept", (2, 2): "field_count",
+    }
+    assert len(got[1, 2].title_description) == 100_000 and len(got[1, 7].title_description) == 150_000
+    assert got[1, 5].agency_name is None and got[1, 5].base_salary is None
+    inferred = {r.column_name: r.inferred_type for r in X.infer_types(found.where("line_no = 6"), ["base_salary"]).collect()}
+    assert inferred == {"base_salary": "string"}
