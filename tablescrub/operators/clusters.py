@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tablescrub.functions.text import quote_ident
+from tablescrub.functions.vectors import dot, squared_distance
 from tablescrub.operators.features import keyed_fraction
 
 Centres = list[list[float]]
@@ -231,10 +232,7 @@ def silhouette(
 def _nearest_in(features: Column, centres: Column, ids: Column) -> Column:
     """Number (from ``ids``) of the nearest centre in an array<array<double>> column;
     ties go to the lower number."""
-    def sq(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
-
-    best = F.array_min(F.transform(centres, lambda c, i: F.struct(sq(features, c).alias("sq"), ids[i].alias("j"))))
+    best = F.array_min(F.transform(centres, lambda c, i: F.struct(squared_distance(features, c).alias("sq"), ids[i].alias("j"))))
     return best["j"]
 
 
@@ -310,18 +308,12 @@ def evaluate_fits(
         [(s, k, c) for (s, k), c in fitted.items()], "seed int, k int, centres array<array<double>>"
     )
 
-    def sq(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
-
-    def dot(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
     scored = drawn.join(F.broadcast(models), "seed").select(
         "seed",
         "k",
         "features",
         F.array_min(
-            F.transform("centres", lambda c, j: F.struct(sq(F.col("features"), c).alias("sq"), j.alias("p")))
+            F.transform("centres", lambda c, j: F.struct(squared_distance(F.col("features"), c).alias("sq"), j.alias("p")))
         ).alias("near"),
         dot(F.col("features"), F.col("features")).alias("n2"),
     ).select("seed", "k", "features", "n2", F.col("near.sq").alias("sq"), F.col("near.p").alias("p")).persist()
@@ -399,17 +391,11 @@ def sweep_k(
     )
     drawn = features.select(F.explode(keep).alias("seed"), f.alias("features")).persist()
     sizes = {s: 0 for s in range(repeats)}
-    sizes.update({r["seed"]: int(r["count"]) for r in drawn.groupBy("seed").count().collect()})
+    spread = drawn.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), (F.min("features") != F.max("features")).alias("differ"))
+    # Equal points form one cluster, which has no scores, and MLlib cannot fit them.
+    sizes.update({r["seed"]: int(r["n"]) for r in spread.collect() if r["differ"]})
     dims_row = drawn.select(F.size("features").alias("d")).first()
     dims = int(dims_row["d"]) if dims_row else 0
-    # With no more distinct points than K, K-means puts a centre on every point; those
-    # few points (at most max_k per seed) are read directly instead of fitting.
-    distinct_pts = drawn.select("seed", "features").distinct()
-    few = [r["seed"] for r in distinct_pts.groupBy("seed").count().where(F.col("count") <= max_k).collect()]
-    few_points: dict[int, list[list[float]]] = {s: [] for s in few}
-    if few:
-        for r in distinct_pts.where(F.col("seed").isin(few)).collect():
-            few_points[r["seed"]].append(list(r["features"]))
     samples = {}
     for seed in range(repeats):
         # Small samples run as one partition: K-means launches a job per iteration, and
@@ -422,8 +408,6 @@ def sweep_k(
         seed, k = task
         if sizes[seed] == 0:
             return task, []
-        if seed in few_points and len(few_points[seed]) <= k:
-            return task, order_centres(few_points[seed])
         model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="__vec").fit(samples[seed])
         return task, order_centres([c.tolist() for c in model.clusterCenters()])
 

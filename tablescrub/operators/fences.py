@@ -21,6 +21,7 @@ from tablescrub.operators.quantiles import (
     _null_safe_join,
     discrete_quantiles,
 )
+from tablescrub.session import broadcast_if_small, cut_lineage
 
 def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """(by..., column_name, value) with one row per input row and column; NaN becomes NULL.
@@ -116,9 +117,9 @@ def flag_outliers(
     """Add ``outlying_columns`` (names in the given order) and ``n_outlying`` to every row.
 
     Ungrouped fences are one row per column, so they are collected and inlined as
-    literals. Grouped fences are joined on the group keys (NULL matching NULL); the
-    join strategy is left to adaptive execution, which broadcasts a small fence table
-    and splits a hot group's partition when the table is large.
+    literals. Grouped fences are joined on the group keys (NULL matching NULL): their
+    table has one row per group and is broadcast if counted rows allow it, so a group
+    with most of the rows stays spread out.
     """
     if side not in ("both", "upper", "lower"):
         raise ValueError("side must be 'both', 'upper' or 'lower'")
@@ -130,7 +131,7 @@ def flag_outliers(
         }
         base = df
     else:
-        wide = fences_wide(fences, columns, by)
+        wide = broadcast_if_small(cut_lineage(fences_wide(fences, columns, by), reuse_input=False), 100_000)
         base = _null_safe_join(df, wide, by, "left")
         bounds = {c: (F.col(f"{c}__lower"), F.col(f"{c}__upper")) for c in columns}
 

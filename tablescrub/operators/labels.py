@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tablescrub.functions.text import characters, letters_only, quote_ident
 from tablescrub.operators.components import connected_components
 from tablescrub.operators.similarity import similar_pairs as _similar_pairs
-from tablescrub.session import cut_lineage
+from tablescrub.session import broadcast_if_small, cut_lineage
 
 RULE_FREQUENCY = "frequency"
 RULE_STEM = "stem"
@@ -202,12 +202,13 @@ def apply_corrections(
 
     Only corrections whose rule is in ``rules`` apply; stem corrections merge numbered
     entities, so they are opt-in. Every row is kept and the column order is unchanged.
-    The map has one row per label, so adaptive execution broadcasts it when it is small
-    and otherwise joins it without multiplying rows.
+    The map has one row per label: it is written, counted, and broadcast if it is small, so
+    that a label with a tenth of the rows is not gathered in one task.
     """
-    mapping = corrections.where(F.col("rule").isin(list(rules))).select(
+    mapping = corrections.where(F.col("rule").isin(list(rules)) & (F.col("original") != F.col("correctness"))).select(
         F.col("original").alias("__orig"), F.col("correctness").alias("__corr")
     )
+    mapping = broadcast_if_small(cut_lineage(mapping, reuse_input=False))
     joined = df.join(mapping, df[quote_ident(column)] == mapping["__orig"], "left")
     fixed = F.coalesce(F.col("__corr"), F.col(quote_ident(column))).alias(column)
     return joined.select(*[fixed if c == column else F.col(quote_ident(c)) for c in df.columns])

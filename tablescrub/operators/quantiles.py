@@ -34,6 +34,7 @@ from tablescrub.session import cut_lineage
 DEFAULT_ACCURACY = 10_000
 DEFAULT_MAX_CANDIDATES = 1_000_000
 _GRID = 1000
+MAX_BROADCAST_BRACKETS = 100_000
 
 
 def _keys(keys: Sequence[str]) -> list:
@@ -106,9 +107,12 @@ def discrete_quantiles(
     # A rank of 0 (only when p = 0) reads as the minimum.
     pending = pending.withColumn("__r", F.greatest(F.col("__r"), F.lit(1)))
 
+    # Brackets number at most one per group and quantile: few of them go to every task, so
+    # the values are not shuffled on their group.
+    few = stats.count() * len(probs) <= MAX_BROADCAST_BRACKETS
     finished: list[DataFrame] = []
     for _ in range(64):
-        cand = cut_lineage(_bracket_candidates(data, pending, keys))
+        cand = cut_lineage(_bracket_candidates(data, F.broadcast(pending) if few else pending, keys))
         summary = cand.groupBy(*_keys(keys), "__j").agg(
             F.sum(F.when(F.col("__c").isNull(), F.col("__cnt")).otherwise(0)).alias("__below"),
             F.sum(F.when(F.col("__c").isNotNull(), F.col("__cnt")).otherwise(0)).alias("__inside"),

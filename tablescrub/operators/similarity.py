@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.functions.text import quote_ident
+from tablescrub.session import broadcast_if_small, cut_lineage
 
 def _shift_combos(d: int) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) triples that can hold an intact segment.
@@ -105,14 +106,14 @@ def similar_pairs(
 
     # Salt keys shared by many indexed labels so their candidates spread over tasks.
     join_keys = by + ["len", "seg", "key"]
-    # At most |index| / hot_key_rows keys can be hot, so this table has a proven bound
-    # and is broadcast to both sides.
-    hot = F.broadcast(
+    hot = cut_lineage(
         index.groupBy(*join_keys)
         .agg(F.count(F.lit(1)).alias("kc"))
         .where(F.col("kc") > hot_key_rows)
-        .select(*join_keys, F.ceil(F.col("kc") / F.lit(hot_key_rows)).cast("int").alias("nsalt"))
+        .select(*join_keys, F.ceil(F.col("kc") / F.lit(hot_key_rows)).cast("int").alias("nsalt")),
+        reuse_input=False,
     )
+    hot = broadcast_if_small(hot, 100_000)
     index_s = index.join(hot, join_keys, "left").withColumn(
         "salt",
         F.when(F.col("nsalt").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("a"), F.col("nsalt")).cast("int")),
@@ -122,21 +123,13 @@ def similar_pairs(
     ).drop("nsalt")
 
     cand = index_s.join(probe_s, join_keys + ["salt"]).where(F.col("a") != F.col("b"))
-    cand = cand.select(*bcols, F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+    cand = cand.select(*bcols, F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
+    # Only true pairs are shuffled to remove repeats; most candidates fail the check.
     verified = cand.withColumn("levenshtein", F.levenshtein("x", "y", d)).where(
         (F.col("levenshtein") >= 1) & (F.col("levenshtein") <= d)
-    )
+    ).distinct()
     forward = verified.select(*bcols, F.col("x").alias("search_name"), F.col("y").alias("map_name"), "levenshtein")
     backward = verified.select(*bcols, F.col("y").alias("search_name"), F.col("x").alias("map_name"), "levenshtein")
     return forward.unionByName(backward).select(
         *bcols, "search_name", "map_name", F.col("levenshtein").cast("int").alias("levenshtein")
     )
-
-
-def similar_pairs_bruteforce(labels: DataFrame, column: str = "value", max_distance: int = 2) -> DataFrame:
-    """Every pair compared: a reference for tests on small vocabularies only."""
-    vocab = labels.select(F.col(quote_ident(column)).alias("s")).where(F.col("s").isNotNull()).distinct()
-    a = vocab.select(F.col("s").alias("search_name"))
-    b = vocab.select(F.col("s").alias("map_name"))
-    pairs = a.crossJoin(b).withColumn("levenshtein", F.levenshtein("search_name", "map_name", max_distance))
-    return pairs.where((F.col("levenshtein") >= 1) & (F.col("levenshtein") <= max_distance))

@@ -1,4 +1,4 @@
-"""Payroll data-quality jobs: each function takes (spark, base_dir) and returns a DataFrame.
+"""Payroll cleaning jobs: each function takes (spark, base_dir) and returns a DataFrame.
 
 ``base_dir`` holds the payroll tables as ``<name>.parquet``: ``payroll`` (published
 records, with exact repeats), ``payroll_updates`` (restatement feed), ``deliveries``
@@ -66,6 +66,7 @@ LABEL_COLUMNS = [
 PAY_BASIS_GROUPS = ["per Annum", "per Hour", "per Day", "Prorated Annual"]
 
 LABEL = "agency_name"
+TITLE = "title_description"
 MAX_DISTANCE = 2
 KMEANS_K = 4
 KMEANS_SEED = 1
@@ -199,13 +200,30 @@ def apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corrected_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per agency name after the letter-only corrections."""
-    return L.value_counts(apply_corrections(spark, base_dir), LABEL)
+    return _corrected_counts(spark, base_dir, LABEL)
+
+
+def title_apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payroll row with letter-only job title corrections applied."""
+    return L.apply_corrections(payroll(spark, base_dir), TITLE, title_corrections(spark, base_dir))
+
+
+def corrected_title_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per job title after the letter-only corrections."""
+    return _corrected_counts(spark, base_dir, TITLE)
+
+
+def _corrected_counts(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
+    """Correct the counted values rather than the rows: the result is the same."""
+    counts, corrections = L.label_repair(payroll(spark, base_dir), column, MAX_DISTANCE)
+    return L.apply_corrections(counts, "value", corrections).groupBy("value").agg(F.sum("count").alias("count"))
 
 
 def stem_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stem-rule clusters for a person to review before any rewrite."""
-    cmap = misspelling_corrections(spark, base_dir)
-    members = _members(spark, base_dir)
+    counts = cut_lineage(L.value_counts(payroll(spark, base_dir), LABEL))
+    members = cut_lineage(L.cluster_members(L.label_clusters(L.similar_pairs(counts, MAX_DISTANCE)), counts), reuse_input=False)
+    cmap = L.correction_map(members, L.cluster_differences(members))
     stems = (
         members.join(cmap.select(F.col("original").alias("value"), "correctness", "rule"), "value")
         .where(F.col("rule") == L.RULE_STEM)
@@ -216,9 +234,7 @@ def stem_review(spark: SparkSession, base_dir: str) -> DataFrame:
             F.sum("count").alias("n_rows"),
         )
     )
-    present = payroll(spark, base_dir).select(F.col(LABEL).alias("correctness")).where(
-        F.col("correctness").isNotNull()
-    ).distinct()
+    present = counts.where("value is not null").select(F.col("value").alias("correctness"))
     flagged = stems.join(present.withColumn("__in", F.lit(True)), "correctness", "left")
     return flagged.select(
         "cluster",
@@ -299,6 +315,34 @@ def new_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def restatement_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agency names received in a restatement before any file published them, with the nearest
+    spelling published by then."""
+    part = lambda name, key: read_table(spark, base_dir, name).select(F.lit(name).alias("feed"), F.col(key).alias("change"), F.col(LABEL).alias("label"), "received_at")
+    changes = part("payroll_updates", "update_id").unionByName(part("name_restatements", "restatement_id")).where("label is not null")
+    received = cut_lineage(
+        changes.groupBy("feed", "change", "label").agg(F.min("received_at").alias("received_at"))
+        .groupBy("label").agg(F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("n_changes"))
+    )
+    published = cut_lineage(
+        payroll(spark, base_dir).where(F.col(LABEL).isNotNull()).groupBy(F.col(LABEL).alias("spelling")).agg(F.min("published_at").alias("first_published"))
+    )
+    by_then = F.col("first_published") <= F.col("first_received")
+    new = received.join(published, (F.col("label") == F.col("spelling")) & by_then, "left_anti")
+    both = received.select(F.col("label").alias("value")).unionByName(published.select(F.col("spelling").alias("value")))
+    nearest = (
+        L.similar_pairs(both, MAX_DISTANCE)
+        .join(new.select(F.col("label").alias("search_name"), "first_received"), "search_name")
+        .join(published.withColumnRenamed("spelling", "map_name"), "map_name")
+        .where(by_then)
+        .groupBy(F.col("search_name").alias("label"))
+        .agg(F.min(F.struct("levenshtein", "map_name")).alias("best"))
+    )
+    return new.join(nearest, "label", "left").select(
+        "label", "first_received", F.col("n_changes").cast("long"), F.col("best.map_name").alias("nearest"), F.col("best.levenshtein").alias("distance")
+    )
+
+
 # ---------------------------------------------------------------- record hygiene
 
 
@@ -549,7 +593,7 @@ def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _kmeans(spark: SparkSession, base_dir: str):
     feats, ranges = prepared_features(spark, base_dir)
-    feats = feats.persist()
+    feats = cut_lineage(feats)
     centres = K.fit_kmeans(feats, KMEANS_K, seed=KMEANS_SEED)
     return feats, ranges, centres
 
@@ -596,7 +640,7 @@ def _grouped_features(spark: SparkSession, base_dir: str):
     idx = F.array_position(F.array(*[F.lit(g) for g in PAY_BASIS_GROUPS]), F.col("pay_basis"))
     # Checkpointed, then cached: the Lloyd rounds and distance passes re-read it, and a
     # cached copy of a short plan is cheap to look up and to scan.
-    grouped = cut_lineage(feats.withColumn("own_group", F.when(idx > 0, (idx - 1).cast("int")))).persist()
+    grouped = cut_lineage(feats.withColumn("own_group", F.when(idx > 0, (idx - 1).cast("int"))))
     centres = K.group_means(grouped, "own_group", len(PAY_BASIS_GROUPS), len(MEASURES))
     return grouped, centres
 

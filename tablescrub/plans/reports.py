@@ -16,7 +16,15 @@ from tablescrub.operators import labels as L
 from tablescrub.operators.features import scaled_features
 from tablescrub.operators.fences import flag_outliers, iqr_fences
 from tablescrub.session import cut_lineage, scratch_path
-from tablescrub.sources.tables import distinct_records, normalize_names, read_csv, write_report, write_table
+from tablescrub.sources.tables import (
+    distinct_records,
+    normalize_names,
+    read_csv,
+    select_measures,
+    with_row_id,
+    write_report,
+    write_table,
+)
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +45,8 @@ def misspelling_report_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the label distribution (sorted by value) and the correction map of ``column``."""
     df = read_input(spark, input_path)
+    # The name may be given as the file writes it.
+    column = column if column in df.columns else column.replace(" ", "_")
     counts, cmap = L.label_repair(df, column, max_distance, empty_difference)
     cmap = cut_lineage(cmap, reuse_input=False)
     write_report(counts, distribution_out, order_by=["value"])
@@ -97,8 +107,15 @@ def write_table_job(df: DataFrame, out: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, input_path: str, id_col: str, columns: Sequence[str] | None):
+    """Distinct records and their measures: the named columns, or all of type double.
+
+    A file without the id column gets one. Its values depend on how the file was read, so the
+    table that carries them is written once.
+    """
     df = read_input(spark, input_path)
-    measures = list(columns) if columns else [c for c, t in df.dtypes if t == "double"]
+    if id_col.lower() not in (c.lower() for c in df.columns):
+        df = cut_lineage(with_row_id(df, id_col), reuse_input=False)
+    measures = [c.replace(" ", "_") for c in columns] if columns else select_measures(df, id_col)[1]
     return distinct_records(df, id_col, measures), measures
 
 
@@ -143,6 +160,14 @@ def payroll_outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return outliers
 
 
+def payroll_outlier_report_upper(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records unusually far from their K-means centre; measures are chosen by their type."""
+    outliers, _ = outlier_report_job(
+        spark, _payroll_path(base_dir), 4, scratch_path(spark, "far-outliers"), scratch_path(spark, "far-centres"), side="upper"
+    )
+    return outliers
+
+
 def payroll_kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each complete record's cluster and distance; the centres are written as a table."""
     from tablescrub.plans import payroll as P
@@ -162,6 +187,12 @@ def payroll_apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return _written("corrected-payroll", P.apply_corrections(spark, base_dir))
 
 
+def payroll_title_apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tablescrub.plans import payroll as P
+
+    return _written("corrected-titles", P.title_apply_corrections(spark, base_dir))
+
+
 def payroll_drop_iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     from tablescrub.plans import payroll as P
 

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,6 +59,16 @@ def cut_lineage(df: DataFrame, reuse_input: bool = True) -> DataFrame:
     return out
 
 
+def broadcast_if_small(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Mark a written, narrow table for broadcasting if its counted rows stay within ``limit``.
+
+    Beyond the limit the join is left to Spark, which shuffles both sides and splits skewed
+    partitions; the result is the same. Checkpointed tables carry no size of their own, so
+    without the hint Spark would shuffle the large side even for a handful of rows.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tablescrub") -> SparkSession:
     """A local session tuned for small inputs: AQE on, UI off, UTC, few shuffle partitions."""
     builder = (

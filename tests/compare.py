@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-PAYROLL_TABLES = ["payroll", "payroll_updates", "deliveries", "extract_lines", "agencies"]
+PAYROLL_TABLES = ["payroll", "payroll_updates", "name_restatements", "deliveries", "extract_lines", "agencies"]
 
 
 def data_dir(scale: str) -> str:

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tablescrub.operators import labels as L
 from tablescrub.operators.components import connected_components
-from tablescrub.operators.similarity import similar_pairs, similar_pairs_bruteforce
+from bruteforce import similar_pairs_bruteforce
+from tablescrub.operators.similarity import similar_pairs
 
 
 def _table(spark, labels_with_counts):

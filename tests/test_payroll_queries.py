@@ -81,7 +81,7 @@ def test_infer_types_like_a_reader(spark):
             return "int"
         if all(re.fullmatch(r"[+-]?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in vs):
             return "bigint"
-        if all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in vs):
+        if all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", v) for v in vs):
             return "double"
         return "string"
 
@@ -270,7 +270,7 @@ def test_approx_outliers_differ_only_between_fences(spark):
 
 
 def test_title_pairs_equal_all_pairs(spark):
-    from tablescrub.operators.similarity import similar_pairs_bruteforce
+    from bruteforce import similar_pairs_bruteforce
 
     base = data_dir("sf0.001")
     titles = spark.read.parquet(f"{base}/payroll.parquet").select(F.col("title_description").alias("value"))
