@@ -29,6 +29,9 @@ BANDS, PER_BAND = 32, 5
 #: Bits of an odd sketch, and how far below the threshold an estimate may lie (over four standard deviations).
 SKETCH_BITS, MARGIN = 512, 0.2
 
+#: Members of a bucket that are compared at a time; a larger bucket is divided among tasks.
+TILE = 4_000
+
 SKETCHES = "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch array<long>"
 _SALTS = np.random.default_rng(7).integers(1, 2**63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,9 +96,57 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SKETCHES)
 
 
+def _most_differing(percent: int) -> int:
+    """Differing sketch bits up to which two sets may reach the similarity."""
+    return math.floor(SKETCH_BITS / 2 * (1 - math.exp(-4 * BANDS * PER_BAND * (1 - percent / 100 + MARGIN) / SKETCH_BITS)))
+
+
+def _likely_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of the nodes that share a cell, not a component, and have close sketches.
+
+    Sketches are compared as matrices inside the task that holds a cell, so pairs that only
+    share a bucket never become rows. A cell holds at most about two tiles of a bucket.
+    """
+    near = _most_differing(percent)
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        cell, node, component, size = (table.column(c).to_numpy() for c in ("cell", "node", "component", "n_shingles"))
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(cell), -1)
+        cuts = (np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist()
+        left, right = [], []
+        for start, end in zip([0, *cuts], [*cuts, len(cell)]):
+            for i in range(start, end - 1, 256):
+                one, others = slice(i, min(i + 256, end)), slice(i, end)
+                differing = np.bitwise_count(sketch[one, None] ^ sketch[None, others]).sum(2, dtype=np.uint16)
+                n, m = size[one, None], size[None, others]
+                likely = (differing <= near) & (component[one, None] != component[None, others]) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+                x, y = np.nonzero(np.triu(likely, 1))
+                left.append(node[i + x])
+                right.append(node[i + y])
+        a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in (left, right))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cell = batch.column("cell").to_numpy()
+            last = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on in the next batch
+            if last or (held and held[-1].column("cell")[0].as_py() != cell[-1]):
+                yield compare(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield compare(pa.Table.from_batches(held))
+
+    cells = rows.select("cell", "node", "component", "n_shingles", "sketch").repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(run, "a long, b long")
+
+
 def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of node ids whose full sets reach the similarity."""
-    near = F.lit(math.floor(SKETCH_BITS / 2 * (1 - math.exp(-4 * BANDS * PER_BAND * (1 - percent / 100 + MARGIN) / SKETCH_BITS))))
+    near = F.lit(_most_differing(percent))
     size = nodes.select(F.col("node").alias("id"), "n_shingles", "sketch")
     left = size.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("s"))
     right = size.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("t"))
@@ -149,22 +200,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "near-classes",
     )
     members = classes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    shared = materialise(members.join(buckets.drop("last"), "bucket"), "near-buckets")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    together = materialise(members.join(buckets, "bucket"), "near-members")
+    # A bucket's pivot is its member that meets the most others anywhere: among the copies of a
+    # text, which differ more from each other than from it, that is the text itself.
+    central = together.groupBy("node").agg(F.sum("n").alias("met"))
+    pivots = together.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("most"))
+    shared = materialise(together.drop("n").join(pivots.select("bucket", F.col("most.node").alias("pivot")), "bucket"), "near-buckets")
 
     first = shared.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = materialise(_confirm(first, classes, docs, words, percent), "near-links")
     groups = connected_components(links, "a", "b")
 
-    # Members that their bucket's pivot did not connect meet the members of other groups.
-    # A bucket's largest group needs no comparisons within itself.
-    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    per_group = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = per_group.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"), F.sum("n").alias("n"))
-    split = materialise(grouped.join(largest.where("groups > 1 and n > 2"), "bucket").where("node <> pivot").select("bucket", "node", "component", "main"), "near-split")
-    other = split.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-    second = split.where("component <> main").join(other, "bucket").where("component <> other")
-    second = second.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    # Where a bucket still holds several groups, its members are compared across groups.
+    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).where("node <> pivot")
+    split = grouped.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("several")).where("several")
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    rows = grouped.join(split.select("bucket", tiles.alias("tiles")), "bucket").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    rows = rows.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "component")
+    second = materialise(_likely_pairs(rows.join(classes.select("node", "n_shingles", "sketch"), "node"), percent).distinct(), "near-across")
     more = _confirm(second, classes, docs, words, percent)
 
     same_id = with_text.select("low", "high", "n_shingles", "doc_id").join(classes.select("low", "high", "n_shingles", "node"), ["low", "high", "n_shingles"])
