@@ -29,8 +29,8 @@ BANDS, PER_BAND = 32, 5
 #: Bits of an odd sketch, and how far below the threshold an estimate may lie (over four standard deviations).
 SKETCH_BITS, MARGIN = 512, 0.2
 
-#: Members of a bucket that are compared at a time; a larger bucket is divided among tasks.
-TILE = 4_000
+#: Members of a bucket, and shingles they hold, that are compared at a time; a larger bucket is divided among tasks.
+TILE, TILE_SHINGLES = 4_000, 4_000_000
 
 SKETCHES = "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch array<long>"
 _SALTS = np.random.default_rng(7).integers(1, 2**63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,30 +101,39 @@ def _most_differing(percent: int) -> int:
     return math.floor(SKETCH_BITS / 2 * (1 - math.exp(-4 * BANDS * PER_BAND * (1 - percent / 100 + MARGIN) / SKETCH_BITS)))
 
 
-def _likely_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of the nodes that share a cell, not a component, and have close sketches.
+def _links_within(cells: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components met in each cell, confirmed on full sets.
 
-    Sketches are compared as matrices inside the task that holds a cell, so pairs that only
-    share a bucket never become rows. A cell holds at most about two tiles of a bucket.
+    Rows are (cell, node, component, sketch, shingles). Sketches and sets are compared inside the
+    task that holds a cell, and two groups are linked once, so a cell gives fewer rows than it has.
     """
-    near = _most_differing(percent)
+    most = _most_differing(percent)
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        cell, node, component, size = (table.column(c).to_numpy() for c in ("cell", "node", "component", "n_shingles"))
+    def link(table: pa.Table) -> pa.RecordBatch:
+        cell, node, component = (table.column(c).to_numpy() for c in ("cell", "node", "component"))
         sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(cell), -1)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        size, group = np.array([len(s) for s in sets], np.int64), component.copy()
         cuts = (np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist()
-        left, right = [], []
+        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for start, end in zip([0, *cuts], [*cuts, len(cell)]):
-            for i in range(start, end - 1, 256):
-                one, others = slice(i, min(i + 256, end)), slice(i, end)
-                differing = np.bitwise_count(sketch[one, None] ^ sketch[None, others]).sum(2, dtype=np.uint16)
-                n, m = size[one, None], size[None, others]
-                likely = (differing <= near) & (component[one, None] != component[None, others]) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-                x, y = np.nonzero(np.triu(likely, 1))
-                left.append(node[i + x])
-                right.append(node[i + y])
-        a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in (left, right))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            joined = group[start:end]
+            for i in range(start, end - 1):
+                n, m = size[i], size[i + 1 : end]
+                differing = np.bitwise_count(sketch[i] ^ sketch[i + 1 : end]).sum(1, dtype=np.uint16)
+                likely = (differing <= most) & (group[i] != group[i + 1 : end]) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+                others = np.flatnonzero(likely) + i + 1
+                if not len(others):
+                    continue
+                flat = np.concatenate([sets[j] for j in others])
+                same = sets[i][np.minimum(np.searchsorted(sets[i], flat), n - 1)] == flat
+                common = np.add.reduceat(same, np.cumsum(size[others]) - size[others], dtype=np.int64)
+                others = others[100 * common >= percent * (n + size[others] - common)]
+                groups, one = np.unique(group[others], return_index=True)
+                left.append(np.full(len(one), node[i]))
+                right.append(node[others[one]])
+                joined[np.isin(joined, groups)] = group[i]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -134,14 +143,27 @@ def _likely_pairs(rows: DataFrame, percent: int) -> DataFrame:
             cell = batch.column("cell").to_numpy()
             last = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on in the next batch
             if last or (held and held[-1].column("cell")[0].as_py() != cell[-1]):
-                yield compare(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                yield link(pa.Table.from_batches([*held, batch.slice(0, last)]))
                 held = []
             held.append(batch.slice(last))
         if held:
-            yield compare(pa.Table.from_batches(held))
+            yield link(pa.Table.from_batches(held))
 
-    cells = rows.select("cell", "node", "component", "n_shingles", "sketch").repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(run, "a long, b long")
+    rows = cells.select("cell", "node", "component", "sketch", "shingles").repartition("cell").sortWithinPartitions("cell")
+    return rows.mapInArrow(run, "a long, b long")
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents whose ids are in ``wanted``, as a written table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_chunks(batch, "text"):
+                sets = [s.tobytes() for s in shingle_sets(data, offsets, words)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    texts = docs.select("doc_id", "text").join(small_side(materialise(wanted.distinct(), "near-wanted")), "doc_id", "left_semi")
+    return materialise(texts.mapInArrow(run, "doc_id long, shingles binary").where(F.length("shingles") > 0).distinct(), "near-sets")
 
 
 def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -155,16 +177,7 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
         (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (differing <= near)
     )
     likely = materialise(likely.select("a", "b"), "near-likely")
-    wanted = small_side(materialise(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted"))
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in text_chunks(batch, "text"):
-                sets = [s.tobytes() for s in shingle_sets(data, offsets, words)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = materialise(texts.mapInArrow(full_sets, "doc_id long, shingles binary").distinct(), "near-sets")
+    sets = _full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,14 +227,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Where a bucket still holds several groups, its members are compared across groups.
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).where("node <> pivot")
-    split = grouped.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("several")).where("several")
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    rows = grouped.join(split.select("bucket", tiles.alias("tiles")), "bucket").withColumn("own", own)
+    grouped = grouped.join(classes.select("node", "n_shingles", "sketch"), "node")
+    split = grouped.groupBy("bucket").agg(
+        F.greatest(F.ceil(F.count("*") / TILE), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("tiles"),
+        (F.min("component") < F.max("component")).alias("several"),
+    )
+    rows = materialise(grouped.join(split.where("several").drop("several"), "bucket"), "near-split")
+    sets = _full_sets(docs, rows.select(F.col("node").alias("doc_id")), words)
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    rows = rows.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "component")
-    second = materialise(_likely_pairs(rows.join(classes.select("node", "n_shingles", "sketch"), "node"), percent).distinct(), "near-across")
-    more = _confirm(second, classes, docs, words, percent)
+    rows = rows.withColumn("cell", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+    more = _links_within(rows.join(sets.withColumnRenamed("doc_id", "node"), "node"), percent)
 
     same_id = with_text.select("low", "high", "n_shingles", "doc_id").join(classes.select("low", "high", "n_shingles", "node"), ["low", "high", "n_shingles"])
     same_id = same_id.where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
