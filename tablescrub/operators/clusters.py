@@ -55,7 +55,8 @@ def fit_kmeans(
     from pyspark.ml.functions import array_to_vector
 
     vec = features.select(array_to_vector(F.col(quote_ident(features_col))).alias("__vec"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__vec").fit(vec)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__vec", solver="row").fit(vec)
     return order_centres([c.tolist() for c in model.clusterCenters()])
 
 
@@ -408,7 +409,7 @@ def sweep_k(
         seed, k = task
         if sizes[seed] == 0:
             return task, []
-        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="__vec").fit(samples[seed])
+        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="__vec", solver="row").fit(samples[seed])
         return task, order_centres([c.tolist() for c in model.clusterCenters()])
 
     tasks = [(seed, k) for seed in range(repeats) for k in range(2, max_k + 1)]

@@ -116,6 +116,13 @@ def test_sweep_shape(spark):
         assert r["silhouette"] is None or -1 <= r["silhouette"] <= 1
 
 
+def test_fewer_distinct_points_than_clusters(spark):
+    feats = spark.createDataFrame([(i, [float(i % 2), 0.0]) for i in range(40)], "id bigint, features array<double>")
+    assert K.fit_kmeans(feats, 4) == [[0.0, 0.0], [1.0, 0.0]]
+    sweep = K.sweep_k(feats, "id", rate=1.0, repeats=1, max_k=4).collect()
+    assert [(r["k"], r["elbow_cost"], r["silhouette"]) for r in sweep] == [(2, 0.0, 1.0), (3, 0.0, 1.0), (4, 0.0, 1.0)]
+
+
 def test_batched_evaluation_matches_single_model_scores(spark):
     pts = [[0.0, 0.0], [0.1, 0.2], [0.9, 1.0], [1.0, 0.8], [0.5, 0.5], [0.2, 0.9], [0.3, 0.1]]
     drawn = spark.createDataFrame([(s, p) for s in (0, 1) for p in pts[: 5 + s]], "seed int, features array<double>")
