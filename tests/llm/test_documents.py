@@ -119,8 +119,8 @@ def test_identifiers_match_plain_patterns(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = identifiers._per_row(identifiers.find_identifiers(docs)).collect()
     got = {r.key.doc_id: [(s.kind, s.start, s.end, s.seed) for s in r.spans] for r in found}
-    assert got[0] == [("email", 9, 31, True), ("email", 31, 39, True), ("ip", 43, 51, True), ("ip", 52, 59, True)] or [texts[0][a:b] for _, a, b, _ in got[0]] == [
-        "a.b@mail.example.com", "_x@y.org", "10.0.0.1", "2.3.4.5"]
+    assert [(k, texts[0][a:b], seed) for k, a, b, seed in got[0]] == [
+        ("email", "a.b@mail.example.com", True), ("email", "_x@y.org", True), ("ip", "10.0.0.1", True), ("ip", "2.3.4.5", True)]
     assert [texts[1][a:b] for _, a, b, _ in got[1]] == ["4111 1111 1111 1111", "+1 (555) 010-9999"]
     assert 2 not in got and 3 not in got and 4 not in got
     assert [(k, texts[9][a:b], seed) for k, a, b, seed in got[9]] == [("card", "77-12345-678", False)]
