@@ -56,7 +56,7 @@ def trigram_slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages and log-likelihoods of trigram slots, from rows of (text, lang).
+    """Languages and log-likelihoods of trigram slots, from rows of (text, lang) and perhaps doc_id.
 
     Tasks add up counts, so only one table of counts per language and task is collected.
     """
@@ -65,7 +65,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], n
     if not sizes:
         return [], np.zeros((1, _SLOTS + 1), np.float32)
     limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1.0, sample / n)))])
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limits[F.col("lang")])
+    # The id, where there is one, tells copies apart: else a text with many copies would be drawn whole.
+    row = [c for c in ("doc_id", "text") if c in docs.columns]
+    drawn = known.where(F.pmod(F.xxhash64(*row), F.lit(1_000_000)) < limits[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -80,8 +82,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], n
 
     names = sorted(sizes)
     counts = np.zeros((len(names), _SLOTS), np.float64)
-    for row in drawn.select("text", "lang").coalesce(16).mapInArrow(count, "lang string, counts binary").toLocalIterator():
-        counts[names.index(row["lang"])] += np.frombuffer(row["counts"], np.int64)[:_SLOTS]
+    for part in drawn.select("text", "lang").coalesce(16).mapInArrow(count, "lang string, counts binary").toLocalIterator():
+        counts[names.index(part["lang"])] += np.frombuffer(part["counts"], np.int64)[:_SLOTS]
     table = np.zeros((len(names) + 1, _SLOTS + 1), np.float32)
     # A tenth of the weight is spread evenly, so that a rare trigram speaks against no language alone.
     table[:-1, :_SLOTS] = np.log(0.9 * counts / np.maximum(counts.sum(1, keepdims=True), 1) + 0.1 / _SLOTS)
