@@ -1,50 +1,53 @@
 """Find and remove documents that hold benchmark passages.
 
-Fixed masks each look at some of the words in a short window and ignore the others, so a
-replaced word spoils only the masks that look at it. The benchmark is hashed under every
-mask at every word, documents at every ``STRIDE``-th word: an overlap is still met, and the
-documents yield a quarter of the hashes. Equal hashes align a document with a benchmark
-item; the words along that alignment then decide. All steps are native expressions.
+Fixed masks each look at some of the words in a short window and ignore the others. They are
+chosen so that, wherever the replaced words of a passage lie, some mask within the passage
+looks at none of them: equal hashes under a mask therefore meet every passage. They align a
+document with a benchmark item; the words along that alignment then decide. All steps are
+native expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.llm.tables import materialise, small_side
 from tablescrub.sources.tables import read_table
 
-#: Word offsets that each mask looks at; the others within its reach may differ.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 8, 9), (0, 1, 4, 6, 7, 10))
-
-#: Documents are hashed at every so many words.
-STRIDE = 4
-
 #: A passage counts when of this many aligned words in a row (or of a whole shorter item)
 #: at least this share agree.
 WINDOW, SHARE = 13, 0.8
 
+#: By the least size of an item, the word offsets that its masks look at; the others may differ.
+#: Each set fits between as many replaced words as ``SHARE`` allows, at all of their places.
+MASKS = {
+    13: ((0, 1, 3, 6, 7),),
+    10: ((0, 1, 2, 3), (0, 1, 2, 4)),
+    8: ((0, 1, 2, 3),),
+    5: ((0, 1, 2), (0, 1, 3)),
+    4: ((0, 1, 2, 3),),
+    3: ((0, 1, 2),),
+    2: ((0, 1),),
+    1: ((0,),),
+}
+
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits; punctuation and case never hide a passage."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def mask_hashes(tokens: Column, stride: int, masks: tuple[tuple[int, ...], ...]) -> Column:
-    """Structs (at, hash) for every mask at every ``stride``-th word.
-
-    Words beyond the end count as null, which hashing skips: short texts keep their hashes.
-    """
-    starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0)), F.lit(stride))
-    return F.flatten(
-        F.transform(
-            starts,
-            lambda i: F.array(
-                *[F.struct(i.alias("at"), F.xxhash64(F.lit(k), *[F.get(tokens, i + o) for o in mask]).alias("hash")) for k, mask in enumerate(masks)]
-            ),
-        )
-    )
+def mask_hashes(texts: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
+    """(id, at, hash) for every mask at every word of (id, words) where the whole mask fits."""
+    offsets = sorted({o for mask in masks for o in mask})
+    ahead = F.arrays_zip(*[F.slice("words", o + 1, F.size("words")).alias(f"w{o}") for o in offsets])
+    # The mask itself is hashed too: equal words under different masks do not meet.
+    hashes = [F.when(F.col(f"ahead.w{mask[-1]}").isNotNull(), F.xxhash64(F.lit(sum(1 << o for o in mask)), *[F.col(f"ahead.w{o}") for o in mask])) for mask in masks]
+    placed = texts.select("id", F.posexplode(ahead).alias("at", "ahead"))
+    return placed.select("id", "at", F.explode(F.array(*hashes)).alias("hash") if len(hashes) > 1 else hashes[0].alias("hash")).where("hash is not null")
 
 
 def agreement(doc: Column, item: Column, shift: Column, window: int) -> Column:
@@ -54,14 +57,7 @@ def agreement(doc: Column, item: Column, shift: Column, window: int) -> Column:
     return F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice(equal, s + 1, window), F.lit(0), lambda a, b: a + b)))
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    masks: tuple[tuple[int, ...], ...] = MASKS,
-    stride: int = STRIDE,
-    window: int = WINDOW,
-    share: float = SHARE,
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, at, agreeing, compared) for every benchmark item met in a document.
 
     ``at`` is the word where the item begins in the document (negative if only its end is
@@ -75,10 +71,15 @@ def find_leaks(
         benchmark.where("item_id is not null").select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0).distinct(),
         "leak-items",
     )
-    seeds = items.select("item_id", F.inline(mask_hashes(F.col("item"), 1, masks))).select("item_id", F.col("at").alias("item_at"), "hash")
+    least = F.greatest(*[F.when(F.size("item") >= n, n).otherwise(0) for n in MASKS])
+    sizes = sorted(r["least"] for r in items.select(least.alias("least")).distinct().collect())
+    seeds = [mask_hashes(items.where(least == n).select(F.col("item_id").alias("id"), F.col("item").alias("words")), list(MASKS[n])) for n in sizes or [WINDOW]]
+    seeds = reduce(DataFrame.union, seeds).select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "hash")
     seeds = small_side(materialise(seeds.distinct(), "leak-seeds"))
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    hashes = texts.select("doc_id", words(F.col("text")).alias("w")).select("doc_id", F.inline(mask_hashes(F.col("w"), stride, masks)))
+    # Documents are hashed only under the masks of sizes that the benchmark has.
+    masks = sorted({mask for n in sizes or [WINDOW] for mask in MASKS[n]})
+    hashes = mask_hashes(texts.select(F.col("doc_id").alias("id"), words(F.col("text")).alias("words")), masks).withColumnRenamed("id", "doc_id")
     hits = hashes.join(seeds, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     # One row per document meets the texts again, with all its alignments.
     met = materialise(hits, "leak-hits")
@@ -89,9 +90,9 @@ def find_leaks(
     aligned = (
         met.join(items if items.count() > 100_000 else F.broadcast(items), "item_id")
         .join(suspects, "doc_id")
-        .select("doc_id", "item_id", F.col("shift").alias("at"), agreement(F.col("w"), F.col("item"), F.col("shift"), window).alias("agreeing"),
-                F.least(F.size("item"), F.lit(window)).alias("compared"))
-        .where(F.col("agreeing") >= F.col("compared") * F.lit(share))
+        .select("doc_id", "item_id", F.col("shift").alias("at"), agreement(F.col("w"), F.col("item"), F.col("shift"), WINDOW).alias("agreeing"),
+                F.least(F.size("item"), F.lit(WINDOW)).alias("compared"))
+        .where(F.col("agreeing") >= F.col("compared") * F.lit(SHARE))
     )
     best = F.max_by(F.struct("at", "agreeing", "compared"), F.struct(F.col("agreeing"), -F.col("at")))
     return aligned.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

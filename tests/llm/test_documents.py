@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +144,23 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 4, 5, 6}
 
 
+def test_benchmark_items_are_found_wherever_words_are_replaced(spark):
+    """Items of every size, in documents at several places, with all choices of as many replaced words as may differ."""
+    window = decontamination.WINDOW
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, window + 1)}
+    texts, want = [], set()
+    for n, item in items.items():
+        spare = n - math.ceil(n * decontamination.SHARE)
+        for replaced in combinations(range(n), spare):
+            for lead in range(4):
+                want.add((len(texts), n))
+                texts.append(" ".join(["before"] * lead + ["other" if i in replaced else w for i, w in enumerate(item)] + ["after"] * 12))
+        texts.append(" ".join(["other"] * (spare + 1) + item[spare + 1 :] + ["after"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == want
+
+
 def test_mix_meets_targets(docs, rows):
     mixed = mixing.mix_sources(docs)
     got = mixed.collect()
