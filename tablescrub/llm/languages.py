@@ -64,10 +64,11 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], n
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
     if not sizes:
         return [], np.zeros((1, _SLOTS + 1), np.float32)
-    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1.0, sample / n)))])
+    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample / n)])
     # The id, where there is one, tells copies apart: else a text with many copies would be drawn whole.
     row = [c for c in ("doc_id", "text") if c in docs.columns]
-    drawn = known.where(F.pmod(F.xxhash64(*row), F.lit(1_000_000)) < limits[F.col("lang")])
+    # All bits of the hash count, so that the smallest shares still draw texts.
+    drawn = known.where(F.shiftrightunsigned(F.xxhash64(*row), 1) / F.lit(2.0**63) < limits[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

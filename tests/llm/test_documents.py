@@ -196,6 +196,12 @@ def test_languages_and_rejects(spark):
     assert sorted((r.id, r.language) for r in got) == [(1, "en"), (1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "de")]
 
 
+def test_a_language_is_learnt_however_small_the_share_drawn(spark):
+    texts = spark.range(12_000_000).selectExpr("id as doc_id", "'the and with that' as text", "'en' as lang")
+    names, table = languages.learn_languages(texts, sample=10)
+    assert names == ["en"] and table[0, :-1].max() > table[-1, 0]
+
+
 def test_quality_learns_from_positives_alone(spark):
     rng = random.Random(6)
     good = [sentence(rng, rng.randint(20, 90)) for _ in range(300)]
