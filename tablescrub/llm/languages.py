@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.llm.hashing import text_chunks
-from tablescrub.llm.tables import materialise, small_side
+from tablescrub.llm.tables import BROADCAST_ROWS, materialise, small_side
 from tablescrub.sources.tables import read_table
 
 #: Texts per language from which trigram counts are learnt, at most.
@@ -55,47 +55,65 @@ def trigram_slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return slots
 
 
+def language_tag(declared: Column) -> Column:
+    """The language of a declaration, in lower case and without script or region: EN, en-US and en_GB are en."""
+    return F.nullif(F.lower(F.trim(F.split(declared, "[-_]")[0])), F.lit(""))
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and log-likelihoods of trigram slots, from rows of (text, lang) and perhaps doc_id.
 
-    Tasks add up counts, so only one table of counts per language and task is collected.
+    Every declared language is learnt. Its sample meets in one task, which returns one row of
+    the table; a row takes 256 KB in each process that scores texts.
     """
-    known = docs.where("lang is not null and lang <> '' and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
-    if not sizes:
-        return [], np.zeros((1, _SLOTS + 1), np.float32)
-    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample / n)])
+    known = docs.withColumn("lang", language_tag(F.col("lang"))).where("lang is not null and text is not null")
+    sizes = small_side(materialise(known.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes"))
     # The id, where there is one, tells copies apart: else a text with many copies would be drawn whole.
     row = [c for c in ("doc_id", "text") if c in docs.columns]
     # All bits of the hash count, so that the smallest shares still draw texts.
-    drawn = known.where(F.shiftrightunsigned(F.xxhash64(*row), 1) / F.lit(2.0**63) < limits[F.col("lang")])
+    drawn = known.join(sizes, "lang").where(F.shiftrightunsigned(F.xxhash64(*row), 1) / F.lit(2.0**63) < F.lit(float(sample)) / F.col("texts"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def learnt() -> pa.RecordBatch:
+            # A tenth of the weight is spread evenly, so that a rare trigram speaks against no language alone.
+            likely = np.log(0.9 * total[:_SLOTS] / max(total[:_SLOTS].sum(), 1) + 0.1 / _SLOTS).astype(np.float32)
+            return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([likely.tobytes()], pa.binary())], ["lang", "likely"])
+
+        lang, total = None, np.zeros(_SLOTS + 1, np.int64)
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for row, _, data, offsets in text_chunks(batch, "text"):
                 slots = trigram_slots(data, offsets)
                 for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                    total = totals.setdefault(langs[row + k], np.zeros(_SLOTS + 1, np.int64))
+                    if langs[row + k] != lang:
+                        if lang is not None:
+                            yield learnt()
+                        lang, total = langs[row + k], np.zeros(_SLOTS + 1, np.int64)
                     total += np.bincount(slots[a:b], minlength=_SLOTS + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["lang", "counts"])
+        if lang is not None:
+            yield learnt()
 
-    names = sorted(sizes)
-    counts = np.zeros((len(names), _SLOTS), np.float64)
-    for part in drawn.select("text", "lang").coalesce(16).mapInArrow(count, "lang string, counts binary").toLocalIterator():
-        counts[names.index(part["lang"])] += np.frombuffer(part["counts"], np.int64)[:_SLOTS]
+    by_language = drawn.select("text", "lang").repartition("lang").sortWithinPartitions("lang")
+    rows = materialise(by_language.mapInArrow(learn, "lang string, likely binary"), "language-likelihoods")
+    names = sorted(r["lang"] for r in rows.select("lang").collect())
+    places = {lang: k for k, lang in enumerate(names)}
     table = np.zeros((len(names) + 1, _SLOTS + 1), np.float32)
-    # A tenth of the weight is spread evenly, so that a rare trigram speaks against no language alone.
-    table[:-1, :_SLOTS] = np.log(0.9 * counts / np.maximum(counts.sum(1, keepdims=True), 1) + 0.1 / _SLOTS)
+    for r in rows.toLocalIterator():
+        table[places[r["lang"]], :_SLOTS] = np.frombuffer(r["likely"], np.float32)
     table[-1, :_SLOTS] = -np.log(_SLOTS)
     return names, table
 
 
+def _posterior(logs: np.ndarray) -> np.ndarray:
+    """Probabilities from unnormalised logarithms, by row."""
+    raised = np.exp(logs - logs.max(1, keepdims=True))
+    return raised / raised.sum(1, keepdims=True)
+
+
 def text_likelihoods(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Replace ``text`` by ``likelihood``: one log-likelihood per language, the unknown one last."""
+    """Replace ``text`` by ``likelihood``, one log-likelihood per language, the unknown one last, and ``own``, their probabilities."""
     others = [c for c in docs.columns if c != "text"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text") + ", likelihood array<double>"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text") + ", likelihood array<double>, own array<double>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,18 +127,12 @@ def text_likelihoods(docs: DataFrame, table: np.ndarray) -> DataFrame:
                         sums[full, k] = np.add.reduceat(likely[slots], offsets[full], dtype=np.float64)
                     sums *= np.minimum(1.0, EVIDENCE / np.maximum(size, 1))[:, None]
                 arrays = [batch.column(c).slice(row, end - row) for c in others]
-                likelihood = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(table), dtype=np.int32), sums.reshape(-1))
-                yield pa.RecordBatch.from_arrays([*arrays, likelihood], [*others, "likelihood"])
+                lists = [pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(table), dtype=np.int32), x.reshape(-1)) for x in (sums, _posterior(sums))]
+                yield pa.RecordBatch.from_arrays([*arrays, *lists], [*others, "likelihood", "own"])
 
     return docs.mapInArrow(run, schema)
 
 
-def _posterior(logs: Column) -> Column:
-    """Probabilities from unnormalised logarithms."""
-    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
-
-
 def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) -> DataFrame:
     """(id, language, probability) for every row of (id, text, declared, suffix, host).
 
@@ -128,34 +140,45 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) ->
     ``UNKNOWN`` with probability 1, as is every text if no language was learnt. Repeated rows
     get equal results; a host's votes are added before any exchange, so none is too large.
     """
-    every = [*names, UNKNOWN]
-    spots = range(len(every))
+    every = np.array([*names, UNKNOWN], object)
     scored = materialise(
-        text_likelihoods(docs.select("id", "text", F.lower(F.substring("declared", 1, 2)).alias("declared"), "suffix", "host",
-                                     (F.length(F.trim("text")) > 0).alias("has_text")), table).withColumn("own", _posterior(F.col("likelihood"))),
+        text_likelihoods(docs.select("id", "text", language_tag(F.col("declared")).alias("declared"), "suffix", "host",
+                                     F.coalesce(F.length(F.trim("text")) > 0, F.lit(False)).alias("has_text")), table),
         "language-votes",
     )
-    votes = [F.sum(F.when(F.col("has_text"), F.col("own")[k]).otherwise(0.0)).alias(f"v{k}") for k in spots]
-    grouped = lambda keys, name: small_side(materialise(
-        scored.where(" and ".join(f"{c} is not null" for c in keys)).groupBy(*keys).agg(*votes).select(*keys, F.array(*[f"v{k}" for k in spots]).alias(name)), f"language-{name}"))
-    corpus = scored.agg(*votes).first()
-    total = sum(x or 0.0 for x in corpus)
-    base = F.array(*[F.lit(((x or 0.0) + 1) / (total + len(every))) for x in corpus])
-
-    joined = scored.join(grouped(["declared"], "by_declared"), "declared", "left").join(grouped(["suffix"], "by_suffix"), "suffix", "left").join(grouped(["host"], "by_host"), "host", "left")
-    spare = lambda c, k: F.greatest(F.coalesce(F.col(c)[k] - F.col("own")[k], F.lit(0.0)), F.lit(0.0))
-    size = lambda c: sum((spare(c, k) for k in spots), F.lit(0.0))
-    joined = joined.withColumn("suffix_prior", F.array(*[(spare("by_suffix", k) + STRENGTH * base[k]) / (F.lit(STRENGTH) + size("by_suffix")) for k in spots]))
-    joined = joined.withColumn("prior", F.array(*[(spare("by_host", k) + STRENGTH * F.col("suffix_prior")[k]) / (F.lit(STRENGTH) + size("by_host")) for k in spots]))
-    # P(declared | language): votes for the language among texts so declared, over all its votes.
-    said = [F.when(F.col("by_declared").isNull(), 0.0).otherwise(F.log((spare("by_declared", k) + 0.5) / F.lit((corpus[k] or 0.0) + 1.0))) for k in spots]
-    fused = joined.withColumn("logs", F.array(*[F.col("likelihood")[k] + F.log(F.col("prior")[k]) + said[k] for k in spots])).withColumn("fused", _posterior(F.col("logs")))
-    best = F.array_max("fused")
-    known = F.coalesce("has_text", F.lit(False)) & F.lit(bool(names))
-    return fused.select(
-        "id", F.when(known, F.element_at(F.array(*map(F.lit, every)), F.array_position("fused", best).cast("int"))).otherwise(UNKNOWN).alias("language"),
-        F.when(known, best).otherwise(1.0).alias("probability"),
-    )
+    votes = F.array(*[F.expr(f"coalesce(sum(own[{k}]) filter (where has_text), 0D)") for k in range(len(every))])
+    grouped = lambda key: small_side(materialise(scored.where(F.col(key).isNotNull()).groupBy(key).agg(votes.alias(f"by_{key}")), f"language-by-{key}"), 8 * BROADCAST_ROWS // max(8, len(every)))
+    corpus = np.array(scored.agg(votes.alias("votes")).first()["votes"])
+    base = (corpus + 1) / (corpus.sum() + len(every))
+    joined = scored
+    for key in ("declared", "suffix", "host"):
+        joined = joined.join(grouped(key), key, "left")
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, (1 << 20) // len(every))
+        for whole in batches:
+            for batch in (whole.slice(k, step) for k in range(0, whole.num_rows, step)):
+                def votes_of(name: str) -> np.ndarray:
+                    column, found = batch.column(name), np.zeros((batch.num_rows, len(every)))
+                    found[column.is_valid().to_numpy(False)] = column.flatten().to_numpy(False).reshape(-1, len(every))
+                    return found
+
+                own = votes_of("own")
+                spare = {key: np.maximum(votes_of(f"by_{key}") - own, 0) for key in ("declared", "suffix", "host")}
+                prior = base
+                for key in ("suffix", "host"):
+                    prior = (spare[key] + STRENGTH * prior) / (STRENGTH + spare[key].sum(1, keepdims=True))
+                # P(declared | language): votes for the language among texts so declared, over all its votes.
+                said = np.log((spare["declared"] + 0.5) / (corpus + 1)) * batch.column("by_declared").is_valid().to_numpy(False)[:, None]
+                fused = _posterior(votes_of("likelihood") + np.log(prior) + said)
+                known = batch.column("has_text").to_numpy(False).astype(bool) & bool(names)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array(np.where(known, every[fused.argmax(1)], UNKNOWN), pa.string()), pa.array(np.where(known, fused.max(1), 1.0))],
+                    ["id", "language", "probability"],
+                )
+
+    evidence = joined.select("id", "has_text", "likelihood", "own", "by_declared", "by_suffix", "by_host")
+    return evidence.mapInArrow(fuse, f"id {docs.schema['id'].dataType.simpleString()}, language string, probability double")
 
 
 def _document_evidence(docs: DataFrame) -> DataFrame:

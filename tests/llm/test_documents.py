@@ -202,6 +202,20 @@ def test_a_language_is_learnt_however_small_the_share_drawn(spark):
     assert names == ["en"] and table[0, :-1].max() > table[-1, 0]
 
 
+def test_every_declared_language_is_learnt(spark):
+    """More languages than any fixed list would hold, made up with words of their own; tags differ in case and region."""
+    rng = random.Random(9)
+    names = [a + b + "x" for a in "abcdefghijklmnop" for b in "abcdefghijklmno"]
+    words = {name: sentence(rng, 12).split() for name in names}
+    text = lambda name: " ".join(rng.choice(words[name]) for _ in range(30))
+    known = [(text(name), tag) for name in names for tag in (name, name.upper(), f"{name}-US")]
+    learnt, table = languages.learn_languages(spark.createDataFrame(known, "text string, lang string"))
+    assert learnt == names
+    rows = [(name, text(name), None, None, None) for name in names]
+    docs = spark.createDataFrame(rows, "id string, text string, declared string, suffix string, host string")
+    assert all(r.language == r.id for r in languages.identify_languages(docs, learnt, table).collect())
+
+
 def test_quality_learns_from_positives_alone(spark):
     rng = random.Random(6)
     good = [sentence(rng, rng.randint(20, 90)) for _ in range(300)]
