@@ -3,7 +3,9 @@
 A page is cut into flat text blocks at its block elements. Each block is described by its
 word count and link density, those of its two neighbours, and by where it stands: inside or
 outside of the article element, inside an element named for page furniture. A decision tree
-trained on the labelled blocks below keeps or drops it. Pages are independent, so the work
+trained on the labelled blocks below keeps or drops it: by place and furniture where the page
+has an article element, else by furniture, the block's own words and links, and, for short
+lines, its neighbours. Pages are independent, so the work
 is one pass without a shuffle.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -67,10 +70,31 @@ LABELLED = """
 3 0.0 2 1.0 1 1.0 0 0 0 | 5 0.0 1 1.0 0 0.0 0 0 0 | 4 0.0 3 1.0 2 1.0 0 0 0 | 2 0.0 4 0.9 3 1.0 0 0 0
 """
 
+#: Made-up blocks, as words and link density, that ``crossed_blocks`` puts next to each other.
+PARAGRAPHS = ((300, 0.0), (60, 0.0), (25, 0.1), (12, 0.2))
+LINES = ((5, 0.0), (2, 0.0))
+LINKS = ((1, 1.0), (4, 0.9), (12, 0.8), (30, 0.7))
+NEIGHBOURS = ((0, 0.0), (1, 1.0), (20, 0.9), (3, 0.0), (80, 0.0))
 
-def train_tree(spark: SparkSession, labelled: str = LABELLED, depth: int = 5) -> tuple | float:
+
+def crossed_blocks() -> list[list[float]]:
+    """Labelled rows of every kind of block between all neighbours, in every place.
+
+    Neighbours thus say nothing about paragraphs and links. Short lines are text next to a
+    paragraph or away from links.
+    """
+    rows = []
+    for own, before, after in product(PARAGRAPHS + LINES + LINKS, NEIGHBOURS, NEIGHBOURS):
+        near_text = (80, 0.0) in (before, after) or before[1] + after[1] == 0
+        for place, furniture in product((-1, 0, 1), (0, 1)):
+            text = not furniture and (place == 1 or place == 0 and (own in PARAGRAPHS or own in LINES and near_text))
+            rows.append([*map(float, (*own, *before, *after, place, furniture, text))])
+    return rows
+
+
+def train_tree(spark: SparkSession, labelled: str = LABELLED, depth: int = 10) -> tuple | float:
     """Fit a decision tree; inner nodes are (feature, threshold, left, right), leaves 0.0 or 1.0."""
-    rows = [list(map(float, r.split())) for line in labelled.strip().splitlines() for r in line.split("|")]
+    rows = [list(map(float, r.split())) for line in labelled.strip().splitlines() for r in line.split("|")] + crossed_blocks()
     table = spark.createDataFrame([(Vectors.dense(r[:-1]), r[-1]) for r in rows], ["features", "label"])
     model = DecisionTreeClassifier(maxDepth=depth, seed=1).fit(table)
 

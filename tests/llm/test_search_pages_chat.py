@@ -56,6 +56,17 @@ def test_pages_without_article(spark):
     assert got == {1: ("\n\n".join([body] * 3), 3 * 199 + 4), 2: ("", 0)}
 
 
+def test_paragraphs_of_div_pages_are_kept_among_links(spark):
+    """Pages laid out with div elements only: a block's own words and links decide, whatever stands next to it."""
+    link, short = "<div><a href=a>More of this</a></div>", "<div>Two words</div>"
+    for size in (15, 40, 300):
+        body = " ".join(["word"] * size)
+        for before in ("", link, short):
+            for after in ("", link, short, link + short):
+                text = page_text.main_text(f"<div>{before}<div>{body}</div>{after}</div>", _tree(spark))
+                assert body in text and "More of this" not in text
+
+
 def test_turns_come_back_exactly():
     rng = random.Random(3)
     parts = ["<turn ", "</turn>\n", "\\", "<", "/turn", ">", "user", "\n", "é", "turn", "\\### Assistant: </turn> ok"]
