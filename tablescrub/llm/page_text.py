@@ -40,13 +40,15 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-#: Words in class, id and role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebars?|side|widget|"
+_NAMED = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebars?|side|widget|"
     r"comments?|replies|respond|disqus|cookies?|consent|notices?|alert|gdpr|popup|modal|overlay|share|sharing|social|related|recommended|"
-    r"newsletter|subscribe|signup|login|search|pagination|pager|complementary|contentinfo|navigation)(?:$|[\s_-])",
-    re.I,
+    r"newsletter|subscribe|signup|login|search|pagination|pager|complementary|contentinfo|navigation)"
 )
+#: Parts of names that only say where furniture stands or how it is built.
+_NEUTRAL = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|list|links?|posts?|items?|box|bar|block|section|area|form|\d+)"
+#: Whole names in class, id and role of page furniture: site-footer is one, has-sidebar and ad-free are not.
+FURNITURE = re.compile(rf"(?:^|(?<=\s))(?:{_NEUTRAL}[_-]+)*{_NAMED}(?:[_-]+(?:{_NAMED}|{_NEUTRAL}))*(?!\S)", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: What the tree sees of a block; ``place`` is 1 inside an article element, -1 outside of one, 0 on pages without any.
@@ -107,23 +109,28 @@ def train_tree(spark: SparkSession, labelled: str = LABELLED, depth: int = 10) -
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
-    """(text, link density, inside an article, inside furniture) of each block, in page order."""
+    """(text, link density, inside an article, furniture) of each block, in page order.
+
+    ``furniture`` is 1 inside of it, and 2 if only an element around the block's article is furniture.
+    """
     blocks, text, linked = [], [], 0
     stack: list[tuple[str, bool, bool]] = []  # open elements that matter: name, article, furniture
-    article = furniture = 0
+    article = furniture = around = 0  # around: open furniture outside of the article
     in_link, at = False, 0
 
     def flush() -> None:
         nonlocal text, linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            blocks.append((whole, min(1.0, linked / len(whole)), int(article > 0), int(furniture > 0)))
+            blocks.append((whole, min(1.0, linked / len(whole)), int(article > 0), 1 if furniture > around else 2 if around else 0))
         text, linked = [], 0
 
     def close(to: int) -> None:
-        nonlocal article, furniture
+        nonlocal article, furniture, around
         for _, a, f in stack[to:]:
             article, furniture = article - a, furniture - f
+        if not article:
+            around = 0
         del stack[to:]
 
     for m in _TOKEN.finditer(page):
@@ -158,6 +165,9 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         if tag not in VOID and (is_article or is_furniture or tag in ("div", "section", "span") and any(s[0] == tag for s in stack)):
             if is_furniture:
                 flush()
+            if is_article and not article:
+                flush()
+                around = furniture
             stack.append((tag, is_article, is_furniture))
             article, furniture = article + is_article, furniture + is_furniture
     if at < len(page):
@@ -170,10 +180,12 @@ def main_text(page: str | None, tree: tuple | float) -> str:
     """The blocks that the tree keeps, joined by empty lines."""
     blocks = text_blocks(page or "")
     has_article = any(b[2] for b in blocks)
+    # Articles within furniture are teasers if others stand free; else the furniture is the page's layout.
+    free_article = any(b[2] and not b[3] for b in blocks)
     sizes = [(0, 0.0), *((b[0].count(" ") + 1, b[1]) for b in blocks), (0, 0.0)]
     kept = []
     for i, (text, _, article, furniture) in enumerate(blocks, 1):
-        features = (*sizes[i], *sizes[i - 1], *sizes[i + 1], 0 if not has_article else 1 if article else -1, furniture)
+        features = (*sizes[i], *sizes[i - 1], *sizes[i + 1], 0 if not has_article else 1 if article else -1, int(furniture == 1 or furniture == 2 and free_article))
         node = tree
         while isinstance(node, tuple):
             node = node[2] if features[node[0]] <= node[1] else node[3]

@@ -67,6 +67,17 @@ def test_paragraphs_of_div_pages_are_kept_among_links(spark):
                 assert body in text and "More of this" not in text
 
 
+@pytest.mark.parametrize("names", ["layout has-sidebar", "site-content no-sidebar", "post-content ad-free", "sidebar"])
+def test_layout_around_an_article_is_no_furniture(spark, names):
+    page = f"<div class='{names}'><article><p>Main text</p><div class='share'>Tell others</div></article></div><div class='site-footer'>Imprint</div>"
+    assert page_text.main_text(page, _tree(spark)) == "Main text"
+
+
+def test_articles_within_furniture_are_teasers_beside_a_free_one(spark):
+    page = "<article>Main text</article><div class='related-posts'><article>Read this too</article></div>"
+    assert page_text.main_text(page, _tree(spark)) == "Main text"
+
+
 def test_turns_come_back_exactly():
     rng = random.Random(3)
     parts = ["<turn ", "</turn>\n", "\\", "<", "/turn", ">", "user", "\n", "é", "turn", "\\### Assistant: </turn> ok"]
