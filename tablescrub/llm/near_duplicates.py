@@ -250,11 +250,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, unchanged; exact repeats of a kept row go as well."""
+    """One document of each group of near duplicates, unchanged; repeats of its id and text go as well.
+
+    Different texts under one id are one document and stay together.
+    """
     found = near_duplicates(docs, words, percent)
     gone = small_side(materialise(found.where("not kept").select("doc_id").distinct(), "near-dropped"))
     rest = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    named = rest.where("doc_id is not null").dropDuplicates(["doc_id"])
+    named = rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
     return named.unionByName(rest.where("doc_id is null"))
 
 

@@ -102,6 +102,12 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert kept.columns == docs.columns
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "one text under this id"), (1, "something else that is no copy"), (1, "one text under this id"), (2, "a third document of its own")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
+
+
 def test_bucket_members_link_without_their_pivot(spark):
     """A chain: neighbours agree, the ends do not, so links beyond a bucket's first member are needed."""
     rng = random.Random(8)
