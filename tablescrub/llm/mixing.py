@@ -43,16 +43,18 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     """
     cap = F.col("source_size") * F.lit(float(max_epochs))
     everything = Window.partitionBy()
-    order = Window.orderBy("fill", F.col("source").asc_nulls_last())
+    # Sources that fill up at one level need an order of their own: a number that no two share.
+    order = Window.orderBy("turn")
     levels = (
         sources.withColumn("cap", cap)
+        .withColumn("turn", F.row_number().over(Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())))
         .withColumn("fill", F.col("cap") / F.col("weight"))
         .withColumn("budget", F.sum("source_size").over(everything) * F.lit(float(share)))
         .withColumn("capped", F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("open", F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("level", (F.col("budget") - F.coalesce("capped", F.lit(0.0))) / F.col("open"))
         # The first source whose fill level is not reached ends the filling; its level holds.
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "source", "level"))).over(everything)["level"])
+        .withColumn("level", F.min(F.when(F.col("level") <= F.col("fill"), F.struct("turn", "level"))).over(everything)["level"])
     )
     return levels.select(
         "source", "source_size", "weight",
@@ -60,6 +62,16 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     )
 
 
+def renamed(docs: DataFrame, taken: set[str]) -> DataFrame:
+    """The rows with every column whose name, in any case, is taken called <name>_before."""
+    names = []
+    for c in docs.columns:
+        while c.lower() in taken | {n.lower() for n in names}:
+            c += "_before"
+        names.append(c)
+    return docs.toDF(*names)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (3.0, 1.0, 2.0),
@@ -73,8 +85,10 @@ def mix_sources(
     with the smallest keys until the budget is met, the last one in part. Equal rows have
     equal keys and share a cut evenly. Null and empty texts have size 0 and give nothing; a
     null source is a source of its own; an empty table gives an empty result. The keys
-    depend on the rows alone, so a rerun takes the same words.
+    depend on the rows alone, so a rerun takes the same words. Columns of ``docs`` that have
+    the name of an added one are kept as <name>_before.
     """
+    docs = renamed(docs, {"size", "source_size", "target", "taken", "mix_row", "mix_source", "epochs", "cut_key", "part"})
     narrow = materialise(
         docs.select(
             F.col("source"),
@@ -129,16 +143,19 @@ def mix_sources(
         .otherwise(F.lit(0))
     )
     joined = keyed.join(plan, docs["source"].eqNullSafe(plan["mix_source"]))
-    fresh = {"size", "source_size", "target", "taken"}
     return joined.select(
-        *[docs[c] for c in docs.columns if c not in fresh],
+        *[docs[c] for c in docs.columns],
         size.alias("size"), plan["source_size"], plan["target"],
         (plan["epochs"] * size + extra).cast("long").alias("taken"),
     )
 
 
 def mixed_rows(mixed: DataFrame) -> DataFrame:
-    """Write the mix out: one row per copy of a document, the last copy cut to the words taken."""
+    """Write the mix out: one row per copy of a document, the last copy cut to the words taken.
+
+    ``copy`` numbers the copies; a column that has this name already is kept as copy_before.
+    """
+    mixed = renamed(mixed, {"copy"})
     whole = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(F.lit(0)).cast("int")
     copies = mixed.where(F.col("taken") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), whole)))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
