@@ -14,7 +14,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.llm.tables import materialise, small_side
@@ -96,6 +96,11 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return edges, weights
 
 
+def keyed_share(key: str) -> Column:
+    """A number from 0 to 1 for each key, fine enough to draw any share of it."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit("quality")), 11) / F.lit(float(2**53))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray] | None:
     """Learn from ``labels`` (doc_id, quality) on the texts of ``docs``; None without a good text.
 
@@ -107,7 +112,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tup
     counts = known.agg(F.count("*").alias("n"), F.sum("quality").alias("good")).first()
     if not counts["good"]:
         return None
-    drawn = lambda share: F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, share)))
+    drawn = lambda share: keyed_share("doc_id") < F.lit(float(share))
     trusted = small_side(materialise(known.where("quality = 1").where(drawn(sample / counts["good"])).select("doc_id"), "quality-trusted"))
     texts = docs.select("doc_id", "text")
     rows = texts.join(trusted, "doc_id", "left_semi").select(F.lit(1).alias("kind"), "text").unionByName(
