@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablescrub.llm import decontamination, identifiers, languages, mixing, near_duplicates, quality, repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, key string"
@@ -191,6 +192,48 @@ def test_mix_meets_targets(docs, rows):
     assert words == sum(r.taken for r in got)
 
 
+def test_targets_with_ties_nulls_and_empty_sources(spark):
+    rng = random.Random(8)
+    for _ in range(12):
+        names = rng.sample([None, "", "a", "b", "c", "d"], rng.randint(1, 5))
+        rows = [(s, rng.choice([0, 100, 100, 300, 900]), rng.choice([1.0, 1.0, 2.0, 3.0])) for s in names]
+        got = mixing.source_targets(spark.createDataFrame(rows, "source string, source_size long, weight double"), 1.5, 2.0).collect()
+        budget, target, left = 1.5 * sum(r[1] for r in rows), {}, {s: (n, w) for s, n, w in rows}
+        while left:
+            level = (budget - sum(target.values())) / sum(w for _, w in left.values())
+            full = {s: 2.0 * n for s, (n, w) in left.items() if w * level >= 2 * n}
+            target |= full or {s: w * level for s, (_, w) in left.items()}
+            left = {s: x for s, x in left.items() if s not in target}
+        assert {r.source: r.target for r in got} == pytest.approx(target)
+
+
+def test_mix_keeps_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(i, "one two three", "s", i, i, i) for i in range(9)], "doc_id long, text string, source string, Size long, mix_row long, copy long")
+    out = mixing.mixed_rows(mixing.mix_sources(docs)).collect()
+    assert sum(len(r.text.split()) for r in out) == pytest.approx(1.5 * 27, abs=1)
+    assert all(r.Size_before == r.mix_row_before == r.copy_before == r.doc_id and r["copy"] in (1, 2) for r in out)
+
+
+def test_pipeline_keeps_clean_documents(spark, scratch_dir):
+    rng = random.Random(9)
+    clean = [sentence(rng, 60) for _ in range(40)]
+    leaked, item = f"{clean[0]} {clean[39]}", clean[39]
+    texts = [*clean[:39], clean[3], f"{clean[4]} more", leaked, f"{sentence(rng, 40)} mail ann@example.org now"]
+    rows = [(i, t, "en", f"s{i % 2}", len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert set(kept) == {*range(39), 42} and all(kept[i] == clean[i] for i in range(39)) and "ann@" not in kept[42]
+    mix = corpus_pipeline.run(spark, scratch_dir)
+    words = sum(len(t.split()) for t in kept.values())
+    assert {r.doc_id for r in mix.collect()} <= set(kept)
+    assert sum(len(r.text.split()) for r in mix.collect()) == pytest.approx(1.5 * words, abs=2)
+
+
 def test_languages_and_rejects(spark):
     rng = random.Random(4)
     pick = lambda words, n: " ".join(rng.choice(words.split()) for _ in range(n))
