@@ -239,10 +239,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = rows.withColumn("cell", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
     more = _links_within(rows.join(sets.withColumnRenamed("doc_id", "node"), "node"), percent)
 
-    same_id = with_text.select("low", "high", "n_shingles", "doc_id").join(classes.select("low", "high", "n_shingles", "node"), ["low", "high", "n_shingles"])
-    same_id = same_id.where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    everything = connected_components(links.unionByName(more).unionByName(same_id), "a", "b")
-    everything = small_side(materialise(everything.where("node <> component"), "near-components"))
+    # Copies follow the node of their set; only ids that stand for several texts link nodes.
+    mark = ["low", "high", "n_shingles"]
+    placed = materialise(with_text.select(*mark, "doc_id").join(classes.select(*mark, "node"), mark).select("doc_id", "node"), "near-placed")
+    several = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a <> most")
+    same_id = placed.join(several.select("doc_id", "a"), "doc_id").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    joined = small_side(materialise(connected_components(links.unionByName(more).unionByName(same_id), "a", "b").where("node <> component"), "near-joined"))
+    moved = placed.join(joined, "node", "left").select(F.col("doc_id").alias("node"), F.coalesce("component", "node").alias("component"))
+    everything = small_side(materialise(moved.where("node <> component").distinct(), "near-components"))
     component = F.coalesce("component", "doc_id")
     return sketched.select("doc_id", "n_shingles").join(everything, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
@@ -254,11 +258,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Different texts under one id are one document and stay together.
     """
-    found = near_duplicates(docs, words, percent)
+    found = materialise(near_duplicates(docs, words, percent).select("doc_id", "kept"), "near-found")
     gone = small_side(materialise(found.where("not kept").select("doc_id").distinct(), "near-dropped"))
     rest = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    named = rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(rest.where("doc_id is null"))
+    # Texts are compared, and moved for it, only where an id occurs more than once.
+    repeated = small_side(materialise(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "near-repeated"))
+    once = rest.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(rest.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
