@@ -5,7 +5,7 @@ MapReduce and Beyond", SoCC 2014) turn every component into a star around its sm
 node in O(log^2 n) rounds, so a chain of thousands of labels needs a handful of rounds
 rather than one round per link. Each round is a few joins and aggregations; the edge
 table is checkpointed between rounds so the lineage stays short and a lost executor
-only repeats the current round.
+only repeats the current round. A node with very many neighbours is divided among tasks.
 """
 
 from __future__ import annotations
@@ -14,27 +14,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.functions.text import quote_ident
-from tablescrub.session import cut_lineage
+from tablescrub.session import broadcast_if_small, cut_lineage
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+#: Edges up to which the smallest neighbour of every node goes to all tasks.
+FEW_EDGES = 100_000
+
+#: Neighbours of one node that one task handles; those of a hub are divided among several.
+HUB = 100_000
+
+
+def with_smallest(edges: DataFrame, node: str, other: str, few: bool) -> DataFrame:
+    """Add ``m``, the smallest ``other`` next to the edge's ``node``, to every edge.
+
+    The minima are taken map-side, so a hub costs one row per task there. Bringing them back
+    to the edges is what would gather a hub: its edges are dealt out by a hash of the
+    neighbour, and its minimum is copied once per part.
+    """
+    low = edges.groupBy(node).agg(F.min(other).alias("m"), F.ceil(F.count(F.lit(1)) / HUB).cast("int").alias("parts"))
+    if few:
+        return edges.join(F.broadcast(low.drop("parts")), node)
+    low = cut_lineage(low, reuse_input=False)
+    hubs = broadcast_if_small(low.where(F.col("parts") > 1).select(node, "parts"))
+    part = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(other), F.col("parts")).cast("int"))
+    dealt = edges.join(hubs, node, "left").withColumn("part", part).drop("parts")
+    copies = low.select(node, "m", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return dealt.join(copies, [node, "part"]).drop("part")
+
+
+def _large_star(edges: DataFrame, few: bool) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b"))
     )
-    low = both.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m"))
-    return both.join(low, "a").where(F.col("b") > F.col("a")).select(
-        F.col("b").alias("u"), F.col("m").alias("v")
+    return with_smallest(both, "a", "b", few).where(F.col("b") > F.col("a")).select(
+        F.col("b").alias("u"), F.least("a", "m").alias("v")
     ).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, few: bool) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("u").agg(F.min("v").alias("m"))
-    relinked = edges.join(low, "u").where(F.col("v") != F.col("m")).select(
-        F.col("v").alias("u"), F.col("m").alias("v")
-    )
-    return relinked.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+    linked = with_smallest(edges, "u", "v", few)
+    # The smallest neighbour itself stays linked to the node; each other one to the smallest.
+    return linked.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -69,10 +91,11 @@ def connected_components(
     # later step reads the checkpoint.
     current = cut_lineage(e.select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v")).distinct())
     nodes = current.select(F.col("u").alias("node")).unionByName(current.select(F.col("v").alias("node"))).distinct()
+    few = current.count() <= FEW_EDGES
     for _ in range(max_rounds):
         # Each round goes to the checkpoint folder: the next round plans against a plain
         # scan, and a lost executor repeats at most one round.
-        current = cut_lineage(_small_star(_large_star(current)), reuse_input=False)
+        current = cut_lineage(_small_star(_large_star(current, few), few), reuse_input=False)
         if _is_star_forest(current):
             break
     else:

@@ -17,6 +17,7 @@ from tablescrub.operators import clusters as K
 from tablescrub.operators import labels as L
 from tablescrub.operators.features import keyed_sample, min_max_scale, scaled_features
 from tablescrub.operators.fences import approx_iqr_fences, drop_outliers, flag_outliers, iqr_fences
+from tablescrub.operators.similarity import similar_between
 from tablescrub.session import cut_lineage
 from tablescrub.sources.tables import distinct_records, read_table
 
@@ -297,7 +298,9 @@ def new_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("fiscal_year") == F.col("first_year"))
         .select("fiscal_year", "label", "n_rows")
     )
-    pairs = L.similar_pairs(first.select(F.col("label").alias("value")), MAX_DISTANCE)
+    # Names of the first year are nobody's successors, so they only need to be known.
+    values = first.select(F.col("label").alias("value"), "first_year")
+    pairs = similar_between(values.where(F.col("first_year") > F.lit(y0)), values, max_distance=MAX_DISTANCE)
     older = first.select(F.col("label").alias("map_name"), F.col("first_year").alias("other_year"))
     cand = (
         pairs.join(older, "map_name")
@@ -329,9 +332,8 @@ def restatement_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     by_then = F.col("first_published") <= F.col("first_received")
     new = received.join(published, (F.col("label") == F.col("spelling")) & by_then, "left_anti")
-    both = received.select(F.col("label").alias("value")).unionByName(published.select(F.col("spelling").alias("value")))
     nearest = (
-        L.similar_pairs(both, MAX_DISTANCE)
+        similar_between(new.select(F.col("label").alias("value")), published.select(F.col("spelling").alias("value")), max_distance=MAX_DISTANCE)
         .join(new.select(F.col("label").alias("search_name"), "first_received"), "search_name")
         .join(published.withColumnRenamed("spelling", "map_name"), "map_name")
         .where(by_then)

@@ -7,11 +7,13 @@ import itertools
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablescrub.operators import labels as L
+from tablescrub.operators import components
 from tablescrub.operators.components import connected_components
 from bruteforce import similar_pairs_bruteforce
-from tablescrub.operators.similarity import similar_pairs
+from tablescrub.operators.similarity import similar_between, similar_pairs
 
 
 def _table(spark, labels_with_counts):
@@ -159,3 +161,32 @@ def test_components_match_union_find(spark, pairs):
             parent[max(ra, rb)] = min(ra, rb)
     expected = {n: find(n) for e in edges for n in e}
     assert _components(spark, edges) == expected
+
+
+def test_components_divide_hubs(spark, monkeypatch):
+    """A hub's edges are spread over many tasks, and the components stay the same."""
+    monkeypatch.setattr(components, "FEW_EDGES", 10)
+    monkeypatch.setattr(components, "HUB", 100)
+    edges = [(0, i) for i in range(1, 4000)] + [(i, 9000) for i in range(4001, 6000)] + [(9000, 9001), (9001, 3999), (7000, 7001)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {n: 7000 if 7000 <= n <= 7001 else 0 for e in edges for n in e}
+    monkeypatch.setattr(components, "HUB", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = components.with_smallest(df, "src", "dst", few=False).where("src = 0 and m = 1")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # Without the division one partition would hold all edges of the hub.
+    assert sum(sizes) == 3999 and max(sizes) < 1500
+
+
+def test_join_of_two_vocabularies_matches_all_pairs(spark):
+    words = ["".join(p) for n in range(0, 6) for p in itertools.product("ab", repeat=n)]
+    new, known = words[::3] + [None, "ab"], words[1::2] + ["ab", "ab"]
+    frame = lambda values: spark.createDataFrame([(w,) for w in values], "value string")
+    every = {(r["search_name"], r["map_name"], r["levenshtein"]) for r in similar_pairs_bruteforce(frame(words)).collect()}
+    got = similar_between(frame(new), frame(known), hot_key_rows=5).collect()
+    assert len(got) == len({tuple(r) for r in got})
+    assert {tuple(r) for r in got} == {p for p in every if p[0] in new and p[1] in known}
