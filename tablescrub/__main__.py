@@ -4,7 +4,8 @@ Jobs:
 
 * ``misspelling INPUT COLUMN --distance 2 --distribution OUT --corrections OUT``
 * ``choose-k INPUT OUT --rate 0.0005 --repeats 5 --max-k 10``
-* ``outliers INPUT --k 4 --outliers OUT --centres OUT``
+* ``outliers INPUT --k 4 --outliers OUT --centres OUT --model OUT``
+* ``score INPUT --model MODEL --outliers OUT``
 
 INPUT is a Parquet table or a CSV file with a header. Reports are single CSV files;
 a rerun replaces them.
@@ -45,6 +46,13 @@ def main(argv: list[str] | None = None) -> None:
     o.add_argument("--outliers", required=True)
     o.add_argument("--centres", required=True)
     o.add_argument("--id", default="record_id")
+    o.add_argument("--model", help="where to save the model for later scoring")
+
+    s = sub.add_parser("score", help="outliers of another file by a saved model")
+    s.add_argument("input")
+    s.add_argument("--model", required=True)
+    s.add_argument("--outliers", required=True)
+    s.add_argument("--id", default="record_id")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tablescrub").getOrCreate()
@@ -54,9 +62,11 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "choose-k":
         reports.choose_k_job(spark, args.input, args.out, args.rate, args.repeats, args.max_k, id_col=args.id)
+    elif args.job == "score":
+        reports.score_job(spark, args.input, args.model, args.outliers, id_col=args.id)
     else:
         reports.outlier_report_job(
-            spark, args.input, args.k, args.outliers, args.centres, seed=args.seed, id_col=args.id
+            spark, args.input, args.k, args.outliers, args.centres, seed=args.seed, id_col=args.id, model_out=args.model
         )
 
 

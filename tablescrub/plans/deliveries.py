@@ -11,10 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescrub.operators import clusters as K
-from tablescrub.operators.features import scaled
-from tablescrub.operators.fences import flag_outliers, iqr_fences
-from tablescrub.plans.payroll import KMEANS_K, KMEANS_SEED, MEASURES, VALUE_COLUMNS, prepared_features
+from tablescrub.plans.payroll import MEASURES, VALUE_COLUMNS, outlier_model
 from tablescrub.session import broadcast_if_small, cut_lineage, scratch_path
 from tablescrub.sources import extract as X
 from tablescrub.sources.tables import read_table
@@ -348,20 +345,7 @@ def current_version(spark: SparkSession, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring new rows
 
 
-def score_new_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score accepted raw rows against the K-means model and distance fences of payroll."""
-    feats, ranges = prepared_features(spark, base_dir)
-    feats = cut_lineage(feats)
-    centres = K.fit_kmeans(feats, KMEANS_K, seed=KMEANS_SEED)
-    assigned = K.assign(feats, centres, distance_type="float").select("record_id", "prediction", "distances")
-    fences = iqr_fences(assigned, ["distances"], by=["prediction"])
-    rows = extract_rows(spark, base_dir)
-    complete = rows
-    for m in MEASURES:
-        complete = complete.where(F.col(m).isNotNull())
-    vec = F.array(*[scaled(F.col(m), *ranges[m]) for m in MEASURES])
-    scored = K.assign(complete.select("delivery_id", "line_no", vec.alias("features")), centres, distance_type="float")
-    flagged = flag_outliers(scored, ["distances"], fences, by=["prediction"])
-    return flagged.select(
-        "delivery_id", "line_no", "prediction", "distances", (F.col("n_outlying") > 0).alias("outlier")
-    )
+def score_new_deliveries(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Judge accepted raw rows by a saved model, or else by one fitted to the published payroll."""
+    judged = outlier_model(spark, base_dir, model_path).judge(extract_rows(spark, base_dir))
+    return judged.select("delivery_id", "line_no", "prediction", "distances", "outlier")

@@ -17,6 +17,7 @@ from tablescrub.operators import clusters as K
 from tablescrub.operators import labels as L
 from tablescrub.operators.features import keyed_sample, min_max_scale, scaled_features
 from tablescrub.operators.fences import approx_iqr_fences, drop_outliers, flag_outliers, iqr_fences
+from tablescrub.operators.outlier_model import OutlierModel, fit_outlier_model
 from tablescrub.operators.similarity import similar_between
 from tablescrub.session import cut_lineage
 from tablescrub.sources.tables import distinct_records, read_table
@@ -618,11 +619,17 @@ def _distance_outliers(assigned: DataFrame, side: str = "both") -> DataFrame:
     return flagged.where(F.col("n_outlying") > 0).select("record_id", "prediction", "distances")
 
 
-def cluster_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+def outlier_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> OutlierModel:
+    """The saved model, or one fitted to all complete records (K 4, seed 1)."""
+    if model_path:
+        return OutlierModel.load(spark, model_path)
+    return fit_outlier_model(_measure_records(spark, base_dir), MEASURES, "record_id", KMEANS_K, KMEANS_SEED)[0]
+
+
+def cluster_outliers(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Records unusually far from or near their K-means centre (per-cluster fences)."""
-    feats, _, centres = _kmeans(spark, base_dir)
-    assigned = K.assign(feats, centres, distance_type="float").select("record_id", "prediction", "distances")
-    return _distance_outliers(assigned)
+    judged = outlier_model(spark, base_dir, model_path).judge(_measure_records(spark, base_dir))
+    return judged.where("outlier").select("record_id", "prediction", "distances")
 
 
 def choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -631,9 +638,9 @@ def choose_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.sweep_k(feats, "record_id", rate=0.0005, repeats=5, max_k=10)
 
 
-def drop_cluster_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+def drop_cluster_outliers(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Distinct records minus the K-means outliers; incomplete records are kept."""
-    out = cluster_outliers(spark, base_dir).select("record_id")
+    out = cluster_outliers(spark, base_dir, model_path).select("record_id")
     return drop_outliers(payroll_dedup(spark, base_dir), out, "record_id").select(*PAYROLL_COLUMNS)
 
 

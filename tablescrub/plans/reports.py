@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablescrub.operators import clusters as K
 from tablescrub.operators import labels as L
 from tablescrub.operators.features import scaled_features
-from tablescrub.operators.fences import flag_outliers, iqr_fences
+from tablescrub.operators.outlier_model import OutlierModel, fit_outlier_model
 from tablescrub.session import cut_lineage, scratch_path
 from tablescrub.sources.tables import (
     distinct_records,
@@ -22,6 +22,7 @@ from tablescrub.sources.tables import (
     read_csv,
     select_measures,
     with_row_id,
+    write_large_report,
     write_report,
     write_table,
 )
@@ -82,24 +83,33 @@ def outlier_report_job(
     id_col: str = "record_id",
     columns: Sequence[str] | None = None,
     side: str = "both",
+    model_out: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster scaled complete records and write the per-cluster distance outliers
-    (id, prediction, distances) and the centres (prediction, center_list)."""
+    (id, prediction, distances), the centres (prediction, center_list), and on request the
+    model with which other jobs judge records."""
     recs, measures = _records(spark, input_path, id_col, columns)
-    feats, _ = scaled_features(recs, measures, id_col)
-    feats = feats.persist()
-    centres = K.fit_kmeans(feats, k, seed=seed)
-    assigned = K.assign(feats, centres, distance_type="float").select(id_col, "prediction", "distances")
-    fences = iqr_fences(assigned, ["distances"], by=["prediction"])
-    flagged = flag_outliers(assigned, ["distances"], fences, by=["prediction"], side=side)
-    outliers = cut_lineage(flagged.where(F.col("n_outlying") > 0).select(id_col, "prediction", "distances"))
-    feats.unpersist()
-    centre_rows = K.centres_frame(spark, centres)
-    write_report(outliers, outliers_out, order_by=[id_col])
+    model, feats = fit_outlier_model(recs, measures, id_col, k, seed)
+    if model_out:
+        model.save(spark, model_out)
+    outliers = cut_lineage(model.judge_features(feats, side).where("outlier").select(id_col, "prediction", "distances"))
+    centre_rows = K.centres_frame(spark, model.centres)
+    write_large_report(outliers, outliers_out, order_by=[id_col])
     write_report(centre_rows.select("prediction", "center_list"), centres_out, order_by=["prediction"])
     return outliers, centre_rows
 
 
+def score_job(
+    spark: SparkSession, input_path: str, model_path: str, out: str, id_col: str = "record_id", side: str = "both"
+) -> DataFrame:
+    """Judge records of another table or file with a saved model; writes the outliers as CSV."""
+    model = OutlierModel.load(spark, model_path)
+    recs, _ = _records(spark, input_path, id_col, [c for c, *_ in model.ranges])
+    outliers = cut_lineage(model.judge(recs, side).where("outlier").select(id_col, "prediction", "distances"))
+    write_large_report(outliers, out, order_by=[id_col])
+    return outliers
+
+
 def write_table_job(df: DataFrame, out: str) -> DataFrame:
     """Write a result table (replacing an earlier one) and return it as read back."""
     write_table(df, out)

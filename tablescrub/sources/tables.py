@@ -2,18 +2,20 @@
 
 Reports (distributions, correction maps, sweeps, centres) are small and are written as
 one CSV file with a header, replacing any earlier run. Large results are written in
-parallel as Parquet.
+parallel, as Parquet or, where one CSV file is asked for, in pieces that are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablescrub.functions.text import quote_ident
+from tablescrub.session import cut_lineage, scratch_path
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -36,6 +38,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+#: Quotes inside a field are doubled, and labels keep their edge spaces, which the writer trims by default.
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
     """Write a small report as a single CSV part file with a header, replacing the old one.
 
@@ -44,15 +50,60 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*[F.col(quote_ident(c)).asc_nulls_first() for c in order_by])
-    (
-        out.write.mode("overwrite")
-        .option("header", "true")
-        .option("escape", '"')
-        # Labels keep their edge spaces; the CSV writer trims them by default.
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    out.write.mode("overwrite").options(header="true", **_CSV).csv(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """The path and the store that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def write_one_file(df: DataFrame, path: str, order_by: Sequence[str], header: str, kind: str = "csv", columns: Sequence[str] = ()) -> None:
+    """Write rows in order as one text file after a header line, replacing an earlier file.
+
+    Many tasks sort and write a range of the rows each, and only the finished pieces are joined.
+    A store that can link files does so without moving data; otherwise their bytes are copied
+    in a stream, which nothing holds as a whole. ``kind`` is csv or text.
+    """
+    spark = df.sparkSession
+    pieces = scratch_path(spark, "pieces")
+    order = [F.col(quote_ident(c)).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(*[quote_ident(c) for c in columns or df.columns])
+    ranged.write.format(kind).options(**_CSV if kind == "csv" else {}).save(pieces)
+
+    source, store = _filesystem(spark, pieces)
+    target, _ = _filesystem(spark, path)
+    parts = sorted((s.getPath() for s in store.listStatus(source) if s.getPath().getName().startswith("part-") and s.getLen()), key=str)
+    out = store.create(target, True)
+    out.write(bytearray(f"{header}\n".encode()))
+    out.close()
+    try:
+        linked = spark._sc._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            linked[i] = part
+        if parts:
+            store.concat(target, linked)
+    except UnsupportedOperationException:
+        out = store.create(target, True)
+        out.write(bytearray(f"{header}\n".encode()))
+        for part in parts:
+            stream = store.open(part)
+            spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+            stream.close()
+        out.close()
+    store.delete(source, True)
+
+
+def write_large_report(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
+    """Write a report of any size as one CSV file with a header, replacing the old one.
+
+    Unlike in ``write_report``, no task sorts or writes all rows.
+    """
+    # An empty table first: it makes the folder, and clears what an earlier report left in it.
+    df.sparkSession.createDataFrame([], "value string").write.mode("overwrite").text(path)
+    header = ",".join('"' + c.replace('"', '""') + '"' if set(c) & set(',"\n') else c for c in df.columns)
+    write_one_file(df, f"{path}/part-00000.csv", order_by, header)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -80,6 +131,27 @@ def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def with_consecutive_id(df: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    """Number the rows from ``start`` without gaps, in the order of the given columns.
+
+    The numbers follow from the values alone if these tell all rows apart, however the input is
+    stored. Ranges of rows are sorted and counted side by side; each range then starts where the
+    rows before it end. The numbered table is written once.
+    """
+    if name.lower() in (c.lower() for c in df.columns):
+        raise ValueError(f"column {name!r} already exists")
+    order = [F.col(quote_ident(c)).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The generated id has the partition in its upper bits and counts the rows in its lower 33.
+    placed = cut_lineage(ranged.withColumn("__id", F.monotonically_increasing_id()), reuse_input=False)
+    part = F.shiftright("__id", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("__part")) - F.col("n")  # one row per range
+    starts = F.broadcast(sizes.select("__part", before.alias("__before")))
+    number = F.col("__before") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(start)
+    return placed.join(starts, part == F.col("__part")).select(number.cast("long").alias(name), *[F.col(quote_ident(c)) for c in df.columns])
+
+
 def select_measures(
     df: DataFrame,
     id_col: str,
