@@ -489,10 +489,18 @@ def approx_measure_fences(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_iqr_fences(_measure_records(spark, base_dir), MEASURES)
 
 
-def _flagged(spark: SparkSession, base_dir: str, by: list[str] | None = None, extra=None) -> DataFrame:
-    recs = _measure_records(spark, base_dir, (by or []) + (extra or []))
-    fences = iqr_fences(recs, MEASURES, by=by or [])
-    return flag_outliers(recs, MEASURES, fences, by=by or [])
+def _flagged(spark: SparkSession, base_dir: str, by: list[str] | None = None) -> DataFrame:
+    return flagged_records(payroll(spark, base_dir), by)
+
+
+def flagged_records(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Each record's measures and which of them are outlying, against all records or its group.
+
+    A table stored in buckets by record_id is not shuffled to find its repeated rows.
+    """
+    by = by or []
+    recs = distinct_records(rows, "record_id", [*by, *MEASURES])
+    return flag_outliers(recs, MEASURES, iqr_fences(recs, MEASURES, by=by), by=by)
 
 
 def outliers_any(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tablescrub.plans import intake as I
 from tablescrub.plans import payroll as P
@@ -24,24 +24,29 @@ HEADER = (
 )
 
 
-@F.pandas_udf(StringType())
-def plain_decimal(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The shortest decimal that reads back as the same number, never with an exponent: 68000.0."""
-    for values in batches:
-        yield values.map(lambda x: np.format_float_positional(x, trim="0"), na_action="ignore")
+@F.pandas_udf(ArrayType(StringType()))
+def plain_decimals(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The shortest decimals that read back as the same numbers, never with an exponent: 68000.0.
+
+    NULL reaches Python as NaN, so callers tell the two apart themselves.
+    """
+    for rows in batches:
+        yield rows.map(lambda values: ["NaN" if x != x else np.format_float_positional(x, trim="0") for x in values])
 
 
-def csv_field(column: str, kind: str) -> Column:
-    """A value as the published files write it: text in quotes, NULL as nothing."""
-    value = F.col(column)
-    if kind == "double":
-        # One that is no number must not read as missing.
-        text = F.when(F.isnan(value), F.lit("NaN")).otherwise(plain_decimal(value))
-    elif kind == "string":
-        text = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    else:
-        text = value.cast("string")
-    return F.coalesce(text, F.lit(""))
+def csv_line(kinds: dict[str, str]) -> Column:
+    """A row as the published files write it: text in quotes, NULL as nothing."""
+    decimals = plain_decimals(F.array(*[F.col(c) for c in VALUE_COLUMNS if kinds[c] == "double"]))
+    fields, place = [], 0
+    for c in VALUE_COLUMNS:
+        if kinds[c] == "double":
+            field, place = F.when(F.col(c).isNotNull(), decimals[place]), place + 1
+        elif kinds[c] == "string":
+            field = F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+        else:
+            field = F.col(c).cast("string")
+        fields.append(F.coalesce(field, F.lit("")))
+    return F.concat_ws(",", *fields)
 
 
 def write_payroll_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -50,9 +55,8 @@ def write_payroll_csv(rows: DataFrame, path: str) -> DataFrame:
     The result has line_no, record_id and line; line 1 is the header. A line break within a text
     stays, so a row can take several lines of the file.
     """
-    spark, kinds = rows.sparkSession, dict(rows.dtypes)
-    line = F.concat_ws(",", *[csv_field(c, kinds[c]) for c in VALUE_COLUMNS])
-    numbered = with_consecutive_id(rows.select("record_id", line.alias("line")), "line_no", ["record_id"], start=2)
+    spark = rows.sparkSession
+    numbered = with_consecutive_id(rows.select("record_id", csv_line(dict(rows.dtypes)).alias("line")), "line_no", ["record_id"], start=2)
     write_one_file(numbered, path, ["line_no"], HEADER, kind="text", columns=["line"])
     header = spark.createDataFrame([(1, None, HEADER)], "line_no long, record_id long, line string")
     return header.unionByName(numbered)

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescrub.functions.text import quote_ident
 from tablescrub.operators import clusters as K
 from tablescrub.operators import labels as L
 from tablescrub.operators.features import scaled_features
 from tablescrub.operators.outlier_model import OutlierModel, fit_outlier_model
-from tablescrub.session import cut_lineage, scratch_path
+from tablescrub.session import broadcast_if_small, cut_lineage, scratch_path
 from tablescrub.sources.tables import (
     distinct_records,
     normalize_names,
@@ -29,7 +30,9 @@ from tablescrub.sources.tables import (
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, or a CSV file with a header (names normalised, types inferred)."""
+    """A Parquet table, a CSV file with a header (names normalised, types inferred), or a catalogue table."""
+    if "/" not in path and spark.catalog.tableExists(path):
+        return spark.table(path)
     if path.endswith(".csv"):
         return normalize_names(read_csv(spark, path))
     return spark.read.parquet(path)
@@ -110,6 +113,36 @@ def score_job(
     return outliers
 
 
+#: Partition column of a table stored by label.
+LABEL_PART = "label_part"
+
+
+def store_by_label(df: DataFrame, column: str, path: str, parts: int = 256) -> None:
+    """Store a table in partitions by a hash of a label column, so that one label fills one partition."""
+    part = F.pmod(F.xxhash64(F.col(quote_ident(column))), F.lit(parts)).cast("int")
+    # The extra number keeps a frequent label from passing through one task.
+    dealt = df.withColumn(LABEL_PART, part).repartition(F.col(LABEL_PART), F.floor(F.rand(seed=1) * 8))
+    dealt.write.mode("overwrite").partitionBy(LABEL_PART).parquet(path)
+
+
+def correct_stored(spark: SparkSession, path: str, column: str, corrections: DataFrame) -> list[int]:
+    """Apply letter-only corrections to a table stored by label, rewriting only partitions that hold one.
+
+    The labels alone are read to find these partitions. Corrected rows stay where they are.
+    Returns the partitions rewritten.
+    """
+    table = spark.read.parquet(path)
+    wrong = cut_lineage(
+        corrections.where((F.col("rule") == L.RULE_FREQUENCY) & (F.col("original") != F.col("correctness"))), reuse_input=False
+    )
+    held = table.join(broadcast_if_small(wrong.select(F.col("original").alias(column))), column, "left_semi")
+    parts = sorted(r[LABEL_PART] for r in held.select(LABEL_PART).distinct().collect())
+    if parts:
+        fixed = L.apply_corrections(table.where(F.col(LABEL_PART).isin(parts)), column, wrong)
+        fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LABEL_PART).parquet(path)
+    return parts
+
+
 def write_table_job(df: DataFrame, out: str) -> DataFrame:
     """Write a result table (replacing an earlier one) and return it as read back."""
     write_table(df, out)

@@ -111,6 +111,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+    """Store a catalogue table with one row per ``key``, dealt into sorted buckets by it.
+
+    Joins and deduplication on the key then read the buckets side by side, without a shuffle.
+    Choose about one bucket per 200 MB. Replaces an earlier table of that name.
+    """
+    once = df.dropDuplicates([key]).repartition(buckets, F.col(quote_ident(key)))
+    once.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def normalize_names(df: DataFrame) -> DataFrame:
     """Replace every space in column names with an underscore; reject collisions."""
     names = [c.replace(" ", "_") for c in df.columns]
