@@ -26,9 +26,12 @@ from tablescrub.sources.tables import read_table
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
 
+#: The inside of a tag after its name; quotes open a value only after an equals sign.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
+    # A drawing that closes itself has no content.
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>|<({SILENT})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>|<[!?/][^>]*+>",
     re.S | re.I,
 )
 
@@ -46,7 +49,7 @@ _NAMED = (
     r"newsletter|subscribe|signup|login|search|pagination|pager|complementary|contentinfo|navigation)"
 )
 #: Parts of names that only say where furniture stands or how it is built.
-_NEUTRAL = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|list|links?|posts?|items?|box|bar|block|section|area|form|\d+)"
+_NEUTRAL = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|list|links?|posts?|items?|box|bar|block|section|area|form|slot|unit|container|thread|reader|user|\d+)"
 #: Whole names in class, id and role of page furniture: site-footer is one, has-sidebar and ad-free are not.
 FURNITURE = re.compile(rf"(?:^|(?<=\s))(?:{_NEUTRAL}[_-]+)*{_NAMED}(?:[_-]+(?:{_NAMED}|{_NEUTRAL}))*(?!\S)", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

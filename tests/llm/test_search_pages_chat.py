@@ -35,6 +35,9 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         ("<html><body><header>Site</header><article><h1>A &amp; B</h1><p>One\n two<p>Three <b>four</b><div class='comments'><p>Nice!</p></div></article><footer>(c)</footer>", "A & B\n\nOne two\n\nThree four"),
         ("<article><p>x<script>var a='</p>'</script>y</p><!-- <p>no</p> --><form><p>Name</p></form><p>end</p></article>", "xy\n\nend"),
         ("<article><p>Last words</article>", "Last words"),
+        ("<article><p>One <svg class='i'/> two<p>Three<svg><text>no</text></svg></article>", "One two\n\nThree"),
+        ("<article><p class=\"a\"\">One<p title=it's>Two<p>isn't<p data-x = 'a > b'>Three</article>", "One\n\nTwo\n\nisn't\n\nThree"),
+        ("<article><p>Text<div class='ad-slot'>Buy</div><div class=ad-container>Now</div><div id='reader-comments'><p>Me too</div><ul class='comment-thread'><li>No</ul></article>", "Text"),
         ("<div class='cookie-notice'>We use cookies</div><main><p>Text</p><aside>Ad</aside></main>", "Text"),
     ],
 )
