@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to a mix for training, stage by stage.
 
 Each stage takes the documents that the one before kept and is written as Parquet before the
-next one reads it, so a failed run resumes at a table and a lost executor repeats one stage.
+next one reads it, so a lost executor repeats no more than one stage.
 """
 
 from __future__ import annotations
