@@ -7,12 +7,14 @@ import os
 
 from compare import data_dir
 from tablescrub.operators import labels as L
-from tablescrub.operators.outlier_model import OutlierModel
+from tablescrub.operators.clusters import assign, fit_kmeans
+from tablescrub.operators.outlier_model import OutlierModel, distance_fences
 from tablescrub.plans import deliveries as D
 from tablescrub.plans import intake as I
 from tablescrub.plans import payroll as P
 from tablescrub.plans import publish as B
 from tablescrub.plans import reports as R
+from tablescrub.session import cut_lineage
 from tablescrub.sources.tables import with_consecutive_id, write_bucketed, write_large_report
 
 
@@ -120,3 +122,18 @@ def test_saved_model_serves_every_job(spark, scratch_dir):
     for r in scored:
         k, far, near, edge = judged(lines[r.delivery_id, r.line_no])
         assert k == r.prediction and (edge or r.outlier == (far or near))
+
+
+def test_stable_outliers_count_the_runs_of_each_start(spark):
+    base = data_dir("sf0.001")
+    got = {r.record_id: (r.runs_flagged, r.runs_far) for r in I.stable_outliers(spark, base, seeds=2).collect()}
+    feats = cut_lineage(P.prepared_features(spark, base)[0])
+    want: dict = {}
+    for seed in range(2):
+        centres = fit_kmeans(feats, 4, seed=seed)
+        fences = distance_fences(assign(feats, centres, distance_type="float"), len(centres))
+        for side, far in (("upper", 1), ("lower", 0)):
+            for r in OutlierModel([], centres, fences).judge_features(feats, side).where("outlier").collect():
+                flagged, above = want.get(r.record_id, (0, 0))
+                want[r.record_id] = flagged + 1, above + far
+    assert got and got == want
