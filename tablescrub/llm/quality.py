@@ -96,6 +96,38 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return edges, weights
 
 
+def predict(model: tuple[np.ndarray, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """The score of each row of features, from 0 to 1."""
+    edges, weights = model
+    return 1 / (1 + np.exp(-np.clip(weights[_binned(x, edges)].sum(1) + weights[-1], -30, 30)))
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, rounds: int = 3) -> float:
+    """The share of good texts among unlabelled ones, from the features of both.
+
+    Whatever scores are cut off at the top, good texts pass as often as trusted ones do, so
+    the unlabelled that pass, over the trusted that pass, is never below the share of good
+    texts, and meets it where no bad text passes. Each half of the texts is ranked by what
+    the other half teaches and cut where the upper bound of that ratio is least. A better
+    share ranks better, hence the rounds.
+    """
+    half = lambda x, k: x[k::2] if len(x) > 1 else x
+    prior = 0.5
+    for _ in range(rounds):
+        ratios = []
+        for k in (0, 1):
+            ranking = fit_positive_unlabelled(half(positive, k), half(unlabelled, k), prior)
+            sp, su = (np.sort(predict(ranking, half(x, 1 - k))) for x in (positive, unlabelled))
+            cuts = np.unique(sp)
+            passed_p, passed_u = 1 - np.searchsorted(sp, cuts) / len(sp), 1 - np.searchsorted(su, cuts) / len(su)
+            # How far shares of samples of these sizes stray, nineteen times in twenty.
+            error = np.sqrt(np.log(40) / 2 / len(sp)) + np.sqrt(np.log(40) / 2 / len(su))
+            best = np.argmin((passed_u + error) / passed_p)
+            ratios.append(passed_u[best] / passed_p[best])
+        prior = min(1.0, sum(ratios) / 2)
+    return float(prior)
+
+
 def keyed_share(key: str) -> Column:
     """A number from 0 to 1 for each key, fine enough to draw any share of it."""
     return F.shiftrightunsigned(F.xxhash64(key, F.lit("quality")), 11) / F.lit(float(2**53))
@@ -104,16 +136,17 @@ def keyed_share(key: str) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray] | None:
     """Learn from ``labels`` (doc_id, quality) on the texts of ``docs``; None without a good text.
 
-    Labels that contradict each other for one id, and null ones, are ignored. The prior is the
-    share of good texts among the labelled. Samples are drawn by hash, so reruns agree.
+    Labels that contradict each other for one id, null ones and those of bad texts are
+    ignored: the share of good texts is estimated from the unlabelled ones. Samples are drawn
+    by hash, so reruns agree.
     """
     clean = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
-    known = materialise(clean.select("doc_id", "quality"), "quality-labels")
-    counts = known.agg(F.count("*").alias("n"), F.sum("quality").alias("good")).first()
-    if not counts["good"]:
+    good = materialise(clean.where("quality = 1").select("doc_id"), "quality-labels")
+    n_good = good.count()
+    if not n_good:
         return None
     drawn = lambda share: keyed_share("doc_id") < F.lit(float(share))
-    trusted = small_side(materialise(known.where("quality = 1").where(drawn(sample / counts["good"])).select("doc_id"), "quality-trusted"))
+    trusted = small_side(materialise(good.where(drawn(sample / n_good)), "quality-trusted"))
     texts = docs.select("doc_id", "text")
     rows = texts.join(trusted, "doc_id", "left_semi").select(F.lit(1).alias("kind"), "text").unionByName(
         texts.where(drawn(sample / max(1, docs.count()))).select(F.lit(0).alias("kind"), "text")
@@ -123,7 +156,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tup
     x = table.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     if not (kind == 1).any() or not (kind == 0).any():
         return None
-    return fit_positive_unlabelled(x[kind == 1], x[kind == 0], counts["good"] / counts["n"])
+    positive, unlabelled = x[kind == 1], x[kind == 0]
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
@@ -137,8 +171,7 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None)
         for batch in batches:
             scores = np.full(batch.num_rows, 0.5)
             if model and batch.num_rows:
-                x = np.array([describe(t.as_py() or "") for t in batch.column("text")])
-                scores = 1 / (1 + np.exp(-np.clip(model[1][_binned(x, model[0])].sum(1) + model[1][-1], -30, 30)))
+                scores = predict(model, np.array([describe(t.as_py() or "") for t in batch.column("text")]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

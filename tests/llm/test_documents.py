@@ -276,6 +276,21 @@ def test_quality_learns_from_positives_alone(spark):
     assert sum((score[i] >= 0.3) == (i < 300) for i in held_out) >= 0.95 * len(held_out)
     assert all(0 <= s <= 1 for s in score.values()) and len(score) == 362
     assert quality.fit_quality(docs, labels.where("quality = 0")) is None
+    trusted_only = quality.fit_quality(docs, labels.where("quality = 1"))
+    alone = {r.doc_id: r.score for r in quality.score_quality(docs, trusted_only).collect()}
+    assert alone == score
+
+
+def test_share_of_good_texts_is_estimated_without_bad_labels():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    texts = lambda n, middle: rng.normal(middle, 1, (n, quality.FEATURES))
+    trusted = texts(2000, 0)
+    for share in (0.2, 0.5, 0.8):
+        n = int(4000 * share)
+        unlabelled = rng.permutation(np.concatenate((texts(n, 0), texts(4000 - n, 1.5))))
+        assert abs(quality.estimate_prior(trusted, unlabelled) - share) < 0.05
 
 
 def test_empty_tables(spark):
