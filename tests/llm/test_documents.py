@@ -138,6 +138,18 @@ def test_identifiers_match_plain_patterns(spark):
     assert masked[1] == "é <card> and <phone>, +12" and masked[3] is None and masked[2] == texts[2]
 
 
+def test_numbers_in_contact_lines_are_learnt_from_their_labels(spark):
+    """Made-up contact lines: some numbers have a recognised form, the others only stand in the same places."""
+    known = [f"Firm {chr(97 + i)} Tel: +49 30 {5550000 + i} Fax: +49 30 {5560000 + i}" for i in range(10)]
+    unseen = [f"Shop {chr(97 + i)} Tel: 030 {5570000 + i} Fax: 030 {5580000 + i}" for i in range(20)]
+    orders = [f"Your order no. {77000000 + i} was sent" for i in range(20)]
+    texts = [*known, *unseen, *orders]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in identifiers.mask_identifiers(docs).collect()}
+    assert all(masked[10 + i] == f"Shop {chr(97 + i)} Tel: <phone> Fax: <phone>" for i in range(20))
+    assert all(masked[30 + i] == orders[i] for i in range(20))
+
+
 def test_benchmark_passages_with_replaced_words_are_found(spark):
     rng = random.Random(2)
     item, other = sentence(rng, 30), sentence(rng, 18)
@@ -168,6 +180,42 @@ def test_benchmark_items_are_found_wherever_words_are_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == want
 
 
+def test_items_that_share_a_phrase_match_all_pairs(spark, monkeypatch):
+    """Every document and item hold one phrase; only some documents hold more of an item, with words replaced."""
+    rng = random.Random(12)
+    phrase = sentence(rng, 9).split()
+    items = [sentence(rng, k % 7).split() + phrase + sentence(rng, 8).split() for k in range(60)]
+    docs = [sentence(rng, k % 5).split() + phrase + sentence(rng, 9).split() for k in range(60)]
+    for k in range(80):
+        cut = list(items[k % 60])
+        for place in rng.sample(range(len(cut)), k % 6):
+            cut[place] = "replaced"
+        docs.append(cut[rng.randint(0, 6) :][: rng.randint(10, 24)] + sentence(rng, k % 3).split())
+
+    def meets(doc, item):
+        for shift in range(-len(item), len(doc)):
+            same = [0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)]
+            if any(sum(same[i : i + 13]) >= 13 * 0.8 for i in range(len(item) - 12)):
+                return True
+        return False
+
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if len(item) >= 13 and meets(doc, item)}
+    written = {}
+    keep = decontamination.materialise
+    monkeypatch.setattr(decontamination, "materialise", lambda df, name: written.setdefault(name, keep(df, name)))
+    frame = lambda rows, names: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], names)
+    got = decontamination.find_leaks(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 40
+    assert written["leak-phrases"].count() and written["leak-hits"].count() < 12 * len(docs) and written["leak-pairs"].count() < 3 * len(docs)
+
+
+def test_short_items_remove_no_documents(spark):
+    docs = spark.createDataFrame([(1, "a day in Paris was all we had"), (2, "Paris")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Paris")], "item_id long, text string")
+    assert decontamination.find_leaks(docs, bench).count() == 2
+    assert decontamination.remove_leaks(docs, bench).count() == 2
+
+
 def test_mix_meets_targets(docs, rows):
     mixed = mixing.mix_sources(docs)
     got = mixed.collect()
