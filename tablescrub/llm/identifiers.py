@@ -1,7 +1,7 @@
 """Find and mask personal identifiers: e-mail and IP addresses, payment cards, phone numbers.
 
-Exact patterns give the seeds. The words in front of the seeds are lexical patterns; numbers
-of no recognised form that follow the same words are candidates. Patterns and strings make a
+Exact patterns give the seeds. The words around the seeds are lexical patterns; numbers
+of no recognised form beside the same words are candidates. Patterns and strings make a
 bipartite graph that Spark scores in rounds: a pattern is trusted by the share of known
 identifiers among its strings, a string by its patterns, and trusted strings count as known
 in the next round. Everything is native; only matches are shuffled, never texts.
@@ -27,21 +27,42 @@ KINDS = ("email", "ip", "card", "phone")
 #: identifier whose form is unknown.
 NUMBER = r"(?<![\p{L}\p{N}])[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![\p{L}\p{N}])"
 
-#: Rounds of scoring, the trust from which patterns and strings count, and the known strings that a pattern needs.
-ROUNDS, TRUST, SUPPORT = 3, 0.6, 3
+#: Rounds of scoring, the trust from which patterns and strings count, the known strings that a
+#: pattern needs, and the weight of an unknown string against a known one.
+ROUNDS, TRUST, SUPPORT, DOUBT = 3, 0.6, 3, 0.2
+
+#: Code points of text on each side of a match in which its contexts are sought.
+NEARBY = 60
+
+
+def _contexts(before: Column, after: Column) -> Column:
+    """The lexical patterns that a match takes part in; a number nearby stands as ``#``.
+
+    These are the two words before it, the two words after it, and a label right before it:
+    one word that ends in a colon, an equals sign or a number sign, or with a full stop.
+    """
+    plain = lambda text: F.lower(F.regexp_replace(text, r"\+?[0-9][0-9\x20().-]*", "# "))
+    two_before = F.regexp_extract(plain(before), r"(\S+\s+\S*[^\s#]\S*)\s*$", 1)
+    label = F.regexp_extract(plain(before), r"(?:^|\s)([^\s#]*\p{L}[^\s#]*[:=#.])\s*$", 1)
+    two_after = F.regexp_extract(plain(after), r"^\s*([^\s#]\S*\s+\S+)(?=\s)", 1)
+    named = [F.when(c != "", F.concat(F.lit(name), c)) for name, c in (("< ", two_before), ("<: ", label), ("> ", two_after))]
+    return F.array_compact(F.array(*named))
 
 
 def _pieces(text: Column, kind: str, pattern: str, may_match: Column) -> Column:
-    """For each match: its place in the list, the length of the text between it and the one before, itself, and two words before it."""
+    """For each match: its place in the list, the length of the text between it and the one before, itself, and the text on both sides."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    before = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"([^\s\d]+\s+[^\s\d]+)\s*$", 1))
+    # A short gap does not hide the words beyond it: the match before it counts as text too.
     rows = F.transform(
-        F.arrays_zip(gaps.alias("gap"), found.alias("match")),
+        F.arrays_zip(gaps.alias("gap"), found.alias("match"), F.slice(gaps, 2, F.size(gaps)).alias("next"), F.concat(F.array(F.lit("")), found).alias("last")),
         lambda x, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"), x["match"].alias("match"), before(x["gap"]).alias("context")
+            F.lit(kind).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"), x["match"].alias("match"),
+            F.right(F.concat(F.right(x["last"], F.lit(NEARBY)), F.right(x["gap"], F.lit(NEARBY))), F.lit(NEARBY)).alias("before"),
+            F.left(x["next"], F.lit(NEARBY)).alias("after"),
         ),
     )
-    return F.when(may_match, F.filter(rows, lambda r: r["match"].isNotNull())).otherwise(F.array().cast("array<struct<kind:string,i:int,gap:int,match:string,context:string>>"))
+    none = F.array().cast("array<struct<kind:string,i:int,gap:int,match:string,before:string,after:string>>")
+    return F.when(may_match, F.filter(rows, lambda r: r["match"].isNotNull())).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -69,7 +90,7 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """(key, kind, start, end, match, context) of every valid match and every other number."""
+    """(key, kind, start, end, match, contexts) of every valid match and every other number."""
     text = docs["text"]
     digits = text.rlike(r"[0-9][\x20().-]{0,2}[0-9]")
     kinds = [
@@ -87,7 +108,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         pieces.withColumn("end", end)
         .withColumn("start", F.col("end") - F.length("match"))
         .where(_valid(F.col("kind"), F.col("match")))
-        .select("key", "kind", "start", "end", "match", "context")
+        .select("key", "kind", "start", "end", "match", _contexts(F.col("before"), F.col("after")).alias("contexts"))
     )
 
 
@@ -96,8 +117,8 @@ def score_graph(edges: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, su
 
     ``edges``: distinct (context, match, known), known being the kind of a seed or null. A
     pattern's trust in a kind is the weight of its known strings of that kind, over this plus
-    the other kinds' plus half the unknown ones; a string's trust joins its patterns' as
-    independent evidence.
+    the other kinds' plus ``DOUBT`` for each unknown one; a string's trust joins its patterns'
+    as independent evidence.
     """
     known = edges.where("known is not null").select("match", F.col("known").alias("kind"), F.lit(1.0).alias("weight")).distinct()
     seeds, patterns = known, None
@@ -110,7 +131,7 @@ def score_graph(edges: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, su
         unknown = F.greatest(F.col("strings") - F.col("known_strings"), F.lit(0))
         patterns = materialise(
             votes.join(all_votes, "context").join(totals, "context")
-            .withColumn("trust", F.col("weight") / (F.col("known_weight") + 0.5 * unknown))
+            .withColumn("trust", F.col("weight") / (F.col("known_weight") + DOUBT * unknown))
             .where((F.col("trust") >= trust) & (F.col("votes") >= support)).select("context", "kind", "trust"),
             "identifier-patterns",
         )
@@ -126,8 +147,8 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     """(key, kind, start, end, seed) of every identifier; spans count code points, ends excluded.
 
     ``docs`` has doc_id and text. Seeds are all matches of the exact patterns. Other spans are
-    numbers that trusted patterns precede and that no seed overlaps; their kind is that of
-    the pattern. Null and empty texts have none; equal rows share their spans.
+    numbers beside which a trusted pattern stands and that no seed overlaps; their kind is
+    that of the pattern, the first by name if several disagree. Null and empty texts have none; equal rows share their spans.
     """
     found = materialise(_matches(docs), "identifier-matches")
     row = Window.partitionBy("key")
@@ -138,10 +159,13 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     ).drop("before", "after")
     free = materialise(free, "identifier-free")
     known = F.when(F.col("kind") != "number", F.col("kind"))
-    edges = materialise(free.where("context <> ''").select("context", "match", known.alias("known")).distinct(), "identifier-edges")
+    edges = materialise(free.select(F.explode("contexts").alias("context"), "match", known.alias("known")).distinct(), "identifier-edges")
     patterns = score_graph(edges)
     one_kind = patterns.groupBy("context").agg(F.min("kind").alias("learnt"))
-    numbers = free.where("kind = 'number'").join(one_kind, "context").select("key", F.col("learnt").alias("kind"), "start", "end", F.lit(False).alias("seed"))
+    numbers = (
+        free.where("kind = 'number'").select("key", "start", "end", F.explode("contexts").alias("context")).join(one_kind, "context")
+        .groupBy("key", "start", "end").agg(F.min("learnt").alias("kind")).select("key", "kind", "start", "end", F.lit(False).alias("seed"))
+    )
     return free.where("kind <> 'number'").select("key", "kind", "start", "end", F.lit(True).alias("seed")).unionByName(numbers)
 
 
