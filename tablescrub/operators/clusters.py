@@ -8,6 +8,10 @@ caller-chosen number, so the centres are bounded and never grow with the data.
 Centres are numbered from 0 in ascending lexicographic order of their coordinates, and
 a row's prediction is its nearest centre with ties going to the lower number, so the
 numbering and assignment follow from the centres alone, whatever MLlib's internal order.
+
+MLlib draws its starting centres by the place of each row in its partition. Fits therefore
+deal the rows out by hash and sort them first, so that one seed gives the same centres, up to
+the rounding of sums, however the rows are stored.
 """
 
 from __future__ import annotations
@@ -34,11 +38,28 @@ CENTRES_SCHEMA = StructType(
 )
 
 
+#: Rows that one task of a K-means fit holds.
+ROWS_PER_PARTITION = 1_000_000
+
+
 def order_centres(centres: Sequence[Sequence[float]]) -> Centres:
     """Centres sorted in ascending lexicographic order of their coordinates."""
     return sorted([list(map(float, c)) for c in centres])
 
 
+def _in_fixed_places(rows: DataFrame, n: int, features_col: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """The vectors of ``n`` rows as ``__vec``, in partitions and an order that follow from the rows alone.
+
+    The hash takes in every column, so that records with equal vectors spread over the partitions.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    parts = max(1, -(-n // rows_per_partition))
+    f = F.col(quote_ident(features_col))
+    dealt = rows.repartition(parts, *[F.col(quote_ident(c)) for c in rows.columns])
+    return dealt.select(f.alias("__f")).sortWithinPartitions("__f").select(array_to_vector("__f").alias("__vec"))
+
+
 def fit_kmeans(
     features: DataFrame,
     k: int,
@@ -49,12 +70,12 @@ def fit_kmeans(
 ) -> Centres:
     """Fit MLlib K-means (k-means|| start, Euclidean) and return the ordered centres.
 
-    Fewer than k centres come back when the data has fewer distinct points.
+    Fewer than k centres come back when the data has fewer distinct points. The same rows and
+    seed give the same centres in any partitioning.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
-    vec = features.select(array_to_vector(F.col(quote_ident(features_col))).alias("__vec"))
+    vec = _in_fixed_places(features, features.count(), features_col)
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__vec", solver="row").fit(vec)
     return order_centres([c.tolist() for c in model.clusterCenters()])
@@ -371,7 +392,7 @@ def sweep_k(
     max_k: int = 10,
     features_col: str = "features",
     parallelism: int = 16,
-    rows_per_partition: int = 1_000_000,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """(seed, k, elbow_cost, silhouette) for seeds 0..repeats-1 and K = 2..max_k.
 
@@ -381,7 +402,6 @@ def sweep_k(
     cached once and shared by its fits; independent fits run as concurrent Spark jobs.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
     spark = features.sparkSession
     f = F.col(quote_ident(features_col))
@@ -390,7 +410,7 @@ def sweep_k(
         F.array(*[F.when(keyed_fraction(F.col(quote_ident(id_col)), s) < F.lit(float(rate)), F.lit(s)) for s in range(repeats)]),
         lambda x: x.isNotNull(),
     )
-    drawn = features.select(F.explode(keep).alias("seed"), f.alias("features")).persist()
+    drawn = features.select(F.explode(keep).alias("seed"), F.col(quote_ident(id_col)).alias("id"), f.alias("features")).persist()
     sizes = {s: 0 for s in range(repeats)}
     spread = drawn.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), (F.min("features") != F.max("features")).alias("differ"))
     # Equal points form one cluster, which has no scores, and MLlib cannot fit them.
@@ -401,9 +421,8 @@ def sweep_k(
     for seed in range(repeats):
         # Small samples run as one partition: K-means launches a job per iteration, and
         # on a few thousand rows the cost is in tasks, not rows.
-        parts = max(1, -(-sizes[seed] // rows_per_partition))
-        smp = drawn.where(F.col("seed") == seed).select("features", array_to_vector("features").alias("__vec"))
-        samples[seed] = smp.coalesce(parts).persist()
+        sample = drawn.where(F.col("seed") == seed).select("id", "features")
+        samples[seed] = _in_fixed_places(sample, sizes[seed], "features", rows_per_partition).persist()
 
     def fit(task):
         seed, k = task

@@ -70,6 +70,22 @@ def test_too_few_points_gives_fewer_centres(spark):
     assert sorted(c[0] for c in centres) == [1.0, 2.0]
 
 
+def test_centres_do_not_depend_on_how_rows_are_stored(spark):
+    spread = lambda i, m: (i * 7919 % m) / m  # no clear clusters, so that the start decides the result
+    points = [(i, [spread(i, 101), spread(i, 211), spread(i, 307)]) for i in range(3000)]
+    df = spark.createDataFrame(points, "id bigint, features array<double>")
+    stored = [df.coalesce(1), df.repartition(13), df.orderBy(F.desc("features")), df.union(df.limit(0)).repartition(5, "id")]
+
+    def rounded(centres):
+        return [[round(x, 9) for x in c] for c in centres]
+
+    fits = [rounded(K.fit_kmeans(d, 6, seed=3)) for d in stored]
+    assert all(f == fits[0] for f in fits) and len(fits[0]) == 6
+    assert rounded(K.fit_kmeans(df, 6, seed=4)) != fits[0]
+    sweeps = [[tuple(round(v, 9) for v in r) for r in K.sweep_k(d, "id", rate=0.3, repeats=2, max_k=5, rows_per_partition=200).collect()] for d in stored[:2]]
+    assert sweeps[0] == sweeps[1]
+
+
 def test_cost_and_silhouette(spark):
     df = _points(spark, [0, 1, 10, 11])
     centres = [[0.5], [10.5]]
