@@ -32,6 +32,9 @@ ANCHORS = "doc_id long, mark long, pos int, lead long, around long, left short,
 #: Differing surroundings of one leading text that one task compares at a time, before it is divided.
 GROUP = 20_000
 
+#: Surroundings that make up one in so many of the recurring suffixes, or more, are common; there are at most so many.
+COMMON = 1_000
+
 
 def _sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     """op over every ``width`` neighbours, from running values within blocks."""
@@ -233,9 +236,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     partial = (
         pieces.repartition("lead", "piece").sortWithinPartitions("lead", "piece").mapInArrow(_compare, "lead long, around long, before short, after short")
     )
-    whole = kinds.where("n > 1").select("lead", "around", F.col("place.left").alias("before"), F.col("place.right").alias("after"))
-    reach = partial.unionByName(whole).groupBy("lead", "around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    covered = recurring.join(reach, ["lead", "around"]).select(
+    # Surroundings that recur are repeated as a whole, farther than any window in them, so each has its reach from one side.
+    least = max(2, recurring.count() // COMMON)
+    whole = kinds.where("n > 1").select("lead", "around", F.col("place.left").alias("before"), F.col("place.right").alias("after"), "n")
+    common = F.broadcast(whole.where(F.col("n") >= least).drop("n"))
+    rarer = partial.unionByName(whole.where(F.col("n") < least).drop("n")).groupBy("lead", "around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    others = recurring.join(common.select("lead", "around"), ["lead", "around"], "left_anti")
+    covered = recurring.join(common, ["lead", "around"]).unionByName(others.join(rarer, ["lead", "around"])).select(
         "doc_id", "mark", F.struct((F.col("pos") - F.col("before")).alias("start"), (F.col("pos") + F.col("after")).alias("end")).alias("span")
     )
     per_text = covered.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_set("span")).alias("spans"))
