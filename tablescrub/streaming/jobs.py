@@ -10,8 +10,8 @@ nor repeats work:
 * corrections: a stateless transformation written by the file sink, whose commit log
   makes each micro-batch land exactly once;
 * fence flags: each micro-batch's outliers, less those written before;
-* restatement upserts: each micro-batch merged into a new version of the table, where the
-  latest change of a record wins whatever the arrival order;
+* restatement upserts: each micro-batch adds its changes to the table, and every so many are
+  merged into a new version; the latest change of a record wins whatever the arrival order;
 * raw extract load: file headers are kept in a table, so a file may be split over any
   number of micro-batches; parsing reuses the batch parser.
 """
@@ -31,7 +31,6 @@ from tablescrub.plans.deliveries import (
     FIELD_TYPES,
     INTEGER_FIELDS,
     accepted_rows,
-    current_version,
     latest_changes,
     publish_version,
     rejected_lines,
@@ -167,26 +166,48 @@ def start_fence_flags(
 # ---------------------------------------------------------------- upserts
 
 
+CHANGE_COLUMNS = ["record_id", "changed_at", "update_id", "op", *VALUE_COLUMNS]
+
+
+def _unmerged(spark: SparkSession, table_root: str, version: str, schema: StructType) -> DataFrame:
+    """Changes that came after the micro-batch that ``version`` is named by."""
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    upto = int(version.rsplit("v-", 1)[1])
+    return spark.read.schema(schema).parquet(f"{table_root}/changes").where(F.col("batch_id") >= upto).drop("batch_id")
+
+
 def start_upserts(
-    feed: DataFrame, records: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame, records: DataFrame, table_root: str, checkpoint: str, available_now: bool = True, merge_every: int = 20
 ) -> StreamingQuery:
-    """Merge each micro-batch of changes into a versioned table that starts as ``records``.
+    """Merge a stream of changes into a versioned table that starts as ``records``.
+
+    A micro-batch writes only its own changes, the latest of each record; ``merged_table`` reads
+    them over the newest version. Every ``merge_every``-th micro-batch merges the changes since
+    the last version into a new one, so a large table is not rewritten for a few changes. Choose
+    it so that the changes in between stay well below the table's size.
 
-    Every version keeps each record's winning change, deletions too, so an older change that
-    arrives late still loses. A version is named by its micro-batch: a batch replayed after a
-    restart finds its version complete, or writes it again from the one before.
+    Versions and changes keep deletions too, so an older change that arrives late still loses.
+    Both are named by their micro-batch: one replayed after a restart replaces its own changes,
+    and finds its version complete or writes it again. Older versions stay until their owner
+    removes them.
     """
-    start = records.select(
-        "record_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("update_id"), F.lit("U").alias("op"), *VALUE_COLUMNS
-    )
+    if merge_every < 1:
+        raise ValueError("merge_every must be at least 1")
+    spark = records.sparkSession
+    if not table_versions(spark, table_root):
+        unchanged = [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("update_id"), F.lit("U").alias("op")]
+        # Readers find an empty table of changes before the first micro-batch.
+        feed_schema = StructType([feed.schema[c] for c in CHANGE_COLUMNS])
+        spark.createDataFrame([], feed_schema).write.mode("overwrite").parquet(f"{table_root}/changes/batch_id=-1")
+        publish_version(records.select("record_id", *unchanged, *VALUE_COLUMNS), table_root, f"{0:020d}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, name = batch.sparkSession, f"{batch_id:020d}"
-        versions = table_versions(spark, table_root)
-        if any(v.endswith(f"/v-{name}") for v in versions):
-            return
-        before = spark.read.parquet(versions[-1]) if versions else start
-        publish_version(latest_changes(before.unionByName(batch.select(*start.columns))), table_root, name)
+        spark, name = batch.sparkSession, f"{batch_id + 1:020d}"
+        latest_changes(batch.select(*CHANGE_COLUMNS)).write.mode("overwrite").parquet(f"{table_root}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            version = [v for v in table_versions(spark, table_root) if v.rsplit("v-", 1)[1] < name][-1]
+            before = spark.read.parquet(version)
+            publish_version(latest_changes(before.unionByName(_unmerged(spark, table_root, version, before.schema))), table_root, name)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -194,8 +215,16 @@ def start_upserts(
 
 
 def merged_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The records of the newest version, without those deleted."""
-    return current_version(spark, table_root).where(F.col("op") == "U").select("record_id", *VALUE_COLUMNS, "changed_at")
+    """The current records: the newest version with the changes since then, without those deleted."""
+    version = table_versions(spark, table_root)[-1]
+    merged = spark.read.parquet(version)
+    changes = latest_changes(_unmerged(spark, table_root, version, merged.schema))
+    changed = changes.select(F.col("record_id").alias("__id"))
+    same = F.col("record_id").eqNullSafe(F.col("__id"))
+    # Records without a change pass through; if the changes are few enough to be broadcast, without a shuffle.
+    current = latest_changes(merged.join(changed, same, "left_semi").unionByName(changes))
+    rows = merged.join(changed, same, "left_anti").unionByName(current)
+    return rows.where(F.col("op") == "U").select("record_id", *VALUE_COLUMNS, "changed_at")
 
 
 # ---------------------------------------------------------------- raw extract load

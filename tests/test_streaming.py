@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablescrub.operators import labels as L
@@ -52,7 +53,8 @@ def test_corrections_stream_equals_batch(spark, scratch_dir):
     assert got == want
 
 
-def test_upsert_stream_merges_every_batch(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize(("merge_every", "versions"), [(1, 3), (2, 2), (20, 1)])
+def test_upsert_stream_merges_every_batch(spark, sf0001, scratch_dir, merge_every, versions):
     base = spark.read.parquet(f"{sf0001}/payroll.parquet").dropDuplicates(["record_id"])
     feed = spark.read.parquet(f"{sf0001}/payroll_updates.parquet")
     src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "table", "ckpt"))
@@ -60,10 +62,10 @@ def test_upsert_stream_merges_every_batch(spark, sf0001, scratch_dir):
     newest = feed.where(F.col("changed_at") > F.lit("2023-01-01").cast("timestamp_ntz"))
     for part in (newest, feed):
         part.coalesce(1).write.mode("append").parquet(src)
-        S.run_available(S.start_upserts(S.file_stream(spark, src, feed.schema), base, table, ckpt))
+        S.run_available(S.start_upserts(S.file_stream(spark, src, feed.schema), base, table, ckpt, merge_every=merge_every))
         want = D.merge_changes(base, part)
         assert sorted(map(tuple, S.merged_table(spark, table).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    assert len(D.table_versions(spark, table)) == 2
+    assert len(D.table_versions(spark, table)) == versions
 
 
 def test_unfinished_version_is_not_read(spark, scratch_dir):
