@@ -7,7 +7,8 @@ place. Anchored suffixes are range-partitioned by their leading bytes with sampl
 sorted locally and compared with their neighbours, also across partitions. Suffixes whose
 leading bytes recur are grouped by everything that a window around the anchor can reach:
 equal surroundings repeat as a whole, and one of each differing kind is compared byte window
-by byte window. Results are exact up to collisions of 64-bit hashes.
+by byte window. A group of very many kinds is divided among tasks by the hashes of its windows.
+Results are exact up to collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,12 @@ REACH = LENGTH - LEAD
 
 ANCHORS = "doc_id long, mark long, pos int, lead long, around long, left short, right short"
 
-#: Differing surroundings of one leading text that one task compares at a time, before it is divided.
+#: Differing surroundings of one leading text whose windows one task compares at a time; more are divided.
 GROUP = 20_000
 
+#: A window as divided groups carry it: its hash, and how many bytes before the anchor it starts.
+WINDOW = np.dtype([("key", "<u8"), ("offset", "u1")])
+
 #: Surroundings that make up one in so many of the recurring suffixes, or more, are common; there are at most so many.
 COMMON = 1_000
 
@@ -120,13 +125,8 @@ def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield held
 
 
-def repeated_windows(parts: np.ndarray, lead: np.ndarray, left: np.ndarray, right: np.ndarray, slices: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far repeated windows reach before and after each anchor (both 0 if there is none).
-
-    ``parts`` has a row of LENGTH + REACH bytes for each surrounding, the anchor at REACH.
-    Windows are equal if anchor, offset and bytes agree. Of a divided group, each row looks
-    only at the offsets that leave the remainder ``piece`` when divided by ``slices``.
-    """
+def window_hashes(parts: np.ndarray, lead: np.ndarray, left: np.ndarray, right: np.ndarray, slices: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(row, offset, hash) of the windows around each anchor; ``repeated_windows`` explains the arguments."""
     sums, inverse = _prefix_hash(parts.reshape(-1))
     rows = np.arange(len(parts))[:, None] * (LENGTH + REACH)
     offset = np.arange(REACH + 1)[None, :]  # a window starts ``offset`` bytes before its anchor
@@ -135,26 +135,87 @@ def repeated_windows(parts: np.ndarray, lead: np.ndarray, left: np.ndarray, righ
     row, column = np.nonzero(exists)
     start = start[exists]
     key = mix(_piece_hash(sums, inverse, start, start + LENGTH) + lead.view(np.uint64)[row] * np.uint64(31) + column.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
+    return row, column, key
+
+
+def repeated_windows(parts: np.ndarray, lead: np.ndarray, left: np.ndarray, right: np.ndarray, slices: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far repeated windows reach before and after each anchor (both 0 if there is none).
+
+    ``parts`` has a row of LENGTH + REACH bytes for each surrounding, the anchor at REACH.
+    Windows are equal if anchor, offset and bytes agree. Each row looks only at the offsets
+    that leave the remainder ``piece`` when divided by ``slices``.
+    """
+    row, column, key = window_hashes(parts, lead, left, right, slices, piece)
+    return _reach(len(parts), row, column, key)
+
+
+def _reach(rows: int, row: np.ndarray, column: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far the windows whose hash recurs reach before and after the anchor of each row."""
     order = np.argsort(key)
     same = key[order[1:]] == key[order[:-1]]
     again = np.zeros(len(key), bool)
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
-    before, after = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
+    before, after = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
     np.maximum.at(before, row[again], column[again])
     np.maximum.at(after, row[again], LENGTH - column[again])
     return before, after
 
 
+def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values of a binary column, one after another, and their lengths."""
+    lengths = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1])
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8), lengths
+
+
+def divide(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace the surroundings of large groups by their windows' hashes, dealt into pieces.
+
+    Equal windows have equal hashes and meet in one piece. A surrounding gives each piece few
+    windows, so what a piece holds does not grow with the group.
+    """
+    large = pa.array(batch.column("slices").to_numpy() > 1)
+    whole, divided = batch.filter(pc.invert(large)), batch.filter(large)
+    whole = whole.append_column("piece", pa.array(np.zeros(whole.num_rows, np.int32)))
+    if not divided.num_rows:
+        return whole
+    n = {c: divided.column(c).to_numpy() for c in ("lead", "left", "right", "slices")}
+    parts = _bytes_of(divided.column("bytes"))[0].reshape(-1, LENGTH + REACH)
+    once = np.ones(len(parts), np.int32)
+    row, column, key = window_hashes(parts, n["lead"], n["left"], n["right"], once, once - 1)
+    piece = (key % n["slices"].astype(np.uint64)[row]).astype(np.int32)
+    order = np.lexsort((piece, row))
+    row, piece = row[order], piece[order]
+    windows = np.empty(len(order), WINDOW)
+    windows["key"], windows["offset"] = key[order], column[order]
+    first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (piece[1:] != piece[:-1]))))[: len(row)]
+    ends = np.append(first, len(row)).astype(np.int32) * WINDOW.itemsize
+    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(windows.tobytes())])
+    rows = divided.take(pa.array(row[first]))
+    rows = rows.set_column(rows.schema.get_field_index("bytes"), "bytes", packed).append_column("piece", pa.array(piece[first]))
+    return pa.Table.from_batches([whole, rows.cast(whole.schema)]).combine_chunks().to_batches()[0]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare surroundings, sorted by ``lead`` and ``piece``, within each such group."""
+    """Compare surroundings, sorted by ``lead``, ``piece`` and ``around``, within each group of the first two."""
     held: list[pa.RecordBatch] = []
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        columns = {c: table.column(c).combine_chunks() for c in table.column_names}
-        n = {c: columns[c].to_numpy() for c in ("lead", "around", "left", "right", "slices", "piece")}
-        data = np.frombuffer(b"".join(columns["bytes"].to_pylist()), np.uint8).reshape(-1, LENGTH + REACH)
-        before, after = repeated_windows(data, n["lead"], n["left"], n["right"], n["slices"], n["piece"])
+        batch = table.combine_chunks().to_batches()[0]
+        n = {c: batch.column(c).to_numpy() for c in ("lead", "around", "left", "right", "slices", "piece")}
+        # A text stored twice brings its surroundings twice.
+        new = np.concatenate(([True], np.any([n[c][1:] != n[c][:-1] for c in ("lead", "piece", "around")], 0)))
+        before, after = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        for rows, divided in ((np.flatnonzero(new & (n["slices"] == 1)), False), (np.flatnonzero(new & (n["slices"] > 1)), True)):
+            if not len(rows):
+                continue
+            data, lengths = _bytes_of(batch.column("bytes").take(pa.array(rows)))
+            if divided:
+                windows = data.view(WINDOW)
+                found = _reach(len(rows), np.repeat(np.arange(len(rows)), lengths // WINDOW.itemsize), windows["offset"].astype(np.int64), windows["key"])
+            else:
+                found = repeated_windows(data.reshape(-1, LENGTH + REACH), *[n[c][rows] for c in ("lead", "left", "right", "slices", "piece")])
+            before[rows], after[rows] = found
         found = after > 0
         return pa.RecordBatch.from_arrays(
             [pa.array(n["lead"][found]), pa.array(n["around"][found]), pa.array(before[found].astype(np.int16)), pa.array(after[found].astype(np.int16))],
@@ -180,7 +241,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch the bytes around the anchors in ``wanted`` from the texts."""
+    """Fetch the bytes around the anchors in ``wanted`` from the texts; ``divide`` gives the columns."""
     anchor = F.struct("pos", "lead", "around", "left", "right", "slices")
     per_text = small_side(materialise(wanted.groupBy("doc_id", "mark").agg(F.collect_list(anchor).alias("anchors")), "passage-anchors"), 200_000)
     joined = docs.join(per_text.withColumnRenamed("doc_id", "id").withColumnRenamed("mark", "text_mark"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("text_mark")))
@@ -196,7 +257,10 @@ def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     [anchors.column(c) for c in ("lead", "around", "left", "right", "slices")] + [pa.array(parts, pa.binary())], ["lead", "around", "left", "right", "slices", "bytes"]
                 )
 
-    return joined.select("text", "anchors").mapInArrow(_joined_batches(run), "lead long, around long, left short, right short, slices int, bytes binary")
+    def divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(divide, _joined_batches(run)(batches))
+
+    return joined.select("text", "anchors").mapInArrow(divided, "lead long, around long, left short, right short, slices int, bytes binary, piece int")
 
 
 def _joined_batches(run):
@@ -230,12 +294,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "mark", "pos", "left", "right")
     kinds = materialise(recurring.groupBy("lead", "around").agg(F.count("*").alias("n"), F.min(place).alias("place")), "passage-kinds")
     several = kinds.groupBy("lead").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    slices = F.least(F.ceil(F.col("kinds") / GROUP), F.lit(REACH + 1)).cast("int")
+    slices = F.ceil(F.col("kinds") / GROUP).cast("int")
     wanted = kinds.join(several, "lead").select("lead", "around", "place.*", slices.alias("slices"))
-    pieces = _surroundings(docs, wanted).dropDuplicates(["lead", "around"]).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    partial = (
-        pieces.repartition("lead", "piece").sortWithinPartitions("lead", "piece").mapInArrow(_compare, "lead long, around long, before short, after short")
-    )
+    pieces = _surroundings(docs, wanted).repartition("lead", "piece").sortWithinPartitions("lead", "piece", "around")
+    partial = pieces.mapInArrow(_compare, "lead long, around long, before short, after short")
     # Surroundings that recur are repeated as a whole, farther than any window in them, so each has its reach from one side.
     least = max(2, recurring.count() // COMMON)
     whole = kinds.where("n > 1").select("lead", "around", F.col("place.left").alias("before"), F.col("place.right").alias("after"), "n")

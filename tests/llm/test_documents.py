@@ -75,6 +75,25 @@ def test_divided_groups_find_the_same_windows():
     assert whole[0].max() >= 80 and not whole[0][1:10].any()
 
 
+def test_pieces_of_a_large_group_stay_small_and_find_the_same_passages(docs, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(4)
+    n, slices = 600, 50
+    parts = rng.integers(0, 256, (n, 360), dtype=np.uint8)
+    columns = {"lead": np.ones(n, np.int64), "around": np.arange(n), "left": np.full(n, 160, np.int16), "right": np.full(n, 200, np.int16), "slices": np.full(n, slices, np.int32)}
+    arrays = [pa.array(c) for c in columns.values()] + [pa.array([bytes(p) for p in parts], pa.binary())]
+    divided = repeated_passages.divide(pa.RecordBatch.from_arrays(arrays, [*columns, "bytes"]))
+    held = np.bincount(divided.column("piece").to_numpy(), [len(b.as_py()) for b in divided.column("bytes")])
+    assert len(held) == slices and held.max() < 1.2 * n * 161 * repeated_passages.WINDOW.itemsize / slices
+
+    spans = lambda: sorted(map(str, repeated_passages.remove_repeated_passages(docs).collect()))
+    want = spans()
+    monkeypatch.setattr(repeated_passages, "GROUP", 1)
+    assert spans() == want
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for doc_id, text in [(r[0], r[1] or "") for r in rows if r[0] is not None]:
