@@ -7,6 +7,7 @@ Functions taking (spark, base_dir) return DataFrames; the loaders also write tab
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tablescrub.plans.payroll import MEASURES, VALUE_COLUMNS, outlier_model
 from tablescrub.session import broadcast_if_small, cut_lineage, scratch_path
 from tablescrub.sources import extract as X
-from tablescrub.sources.tables import read_table
+from tablescrub.sources.tables import filesystem, read_table
 
 # Declared types of the 17 published fields (the payroll table's own types).
 FIELD_TYPES = {c: "string" for c in VALUE_COLUMNS}
@@ -23,13 +24,13 @@ FIELD_TYPES.update({m: "double" for m in MEASURES})
 INTEGER_FIELDS = {"fiscal_year": "int", "payroll_number": "bigint"}
 
 
-def classified_lines(spark: SparkSession, base_dir: str, delivery_id: int | None = None) -> DataFrame:
-    """Every line of every raw file, or of one, with its status and mapped field texts."""
+def classified_lines(spark: SparkSession, base_dir: str, delivery_ids: list[int] | None = None) -> DataFrame:
+    """Every line of every raw file, or of some, with its status and mapped field texts."""
     lines = read_table(spark, base_dir, "extract_lines")
     deliveries = read_table(spark, base_dir, "deliveries")
-    if delivery_id is not None:
+    if delivery_ids is not None:
         # Before the parsing, so that the scan skips other files.
-        lines, deliveries = (t.where(F.col("delivery_id") == F.lit(delivery_id)) for t in (lines, deliveries))
+        lines, deliveries = (t.where(F.col("delivery_id").isin(delivery_ids)) for t in (lines, deliveries))
     return X.classify(X.file_lines(lines, deliveries), VALUE_COLUMNS, INTEGER_FIELDS, MEASURES)
 
 
@@ -111,6 +112,9 @@ def delivery_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 COMMITS = "_commits"
 
+#: Raw files parsed together, at least, and groups into which more files are divided.
+FILES_TOGETHER, MOST_GROUPS = 100, 16
+
 
 def committed_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
     """(delivery_id) of the files whose commit record exists in the table's commit log."""
@@ -130,44 +134,68 @@ def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
     schema = ", ".join(["delivery_id bigint", "line_no bigint"] + [f"{c} {FIELD_TYPES[c]}" for c in VALUE_COLUMNS])
     if done.isEmpty():
         return spark.createDataFrame([], schema)
-    data = spark.read.option("basePath", table_path).parquet(f"{table_path}/data")
+    data = spark.read.schema(schema).parquet(f"{table_path}/data")
     return data.join(broadcast_if_small(done), "delivery_id", "left_semi").select(
         "delivery_id", "line_no", *VALUE_COLUMNS
     )
 
 
+def _commit(spark: SparkSession, table_path: str, delivery_id: int) -> None:
+    """Add the file's commit record to the log, where it appears in one step."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    written, store = filesystem(spark, f"{table_path}/{COMMITS}/.{delivery_id}")
+    out = store.create(written, True)
+    out.write(bytearray(json.dumps({"delivery_id": delivery_id, "committed_at": stamp}).encode()))
+    out.close()
+    if not store.rename(written, filesystem(spark, f"{table_path}/{COMMITS}/delivery-{delivery_id}.json")[0]):
+        raise OSError(f"the commit of delivery {delivery_id} could not be recorded in {table_path}")
+
+
+def _write_files(rows: DataFrame, path: str, delivery_ids: list[int]) -> None:
+    """Write each file's rows to its own partition folder, replacing what an earlier attempt left there."""
+    folder, store = filesystem(spark := rows.sparkSession, path)
+    stale = {s.getPath().getName() for s in store.listStatus(folder)} if store.exists(folder) else set()
+    stale = [i for i in delivery_ids if f"delivery_id={i}" in stale]
+    spread = rows.hint("rebalance", "delivery_id")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(path)
+    if stale:
+        # The write leaves the folder of a file without rows as it was.
+        filled = {r["delivery_id"] for r in rows.where(F.col("delivery_id").isin(stale)).select("delivery_id").distinct().collect()}
+        for i in set(stale) - filled:
+            spark.createDataFrame([], rows.drop("delivery_id").schema).write.mode("overwrite").parquet(f"{path}/delivery_id={i}")
+
+
 def resumable_load(
     spark: SparkSession,
     base_dir: str,
     table_path: str,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Load raw files one delivery at a time, recording a commit after each.
-
-    Files go in delivered_at order (ties by delivery_id). Each file's rows are written to
-    its own partition folder, replacing whatever an interrupted earlier attempt left
-    there, and only then is its commit record appended. A restart skips committed files
-    and redoes an uncommitted one from scratch, so after the last run the table holds
-    every accepted line exactly once. ``stop_after`` stops after that many commits (to
-    exercise restarts). Returns the committed rows.
+    """Load raw files one delivery after another, recording a commit for each.
+
+    Files go in delivered_at order (ties by delivery_id). Groups of files are parsed and
+    written together, each file to its own partition folder, replacing whatever an interrupted
+    earlier attempt left there; then their commit records are appended one by one. A file
+    counts as loaded only with its record. A restart skips committed files and redoes an
+    uncommitted one from scratch, so after the last run the table holds every accepted line
+    exactly once. ``stop_after`` stops after that many commits (to exercise restarts).
+    Returns the committed rows.
     """
     deliveries = read_table(spark, base_dir, "deliveries").where(F.col("channel") == "raw_csv")
     waiting = deliveries.join(committed_deliveries(spark, table_path), "delivery_id", "left_anti")
     waiting = waiting.orderBy("delivered_at", "delivery_id").select("delivery_id")
     if stop_after is not None:
         waiting = waiting.limit(stop_after)
-    for row in waiting.collect():
-        delivery_id = int(row["delivery_id"])
-        one = classified_lines(spark, base_dir, delivery_id).persist()
-        accepted_rows(one).drop("delivery_id").write.mode("overwrite").parquet(
-            f"{table_path}/data/delivery_id={delivery_id}"
-        )
-        rejected_lines(one).write.mode("overwrite").parquet(f"{table_path}/quarantine/delivery_id={delivery_id}")
-        one.unpersist()
-        stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame([(delivery_id, stamp)], "delivery_id bigint, committed_at timestamp").coalesce(1).write.mode(
-            "append"
-        ).json(f"{table_path}/{COMMITS}")
+    ids = [int(row["delivery_id"]) for row in waiting.collect()]
+    size = max(FILES_TOGETHER, -(-len(ids) // MOST_GROUPS))
+    for start in range(0, len(ids), size):
+        group = ids[start : start + size]
+        lines = classified_lines(spark, base_dir, group).persist()
+        _write_files(accepted_rows(lines), f"{table_path}/data", group)
+        _write_files(rejected_lines(lines), f"{table_path}/quarantine", group)
+        lines.unpersist()
+        for delivery_id in group:
+            _commit(spark, table_path, delivery_id)
     return read_committed(spark, table_path)
 
 

@@ -53,7 +53,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] | None = None
     out.write.mode("overwrite").options(header="true", **_CSV).csv(path)
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     """The path and the store that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -72,8 +72,8 @@ def write_one_file(df: DataFrame, path: str, order_by: Sequence[str], header: st
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(*[quote_ident(c) for c in columns or df.columns])
     ranged.write.format(kind).options(**_CSV if kind == "csv" else {}).save(pieces)
 
-    source, store = _filesystem(spark, pieces)
-    target, _ = _filesystem(spark, path)
+    source, store = filesystem(spark, pieces)
+    target, _ = filesystem(spark, path)
     parts = sorted((s.getPath() for s in store.listStatus(source) if s.getPath().getName().startswith("part-") and s.getLen()), key=str)
     out = store.create(target, True)
     out.write(bytearray(f"{header}\n".encode()))

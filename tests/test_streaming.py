@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.operators import labels as L
 from tablescrub.plans import deliveries as D
-from tablescrub.plans.payroll import VALUE_COLUMNS
+from tablescrub.plans.payroll import MEASURES, VALUE_COLUMNS
 from tablescrub.streaming import jobs as S
 
 
@@ -117,3 +117,26 @@ def test_resumable_load_restarts_cleanly(spark, sf0001, scratch_dir):
     assert sorted(map(tuple, got.collect()), key=str) == want
     again = D.resumable_load(spark, sf0001, table)
     assert sorted(map(tuple, again.collect()), key=str) == want
+
+
+def test_many_files_load_in_few_jobs(spark, scratch_dir):
+    """Forty invented files, one of them without a good line, load as fast as one, with a commit each."""
+    header = ",".join(VALUE_COLUMNS)
+    good = ",".join("1" if c in D.INTEGER_FIELDS or c in MEASURES else "x" for c in VALUE_COLUMNS)
+    lines = [(i, n, text) for i in range(40) for n, text in ((1, header), (2, good if i else "bad"), (3, good if i else "bad"))]
+    spark.createDataFrame(lines, "delivery_id long, line_no long, line string").write.parquet(f"{scratch_dir}/extract_lines.parquet")
+    files = spark.range(40).selectExpr("id as delivery_id", "'raw_csv' as channel", "timestamp_ntz'2024-01-01' as delivered_at")
+    files.write.parquet(f"{scratch_dir}/deliveries.parquet")
+    table = os.path.join(scratch_dir, "loaded")
+    # An interrupted attempt at the file that has no good line.
+    spark.createDataFrame([(9,)], "line_no bigint").write.parquet(f"{table}/data/delivery_id=0")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("many-files", "load")
+    assert D.resumable_load(spark, scratch_dir, table, stop_after=15).count() == 2 * 14
+    assert D.committed_deliveries(spark, table).count() == 15
+    got = D.resumable_load(spark, scratch_dir, table).select("delivery_id", "line_no").collect()
+    jobs = len(tracker.getJobIdsForGroup("many-files"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, got)) == [(i, n) for i in range(1, 40) for n in (2, 3)]
+    assert D.committed_deliveries(spark, table).count() == 40
+    assert jobs < 80
