@@ -155,14 +155,33 @@ def fence_history(spark: SparkSession, base_dir: str) -> DataFrame:
 _LABELS = "value string, count bigint, cluster string, correctness string, rule string"
 
 
+def _leader_changes(clusters: DataFrame, counts: DataFrame) -> DataFrame:
+    """(since, cluster, step): when a cluster changed, and when another label then came to lead it.
+
+    ``clusters`` holds (since, value, cluster) for every step at which a cluster changed, and
+    ``counts`` the rows that a step added to a label. Counts only rise, so the highest one so
+    far is that of the leader, and only labels that a file holds are looked at.
+    """
+    joined = clusters.select("value", F.col("since").alias("step"), F.lit(0).cast("long").alias("count"), F.struct("since", "cluster").alias("version"))
+    events = counts.join(clusters.select("value").distinct(), "value", "left_semi").select("value", "step", "count", F.lit(None).alias("version"))
+    upto = Window.partitionBy("value").orderBy("step").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = joined.unionByName(events).select("value", "step", F.sum("count").over(upto).alias("count"), F.last("version", ignorenulls=True).over(upto).alias("version"))
+    events = events.where("version is not null").groupBy("version", "step").agg(F.max(F.struct("count", "value")).alias("lead"))
+    order = Window.partitionBy("version").orderBy("step")
+    leaders = events.select("version", "step", F.max("lead").over(order)["value"].alias("lead"))
+    leaders = leaders.withColumn("before", F.lag("lead").over(order)).where("before is null or before <> lead")
+    return leaders.select("version.*", "step")
+
+
 def extend_correction_history(rows: DataFrame, column: str, root: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Corrections that each publication time added or changed.
 
     The state holds every label with its count, cluster and correction. New labels are compared
     with each other and with the known ones; known ones are not compared again. Old clusters
-    enter as stars around their names, next to the new pairs. Also writes the current
-    correction map as a report. Returns the whole history: published_at, original,
-    old_correctness, old_rule, correctness, rule.
+    enter as stars around their names, next to the new pairs. A correction can change only when
+    its cluster grows or gets another most frequent spelling, so the map is computed for those
+    steps and clusters. Also writes the current correction map as a report. Returns the whole
+    history: published_at, original, old_correctness, old_rule, correctness, rule.
     """
     spark = rows.sparkSession
     history, names = _state(spark, root, "changes")
@@ -180,10 +199,22 @@ def extend_correction_history(rows: DataFrame, column: str, root: str, max_dista
     pairs = similar_between(first_seen, seen, max_distance=max_distance).join(since("search_name"), "search_name").join(since("map_name"), "map_name")
     pairs = pairs.select("search_name", "map_name", F.greatest("search_name_since", "map_name_since").alias("step"))
     stars = known.where("value <> cluster").select(F.col("value").alias("search_name"), F.col("cluster").alias("map_name"), F.lit(0).alias("step"))
-    clusters = cut_lineage(L.label_clusters(_from_then_on(pairs.unionByName(stars), steps), by=by), reuse_input=False)
-
-    total = counts.unionByName(known.select(F.lit(0).alias("step"), "value", "count"))
-    total = _from_then_on(total, steps).groupBy("step", "value").agg(F.sum("count").alias("count"))
+    links = cut_lineage(pairs.unionByName(stars).withColumn("step", F.greatest("step", F.lit(1))), reuse_input=False)
+    # Labels that are linked in the end share all their steps; in between they may be apart.
+    groups = cut_lineage(L.label_clusters(links).withColumnRenamed("cluster", "group"), reuse_input=False)
+    links = links.join(groups.withColumnRenamed("value", "search_name"), "search_name")
+    growth = links.select("group", F.col("step").alias("since")).distinct()
+    grown = links.join(growth, "group").where("step <= since").select("search_name", "map_name", F.col("since").alias("step"))
+    clusters = cut_lineage(L.label_clusters(grown, by=by).withColumnRenamed("step", "since"), reuse_input=False)
+
+    added = counts.unionByName(known.select(F.lit(0).alias("step"), "value", "count"))
+    moments = _leader_changes(clusters, added)
+    latest = clusters.groupBy("value").agg(F.max_by(F.struct("since", "cluster"), "since").alias("latest")).select("latest.*").distinct()
+    moments = moments.unionByName(latest.withColumn("step", F.lit(steps))).distinct()
+    clusters = cut_lineage(clusters.join(moments, ["since", "cluster"]).select("step", "value", "cluster"), reuse_input=False)
+    upto = Window.partitionBy("value").orderBy("step").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = clusters.select("step", "value", F.lit(0).cast("long").alias("count"), F.lit(True).alias("asked"))
+    total = added.withColumn("asked", F.lit(False)).unionByName(asked).withColumn("count", F.sum("count").over(upto)).where("asked").drop("asked")
     members = cut_lineage(L.cluster_members(clusters, total, by=by), reuse_input=False)
     corrections = cut_lineage(L.correction_map(members, L.cluster_differences(members, by=by), by=by), reuse_input=False)
 
@@ -198,7 +229,7 @@ def extend_correction_history(rows: DataFrame, column: str, root: str, max_dista
     current = corrections.where(F.col("step") == steps).drop("step")
     write_report(current, f"{root}/corrections", order_by=["original"])
     state = (
-        total.where(F.col("step") == steps).select("value", "count")
+        added.groupBy("value").agg(F.sum("count").alias("count"))
         .join(clusters.where(F.col("step") == steps).select("value", "cluster"), "value", "left")
         .join(current.select(F.col("original").alias("value"), "correctness", "rule"), "value", "left")
     )

@@ -42,6 +42,16 @@ def test_fence_history(spark, published, scratch_dir):
             before[want.column_name] = want
 
 
+def test_corrections_are_computed_only_when_they_can_change(spark, scratch_dir, monkeypatch):
+    """Forty invented files repeat two similar names, and one name leads from the first file on."""
+    rows = spark.range(40).selectExpr("timestamp_ntz'2024-01-01' + make_dt_interval(int(id)) as published_at", "explode(array('PARKS', 'PARKS', 'PARK')) as agency_name")
+    members, differences = [], L.cluster_differences
+    monkeypatch.setattr(L, "cluster_differences", lambda m, by=(): members.append(m.count()) or differences(m, by=by))
+    got = H.extend_correction_history(rows, "agency_name", scratch_dir).collect()
+    assert sorted((r.original, r.correctness, str(r.published_at)[:10]) for r in got) == [("PARK", "PARKS", "2024-01-01"), ("PARKS", "PARKS", "2024-01-01")]
+    assert members == [4]  # both names after the first file and after the last
+
+
 def test_correction_history(spark, published, scratch_dir):
     rows, times = published
     H.extend_correction_history(upto(rows, times[1]), "agency_name", scratch_dir)
