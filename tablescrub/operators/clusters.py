@@ -18,7 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -251,11 +253,10 @@ def silhouette(
     return result.withColumn("cost", F.lit(cost).cast("double")) if cost_col else result
 
 
-def _nearest_in(features: Column, centres: Column, ids: Column) -> Column:
-    """Number (from ``ids``) of the nearest centre in an array<array<double>> column;
-    ties go to the lower number."""
-    best = F.array_min(F.transform(centres, lambda c, i: F.struct(squared_distance(features, c).alias("sq"), ids[i].alias("j"))))
-    return best["j"]
+def _nearest_of(distances: Sequence[str], ids: Sequence[int]) -> Column:
+    """Number of the column with the smallest distance; ties go to the lower number."""
+    least = F.least(*distances) if len(distances) > 1 else F.col(distances[0])
+    return F.coalesce(*[F.when(F.col(d) == least, F.lit(j)) for d, j in zip(distances, ids)])
 
 
 def lloyd(
@@ -270,33 +271,33 @@ def lloyd(
     Each round assigns every row to its nearest centre (ties to the lower number) and
     moves each centre to the mean of its rows; a centre with no rows stays. Stops when
     no assignment changes or after ``max_rounds``. A round is one aggregation whose
-    result is k rows; the change count rides along in the same pass. The centres travel
-    as a one-row broadcast table rather than literals, so every round runs the same
-    compiled plan. Returns the final centres (the means of the final assignment) and
+    result is k rows; the change count rides along in the same pass. The coordinates are
+    stored once, a column each, and the centres travel as a one-row broadcast table of
+    numbers, so every round runs the same compiled code. Returns the final centres (the means of the final assignment) and
     the number of rounds run.
     """
     spark = df.sparkSession
     f = F.col(quote_ident(features_col))
-    schema = "cur array<array<double>>, cur_ids array<int>, prev array<array<double>>, prev_ids array<int>"
-
-    def packed(cs):
-        return [c for _, c in cs], [j for j, _ in cs]
+    ids = [j for j, c in enumerate(start) if c is not None]
+    points = df.select(*[f[i].alias(f"x{i}") for i in range(dims)]).persist(StorageLevel.MEMORY_AND_DISK)
+    names = [[f"{side}{j}_{i}" for i in range(dims)] for side in ("now", "old") for j in ids]
+    schema = ", ".join(f"{c} double" for centre in names for c in centre)
+    distances = [reduce(Column.__add__, [(F.col(f"x{i}") - F.col(c)) * (F.col(f"x{i}") - F.col(c)) for i, c in enumerate(centre)]) for centre in names]
+    measured = [f"d{n}" for n in range(len(names))]
+    now, before = _nearest_of(measured[: len(ids)], ids), _nearest_of(measured[len(ids) :], ids)
 
     current = list(start)
     previous = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        cs = [(j, c) for j, c in enumerate(current) if c is not None]
-        cur, cur_ids = packed(cs)
-        prev, prev_ids = packed(previous) if previous is not None else (cur, cur_ids)
-        table = F.broadcast(spark.createDataFrame([(cur, cur_ids, prev, prev_ids)], schema))
-        now = _nearest_in(F.col("__f"), F.col("cur"), F.col("cur_ids"))
-        before = _nearest_in(F.col("__f"), F.col("prev"), F.col("prev_ids"))
+        values = [float(x) for centres in (current, previous or current) for j in ids for x in centres[j]]
+        table = F.broadcast(spark.createDataFrame([tuple(values)], schema))
         rows = (
-            df.select(f.alias("__f")).crossJoin(table)
-            .select(now.alias("j"), "__f", F.when(now != before, 1).otherwise(0).alias("ch"))
+            points.crossJoin(table)
+            .select(*[f"x{i}" for i in range(dims)], *[d.alias(m) for d, m in zip(distances, measured)])
+            .select(*[f"x{i}" for i in range(dims)], now.alias("j"), before.alias("was"))
             .groupBy("j")
-            .agg(*[F.avg(F.col("__f")[i]).alias(f"m{i}") for i in range(dims)], F.sum("ch").alias("ch"))
+            .agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(dims)], F.count_if(F.col("j") != F.col("was")).alias("ch"))
             .collect()
         )
         moved = list(current)
@@ -304,10 +305,11 @@ def lloyd(
         for r in rows:
             moved[r["j"]] = [float(r[f"m{i}"]) for i in range(dims)]
             n_changed += int(r["ch"])
-        if previous is not None and n_changed == 0:
-            return moved, rounds
-        previous = cs
-        current = moved
+        settled = previous is not None and n_changed == 0
+        previous, current = current, moved
+        if settled:
+            break
+    points.unpersist()
     return current, rounds
 
 

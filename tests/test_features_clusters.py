@@ -150,3 +150,22 @@ def test_batched_evaluation_matches_single_model_scores(spark):
         sil = K.silhouette(K.assign(smp, centres), 2).first()["silhouette"]
         assert abs(got[(seed, k)][0] - cost) < 1e-9
         assert abs(got[(seed, k)][1] - sil) < 1e-9
+
+
+def _watched(spark, points):
+    """A table of the points, and a counter of how often one of them is computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return spark.createDataFrame(points, "id long, features array<double>").mapInPandas(run, "id long, features array<double>"), computed
+
+
+def test_lloyd_rounds_read_stored_coordinates(spark):
+    df, computed = _watched(spark, [(i, [float(i)]) for i in range(40)])
+    _, rounds = K.lloyd(df, [[0.0], [1.0]], 1)
+    assert rounds > 3
+    assert computed.value == 40
