@@ -169,3 +169,10 @@ def test_lloyd_rounds_read_stored_coordinates(spark):
     _, rounds = K.lloyd(df, [[0.0], [1.0]], 1)
     assert rounds > 3
     assert computed.value == 40
+
+
+def test_fits_from_many_seeds_share_one_table(spark):
+    df, computed = _watched(spark, [(i, [float(i % 7), float(i * i % 11)]) for i in range(60)])
+    runs = K.fit_kmeans_seeds(df, 3, range(5))
+    assert computed.value < 5 * 60
+    assert runs == [K.fit_kmeans(df, 3, seed=seed) for seed in range(5)]
