@@ -8,8 +8,6 @@ times must rise: a file stamped no later than the last one taken in is not looke
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +19,12 @@ from tablescrub.plans.payroll import LABEL, MAX_DISTANCE, MEASURES, payroll
 from tablescrub.session import cut_lineage, scratch_path
 from tablescrub.sources.tables import distinct_records, write_report
 
-#: Bins per factor of e in a value's size; each holds values that differ by about a thousandth.
-BINS = 1000
+#: Values are first looked at in two bins per factor of e in size; each closer look divides a bin
+#: in 32. Both are powers of two, so that bins nest. A bin of at most ``FEW`` rows is not divided.
+FIRST_LOOK, CLOSER, FEW = 1, 5, 64
+
+#: Beyond this fineness a bin holds a few neighbouring numbers at most.
+FINEST = 45
 
 
 def _state(spark: SparkSession, root: str, results: str) -> tuple[DataFrame | None, list[str]]:
@@ -44,30 +46,65 @@ def _new_steps(rows: DataFrame, history: DataFrame | None) -> tuple[DataFrame, l
     return rows.join(F.broadcast(steps), "published_at"), times
 
 
-def _from_then_on(df: DataFrame, steps: int) -> DataFrame:
-    """Each row for its own and every later step; what is older than the first belongs to all."""
-    return df.withColumn("step", F.explode(F.sequence(F.greatest("step", F.lit(1)), F.lit(steps))))
+# ---------------------------------------------------------------- fences
 
 
-# ---------------------------------------------------------------- fences
+def value_bin(value: Column, fineness: int) -> Column:
+    """A whole number that never falls as the value rises, with 2 ** ``fineness`` steps per factor of e."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 2.0**fineness).cast("double")
+
 
+_QUESTIONS = "step int, column_name string, name string, upto int, rank bigint, edge double, inclusive boolean"
 
-def value_bin(value: Column) -> Column:
-    """A whole number that never falls as the value rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS)
 
+def look_up(stored: DataFrame, asked: DataFrame) -> DataFrame:
+    """Which value has a rank among those of the steps up to ``upto``, or how many lie below an edge.
 
-def _outside(value: Column, lower: str, upper: str) -> Column:
-    return F.coalesce((value < F.col(lower)) | (value > F.col(upper)), F.lit(False))
+    ``stored`` has step, column_name, value and count. All questions go down together through ever
+    smaller bins. A look counts the parts of the bins in question per step and sums them up over the
+    steps, so its work grows with the stored values and the questions, not with their product.
+    Returns the questions with ``found``, the value at the rank, and ``below``, the number of values
+    before it or below the edge (``inclusive``: or on it).
+    """
+    question = ["step", "column_name", "name", "upto", "rank", "edge", "inclusive"]
+    asked = asked.withColumn("found", F.lit(0.0)).withColumn("below", F.lit(0).cast("long"))
+    near, fineness, last = stored.withColumn("found", F.lit(0.0)), FIRST_LOOK, False
+    while True:
+        part_of = (lambda value: value) if last else (lambda value: value_bin(value, fineness))
+        counts = near.groupBy("column_name", "found", part_of(F.col("value")).alias("part"), F.col("step").alias("upto")).agg(
+            F.sum("count").alias("count"), F.count("*").alias("rows"), F.min("value").alias("least"), F.max("value").alias("most")
+        )
+        counts = cut_lineage(counts)
+        many = (F.sum("rows") > FEW) & (F.min("least") < F.max("most"))
+        parts = asked.join(counts.groupBy("column_name", "found", "part").agg(many.alias("many")), ["column_name", "found"], "left")
+        added = parts.withColumn("count", F.lit(0).cast("long")).unionByName(counts.drop("rows", "least", "most"), allowMissingColumns=True)
+        added = added.withColumn("count", F.sum("count").over(Window.partitionBy("column_name", "found", "part").orderBy("upto"))).where("name is not null")
+        running = F.col("below") + F.sum("count").over(Window.partitionBy("step", "column_name", "name").orderBy("part"))
+        edge = part_of(F.col("edge"))
+        before = F.when(F.col("rank").isNotNull(), F.col("running") < F.col("rank")).when(F.lit(last) & F.col("inclusive"), F.col("part") <= edge)
+        before = before.otherwise(F.col("part") < edge)
+        asked = added.withColumn("running", running).withColumn("before", before).groupBy(*question).agg(
+            F.greatest(F.max("below"), F.max(F.when(F.col("before"), F.col("running")))).alias("below"),
+            F.min(F.when(~F.col("before"), F.struct("part", "many"))).alias("next"),
+        )
+        asked = asked.withColumn("found", F.when(F.col("rank").isNotNull(), F.col("next.part")).otherwise(edge))
+        asked = asked.select(*question, "found", "below", (F.col("next.many") & (F.col("next.part") == F.col("found"))).alias("many"))
+        asked = cut_lineage(asked, reuse_input=False)
+        if last:
+            return asked.drop("many")
+        bins = F.broadcast(asked.select("column_name", "found").distinct())
+        near = stored.withColumn("found", part_of(F.col("value"))).join(bins, ["column_name", "found"], "left_semi")
+        last = fineness >= FINEST or asked.where("many").isEmpty()
+        asked, fineness = asked.drop("many"), fineness + CLOSER
 
 
 def extend_fence_history(rows: DataFrame, root: str, columns: list[str] = MEASURES, key: str = "record_id") -> DataFrame:
     """Exact fences after each publication time, and how many earlier verdicts each overturns.
 
-    Every file is stored as counts per value, sorted by bins. Counts per bin add up over files and
-    show the bin in which a quartile lies, so old files are read inside those bins only, and once
-    more where a fence moved. Returns the whole history: published_at, column_name, n, q1, q3,
-    lower, upper, new_outliers, cleared_outliers.
+    Every file is stored as counts per value. The quartiles after all new files are looked up
+    together, and so are the numbers of earlier values on each side of the fences that moved.
+    Returns the whole history: published_at, column_name, n, q1, q3, lower, upper, new_outliers,
+    cleared_outliers.
     """
     spark = rows.sparkSession
     history, names = _state(spark, root, "fences")
@@ -77,62 +114,52 @@ def extend_fence_history(rows: DataFrame, root: str, columns: list[str] = MEASUR
     name = times[-1].strftime("%Y%m%dT%H%M%S%f")
     # Equal rows of a key carry equal times, so no record spans two files.
     long = to_long(distinct_records(new, key, ["step", *columns]), columns, by=["step"]).where("value is not null")
-    values = long.groupBy("step", "column_name", value_bin(F.col("value")).alias("bin"), "value").agg(F.count("*").alias("count"))
-    publish_version(values.repartitionByRange("column_name", "bin").sortWithinPartitions("column_name", "bin"), f"{root}/values", name)
-    stored = spark.read.parquet(f"{root}/values/v-{name}")
+    values = long.groupBy("step", "column_name", "value").agg(F.count("*").alias("count"))
+    publish_version(values.repartitionByRange("column_name", "value").sortWithinPartitions("column_name", "value"), f"{root}/values", name)
+    kept = ["step", "column_name", "value", "count"]
+    stored = spark.read.parquet(f"{root}/values/v-{name}").select(*kept)
     if names:
-        stored = stored.unionByName(spark.read.parquet(*[f"{root}/values/{n}" for n in names]).withColumn("step", F.lit(0)))
+        stored = stored.unionByName(spark.read.parquet(*[f"{root}/values/{n}" for n in names]).withColumn("step", F.lit(0)).select(*kept))
 
-    place = ["step", "column_name"]
-    per_bin = stored.groupBy(*place, "bin").agg(F.sum("count").alias("count"))
-    per_bin = _from_then_on(per_bin, len(times)).groupBy(*place, "bin").agg(F.sum("count").alias("count"))
-    upto = Window.partitionBy(*place).orderBy("bin")
-    running = per_bin.withColumn("upto", F.sum("count").over(upto)).withColumn("n", F.sum("count").over(Window.partitionBy(*place)))
+    # One number per column and new file.
+    sizes = {(r["step"], r["column_name"]): r["n"] for r in stored.groupBy("step", "column_name").agg(F.sum("count").alias("n")).collect()}
+    totals = {(0, c): sizes.get((0, c), 0) for c in columns}
+    for step in range(1, len(times) + 1):
+        totals |= {(step, c): totals[step - 1, c] + sizes.get((step, c), 0) for c in columns}
     # The quartiles stand at ranks ceil(n / 4) and ceil(3n / 4).
-    ranked = running.withColumn("quarter", F.explode(F.array(F.lit(1), F.lit(3)))).withColumn("rank", F.ceil(F.col("quarter") * F.col("n") / 4))
-    holding = cut_lineage(
-        ranked.where("rank <= upto and rank > upto - count").select(*place, "quarter", "n", "bin", (F.col("rank") - F.col("upto") + F.col("count")).alias("rank")),
-        reuse_input=False,
-    )
-    bins: dict[str, set[int]] = {}
-    for r in holding.select("column_name", "bin").distinct().collect():  # two per column and new file at most
-        bins.setdefault(r["column_name"], set()).add(r["bin"])
-    inside = [(F.col("column_name") == c) & F.col("bin").isin(sorted(b)) for c, b in bins.items()]
-    near = stored.where(reduce(Column.__or__, inside, F.lit(False))).withColumnRenamed("step", "since")
-    near = near.join(F.broadcast(holding), ["column_name", "bin"]).where("since <= step").groupBy(*place, "quarter", "rank", "n", "value").agg(F.sum("count").alias("count"))
-    order = Window.partitionBy(*place, "quarter").orderBy("value")
-    exact = near.withColumn("upto", F.sum("count").over(order)).where("upto >= rank").groupBy(*place).agg(
-        F.max("n").alias("n"), F.min(F.when(F.col("quarter") == 1, F.col("value"))).alias("q1"), F.min(F.when(F.col("quarter") == 3, F.col("value"))).alias("q3")
-    )
-    found = {(r["step"], r["column_name"]): (r["n"], r["q1"], r["q3"]) for r in exact.collect()}
+    ranks = [(step, c, q, step, -(-k * n // 4), None, None) for (step, c), n in totals.items() if step and n for q, k in (("q1", 1), ("q3", 3))]
+    found = {(r["step"], r["column_name"], r["name"]): r["found"] for r in look_up(stored, spark.createDataFrame(ranks, _QUESTIONS)).collect()}
 
     before = {c: (None, None) for c in columns}
     if history is not None:
         latest = history.groupBy("column_name").agg(F.max_by(F.struct("lower", "upper"), "published_at").alias("f"))
         before |= {r["column_name"]: (r["f"]["lower"], r["f"]["upper"]) for r in latest.collect()}
-    fences = []
+    fences, edges = [], []
     for step, time in enumerate(times, 1):
         for c in columns:
-            n, q1, q3 = found.get((step, c), (0, None, None))
+            n, q1, q3 = totals[step, c], found.get((step, c, "q1")), found.get((step, c, "q3"))
             now = (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) if n else (None, None)
-            fences.append((step, time, c, n, q1, q3, *now, *before[c]))
+            fences.append((step, time, c, n, q1, q3, *now))
+            if before[c][0] is not None and before[c] != now:
+                for side, edge in zip(("old_lower", "old_upper", "lower", "upper"), (*before[c], *now)):
+                    # Spark orders NaN above all numbers.
+                    above = edge != edge
+                    edges.append((step, c, side, step - 1, None, float("inf") if above else edge, above or side.endswith("upper")))
             before[c] = now
-    moved = F.broadcast(spark.createDataFrame(fences, f"step int, {_FENCES.rsplit(', ', 2)[0]}, old_lower double, old_upper double"))
-
-    # Only values between an old and a new fence change sides.
-    between = []
-    for c in columns:
-        for k in (6, 7):
-            edges = [e for f in fences if f[2] == c for e in (f[k], f[k + 2]) if e is not None]
-            if edges:
-                between.append((F.col("column_name") == c) & F.col("value").between(min(edges), max(edges)))
-    changed = stored.where(reduce(Column.__or__, between, F.lit(False))).withColumnRenamed("step", "since").join(moved, "column_name").where("since < step")
-    is_out, was_out = _outside(F.col("value"), "lower", "upper"), _outside(F.col("value"), "old_lower", "old_upper")
-    verdicts = changed.groupBy(*place).agg(
-        F.sum(F.when(is_out & ~was_out, F.col("count"))).alias("new_outliers"), F.sum(F.when(~is_out & was_out, F.col("count"))).alias("cleared_outliers")
+    known = spark.createDataFrame(fences, f"step int, {_FENCES.rsplit(', ', 2)[0]}")
+
+    # Earlier values between the fences: the old ones, the new ones, and both.
+    below = look_up(stored, spark.createDataFrame(edges, _QUESTIONS)).groupBy("step", "column_name").agg(
+        *[F.max(F.when(F.col("name") == side, F.col("below"))).alias(f"to_{side}") for side in ("old_lower", "old_upper", "lower", "upper")]
+    )
+    inside = lambda lower, upper: F.greatest(upper - lower, F.lit(0))
+    both = inside(F.greatest("to_lower", "to_old_lower"), F.least("to_upper", "to_old_upper"))
+    verdicts = below.select(
+        "step", "column_name", (inside(F.col("to_old_lower"), F.col("to_old_upper")) - both).alias("new_outliers"),
+        (inside(F.col("to_lower"), F.col("to_upper")) - both).alias("cleared_outliers"),
     )
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    result = moved.join(verdicts, place, "left").select(
+    result = known.join(verdicts, ["step", "column_name"], "left").select(
         "published_at", "column_name", "n", "q1", "q3", "lower", "upper", zero("new_outliers"), zero("cleared_outliers")
     )
     publish_version(result, f"{root}/fences", name)

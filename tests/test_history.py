@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from tablescrub.operators import labels as L
@@ -42,6 +44,27 @@ def test_fence_history(spark, published, scratch_dir):
             before[want.column_name] = want
 
 
+def test_look_up_work_grows_with_values_and_questions(spark, monkeypatch):
+    """Two hundred invented files of thirty values each; every file asks for a rank and an edge."""
+    files, rng = 200, np.random.default_rng(1)
+    values = [np.round(rng.normal(0, 50_000, 30), 2) for _ in range(files)]
+    values[7][:3], values[9][:5] = float("inf"), 0.0
+    rows = [(i, "pay", float(v), 1) for i, file in enumerate(values, 1) for v in file]
+    stored = spark.createDataFrame(rows, "step int, column_name string, value double, count long").groupBy("step", "column_name", "value").agg(F.sum("count").alias("count"))
+    edges = [float(values[i // 2][i % 30]) for i in range(files)]
+    asked = [(i, "pay", "rank", i, 10 * i, None, None) for i in range(1, files + 1)]
+    asked += [(i, "pay", "edge", i, None, edges[i - 1], i % 2 == 0) for i in range(1, files + 1)]
+    written, cut = [], H.cut_lineage
+    monkeypatch.setattr(H, "cut_lineage", lambda df, **how: written.append(cut(df, **how)) or written[-1])
+    got = {(r.step, r.name): r for r in H.look_up(stored, spark.createDataFrame(asked, H._QUESTIONS)).collect()}
+    assert len(got) == 2 * files
+    for i in range(1, files + 1):
+        so_far = np.sort(np.concatenate(values[:i]))
+        assert got[i, "rank"].found == so_far[10 * i - 1]
+        assert got[i, "edge"].below == np.searchsorted(so_far, edges[i - 1], "right" if i % 2 == 0 else "left")
+    assert all(df.count() <= len(rows) for df in written)  # not values times files
+
+
 def test_corrections_are_computed_only_when_they_can_change(spark, scratch_dir, monkeypatch):
     """Forty invented files repeat two similar names, and one name leads from the first file on."""
     rows = spark.range(40).selectExpr("timestamp_ntz'2024-01-01' + make_dt_interval(int(id)) as published_at", "explode(array('PARKS', 'PARKS', 'PARK')) as agency_name")
