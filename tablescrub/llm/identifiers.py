@@ -89,6 +89,11 @@ def _row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text"))
 
 
+def _may_hold(text: Column) -> Column:
+    """False for texts in which no pattern can match, true for few others."""
+    return text.contains("@") | text.contains("+") | text.rlike(r"[0-9][\x20().-]{0,2}[0-9]")
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """(key, kind, start, end, match, contexts) of every valid match and every other number."""
     text = docs["text"]
@@ -100,7 +105,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         _pieces(text, "phone", PHONE, text.contains("+")),
         _pieces(text, "number", NUMBER, digits),
     ]
-    rows = docs.where(text.contains("@") | text.contains("+") | text.rlike(r"[0-9][\x20().-]{0,2}[0-9]"))
+    rows = docs.where(_may_hold(text))
     pieces = rows.select(_row_key(docs).alias("key"), F.inline(F.concat(*kinds))).distinct()
     before = Window.partitionBy("key", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("match")).over(before)
@@ -177,7 +182,10 @@ def _per_row(spans: DataFrame) -> DataFrame:
 
 
 def mask_identifiers(docs: DataFrame) -> DataFrame:
-    """``docs`` with every identifier replaced by its kind in angle brackets; overlapping ones become one."""
+    """``docs`` with every identifier replaced by its kind in angle brackets; overlapping ones become one.
+
+    Only texts that may hold an identifier are joined with the spans; the others are not shuffled.
+    """
     found = materialise(find_identifiers(docs), "identifiers")
     row = Window.partitionBy("key").orderBy("start", F.desc("end"))
     reached = F.max("end").over(row.rowsBetween(Window.unboundedPreceding, -1))
@@ -194,8 +202,10 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     parts = F.transform(s, lambda x, i: F.concat(F.substring(text, until(i) + 1, x["start"] - until(i)), F.lit("<"), x["kind"], F.lit(">")))
     last = F.get(s, F.size(s) - 1)["end"]
     masked = F.concat(F.array_join(parts, ""), F.substring(text, last + 1, F.length(text) - last))
-    joined = docs.join(spans, _row_key(docs).eqNullSafe(F.col("mask_key")), "left")
-    return joined.select(*[F.when(s.isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    may_hold = F.coalesce(_may_hold(text), F.lit(False))
+    joined = docs.where(may_hold).join(spans, _row_key(docs).eqNullSafe(F.col("mask_key")), "left")
+    joined = joined.select(*[F.when(s.isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    return joined.unionByName(docs.where(~may_hold))
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -157,6 +157,16 @@ def test_identifiers_match_plain_patterns(spark):
     assert masked[1] == "é <card> and <phone>, +12" and masked[3] is None and masked[2] == texts[2]
 
 
+def test_masking_joins_only_texts_that_may_hold_an_identifier(spark):
+    """Invented texts; most have neither digits nor signs of an address."""
+    docs = spark.createDataFrame([(1, "Write to ann@example.org"), (2, "plain words"), (3, None), (2, "plain words")], "doc_id long, text string")
+    masked = identifiers.mask_identifiers(docs)
+    assert sorted((r.doc_id, r.text) for r in masked.collect()) == [(1, "Write to <email>"), (2, "plain words"), (2, "plain words"), (3, None)]
+    plan = masked._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" in plan.children().apply(0).toString()
+    assert "Join" not in plan.children().apply(1).toString()
+
+
 def test_numbers_in_contact_lines_are_learnt_from_their_labels(spark):
     """Made-up contact lines: some numbers have a recognised form, the others only stand in the same places."""
     known = [f"Firm {chr(97 + i)} Tel: +49 30 {5550000 + i} Fax: +49 30 {5560000 + i}" for i in range(10)]
