@@ -77,7 +77,8 @@ def file_lines(lines: DataFrame, deliveries: DataFrame, channel: str = "raw_csv"
     the manifest is small and shuffles it otherwise.
     """
     files = deliveries.where(F.col("channel") == channel).select("delivery_id")
-    own = lines.join(files, "delivery_id", "left_semi")
+    # Few tasks read the files, as their text is small; parsing it is not, so lines are dealt out to all.
+    own = lines.join(files, "delivery_id", "left_semi").repartition("delivery_id", "line_no")
     # Parse each header once, not once per line.
     headers = own.where(F.col("line_no") == 1).select(
         "delivery_id",
@@ -105,16 +106,15 @@ def classify(
     df = raw.select(
         "delivery_id", "line_no", "line", "header",
         F.col("header_names").alias("__names"),
-        unquote_fields(F.col("__raw")).alias("__fields"),
+        F.col("__raw"),
         F.size("header_names").alias("__nh"),
         F.size("__raw").alias("__nf"),
     )
-    mapped = []
-    for c in columns:
-        pos = F.array_position(F.col("__names"), F.lit(c)).cast("int")
-        # A column the header lacks, or a line too short for it, reads as NULL.
-        mapped.append(F.when(pos > 0, F.try_element_at(F.col("__fields"), F.greatest(pos, F.lit(1)))).alias(c))
-    df = df.select("delivery_id", "line_no", "line", "header", "__nh", "__nf", *mapped)
+    # A column the header lacks, or a line too short for it, reads as NULL.
+    place = lambda c: F.nullif(F.array_position(F.col("__names"), c).cast("int"), F.lit(0))
+    fields = F.transform(F.array(*[F.lit(c) for c in columns]), lambda c: F.try_element_at(F.col("__raw"), place(c)))
+    df = df.select("delivery_id", "line_no", "line", "header", "__nh", "__nf", unquote_fields(fields).alias("__values"))
+    df = df.select("delivery_id", "line_no", "line", "header", "__nh", "__nf", *[F.col("__values")[i].alias(c) for i, c in enumerate(columns)])
 
     bad_int = None
     for c, t in int_columns.items():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tablescrub.plans import deliveries as D
 from tablescrub.plans.payroll import MEASURES, VALUE_COLUMNS
 from tablescrub.sources import extract as X
@@ -153,3 +155,16 @@ def test_odd_fields(spark):
     assert got[1, 5].agency_name is None and got[1, 5].base_salary is None
     inferred = {r.column_name: r.inferred_type for r in X.infer_types(found.where("line_no = 6"), ["base_salary"]).collect()}
     assert inferred == {"base_salary": "string"}
+
+
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark):
+    """A made-up file of a thousand lines, read by one task."""
+    lines = spark.range(1, 1001, numPartitions=1).selectExpr("1L as delivery_id", "id as line_no", "if(id = 1, 'Fiscal Year', '2020') as line")
+    files = spark.createDataFrame([(1, "raw_csv")], "delivery_id long, channel string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put so few lines together again
+    try:
+        tasks = X.classify(X.file_lines(lines, files), ["fiscal_year", "pay"], {"fiscal_year": "int"}, ["pay"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(t["count"] for t in tasks) == 1000 and len(tasks) > 1
