@@ -31,6 +31,9 @@ REACH = LENGTH - LEAD
 
 ANCHORS = "doc_id long, mark long, pos int, lead long, around long, left short, right short"
 
+#: Bytes of text searched for anchors, surroundings hashed and surroundings compared at a time: they bound the memory of a task.
+TEXT_STEP, HASH_STEP, COMPARED = 1 << 18, 1_000, 4_000
+
 #: Differing surroundings of one leading text whose windows one task compares at a time; more are divided.
 GROUP = 20_000
 
@@ -92,7 +95,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 def _anchors(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in text_chunks(batch, "text"):
+            for row, _, data, offsets in text_chunks(batch, "text", TEXT_STEP):
                 text, pos, lead, around, left, right = find_anchors(data, offsets)
                 rows = pa.array(text + row)
                 yield pa.RecordBatch.from_arrays(
@@ -127,14 +130,18 @@ def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def window_hashes(parts: np.ndarray, lead: np.ndarray, left: np.ndarray, right: np.ndarray, slices: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
     """(row, offset, hash) of the windows around each anchor; ``repeated_windows`` explains the arguments."""
-    sums, inverse = _prefix_hash(parts.reshape(-1))
-    rows = np.arange(len(parts))[:, None] * (LENGTH + REACH)
     offset = np.arange(REACH + 1)[None, :]  # a window starts ``offset`` bytes before its anchor
-    start = rows + REACH - offset
-    exists = (offset <= left[:, None]) & (LENGTH - offset <= right[:, None]) & (offset % slices[:, None] == piece[:, None])
-    row, column = np.nonzero(exists)
-    start = start[exists]
-    key = mix(_piece_hash(sums, inverse, start, start + LENGTH) + lead.view(np.uint64)[row] * np.uint64(31) + column.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
+    found = [(np.empty(0, np.int32), np.empty(0, np.int16), np.empty(0, np.uint64))]
+    for first in range(0, len(parts), HASH_STEP):
+        step = slice(first, first + HASH_STEP)
+        sums, inverse = _prefix_hash(parts[step].reshape(-1))
+        exists = (offset <= left[step, None]) & (LENGTH - offset <= right[step, None]) & (offset % slices[step, None] == piece[step, None])
+        row, column = np.nonzero(exists)
+        start = row * (LENGTH + REACH) + REACH - column
+        windows = _piece_hash(sums, inverse, start, start + LENGTH)
+        key = mix(windows + lead[step].view(np.uint64)[row] * np.uint64(31) + column.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
+        found.append(((row + first).astype(np.int32), column.astype(np.int16), key))
+    row, column, key = (np.concatenate(x) for x in zip(*found))
     return row, column, key
 
 
@@ -152,7 +159,8 @@ def repeated_windows(parts: np.ndarray, lead: np.ndarray, left: np.ndarray, righ
 def _reach(rows: int, row: np.ndarray, column: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far the windows whose hash recurs reach before and after the anchor of each row."""
     order = np.argsort(key)
-    same = key[order[1:]] == key[order[:-1]]
+    key = key[order]
+    same = key[1:] == key[:-1]
     again = np.zeros(len(key), bool)
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
@@ -211,11 +219,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             data, lengths = _bytes_of(batch.column("bytes").take(pa.array(rows)))
             if divided:
-                windows = data.view(WINDOW)
-                found = _reach(len(rows), np.repeat(np.arange(len(rows)), lengths // WINDOW.itemsize), windows["offset"].astype(np.int64), windows["key"])
-            else:
-                found = repeated_windows(data.reshape(-1, LENGTH + REACH), *[n[c][rows] for c in ("lead", "left", "right", "slices", "piece")])
-            before[rows], after[rows] = found
+                data = data.view(WINDOW)
+                row = np.repeat(np.arange(len(rows), dtype=np.int32), lengths // WINDOW.itemsize)
+            # Only windows of one offset can be equal, so a large group goes some offsets at a time.
+            steps = 1 + (len(data) // (REACH + 1) if divided else len(rows)) // COMPARED
+            for k in range(steps):
+                if divided:
+                    some = np.flatnonzero(data["offset"] % steps == k)
+                    found = _reach(len(rows), row[some], data["offset"][some].astype(np.int16), data["key"][some])
+                else:
+                    every = np.full(len(rows), steps, np.int32)
+                    found = repeated_windows(data.reshape(-1, LENGTH + REACH), *[n[c][rows] for c in ("lead", "left", "right")], every, np.full_like(every, k))
+                before[rows], after[rows] = np.maximum(before[rows], found[0]), np.maximum(after[rows], found[1])
         found = after > 0
         return pa.RecordBatch.from_arrays(
             [pa.array(n["lead"][found]), pa.array(n["around"][found]), pa.array(before[found].astype(np.int16)), pa.array(after[found].astype(np.int16))],
@@ -232,7 +247,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             change = np.flatnonzero((lead[1:] != lead[:-1]) | (piece[1:] != piece[:-1])) + 1
             # Whole groups go in steps of bounded size; the last group may go on in the next batch.
             start = 0
-            for cut in change[np.concatenate((change[1:] // 4_000 != change[:-1] // 4_000, [True]))] if len(change) else []:
+            for cut in change[np.concatenate((change[1:] // COMPARED != change[:-1] // COMPARED, [True]))] if len(change) else []:
                 yield compared(table.slice(start, cut - start))
                 start = cut
             held = table.slice(start).to_batches()
@@ -323,6 +338,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return per_text.mapInArrow(merge, "doc_id long, mark long, spans array<struct<start:int,end:int>>")
 
 
+def cut_spans(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) of the texts in (doc_id, text, spans), some of them at a time.
+
+    What is returned at once holds about as many bytes as ``text_chunks`` takes together, however large the batch is.
+    """
+    for row, end, data, offsets in text_chunks(batch, "text"):
+        spans = batch.column("spans").slice(row, end - row)
+        n = pc.fill_null(pc.list_value_length(spans), 0).to_numpy().astype(np.int64)
+        first, found = np.repeat(offsets[:-1], n), spans.flatten()
+        inside = np.zeros(len(data) + 1, np.int8)
+        inside[first + found.field("start").to_numpy()] += 1
+        inside[first + found.field("end").to_numpy()] -= 1
+        keep = np.cumsum(inside[:-1], dtype=np.int8) == 0
+        places = np.concatenate(([0], np.cumsum(keep)))[offsets]
+        size = np.diff(offsets)
+        kept = pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data[keep])])
+        columns = [pa.array(size), pa.array(size - np.diff(places)), pa.array(n), kept]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, end - row), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of (doc_id, text).
 
@@ -338,17 +373,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                data, at, kept, removed = bytes(text.as_buffer()) if text.is_valid else b"", 0, [], 0
-                found = spans.as_py() or []
-                for s in found:
-                    kept.append(data[at : s["start"]])
-                    at, removed = s["end"], removed + s["end"] - s["start"]
-                out.append((len(data), removed, len(found), b"".join((*kept, data[at:]))))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = zip(*out) if out else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield from cut_spans(batch)
 
     return joined.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -75,6 +76,46 @@ def test_divided_groups_find_the_same_windows():
     assert whole[0].max() >= 80 and not whole[0][1:10].any()
 
 
+def test_memory_for_comparing_surroundings_does_not_follow_the_group():
+    import numpy as np
+    import pyarrow as pa
+
+    n, bytes_each = 12_000, 360
+    parts = np.random.default_rng(3).integers(97, 123, (n, bytes_each), np.uint8)
+    parts[5, 60:] = parts[9, 60:]  # two surroundings share 300 bytes
+    full = lambda x, kind: pa.array(np.full(n, x, kind))
+    columns = {"lead": full(7, np.int64), "around": pa.array(np.arange(n)), "left": full(160, np.int16), "right": full(200, np.int16), "slices": full(1, np.int32)}
+    batch = pa.RecordBatch.from_pydict(columns | {"bytes": pa.array([bytes(x) for x in parts], pa.binary()), "piece": full(0, np.int32)})
+    list(repeated_passages._compare(iter([batch.slice(0, 10)])))  # tables of powers are made once
+    tracemalloc.start()
+    try:
+        found = [row for out in repeated_passages._compare(iter([batch])) for row in out.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"lead": 7, "around": k, "before": 100, "after": 200} for k in (5, 9)]
+    assert peak < 60e6
+
+
+def test_cut_texts_leave_a_large_batch_in_small_ones():
+    import pyarrow as pa
+
+    rng = random.Random(8)
+    texts = [None, "", "é" * 300, *[sentence(rng, 500) for _ in range(2_000)], ""]
+    spans = [None, None, [(0, 200), (400, 600)], *[rng.choice([None, [(0, 250)], [(10, 210), (300, 900)]]) for _ in range(2_000)], None]
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    dicts = [x and [{"start": a, "end": b} for a, b in x] for x in spans]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array(dicts, kind)], ["doc_id", "text", "spans"])
+    out = list(repeated_passages.cut_spans(batch))
+    assert batch.nbytes > 5e6 and max(x.nbytes for x in out) < 1.2e6
+    expected = []
+    for i, (text, found) in enumerate(zip(texts, spans)):
+        data = (text or "").encode()
+        gone = {k for a, b in found or [] for k in range(a, b)}
+        expected.append({"doc_id": i, "n_bytes": len(data), "n_removed": len(gone), "n_spans": len(found or []), "kept": bytes(x for k, x in enumerate(data) if k not in gone)})
+    assert [row for x in out for row in x.to_pylist()] == expected
+
+
 def test_pieces_of_a_large_group_stay_small_and_find_the_same_passages(docs, monkeypatch):
     import numpy as np
     import pyarrow as pa
