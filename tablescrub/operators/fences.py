@@ -135,18 +135,19 @@ def flag_outliers(
         base = _null_safe_join(df, wide, by, "left")
         bounds = {c: (F.col(f"{c}__lower"), F.col(f"{c}__upper")) for c in columns}
 
-    flags = []
+    flags, counted = [], F.lit(0)
     for c in columns:
         lo, hi = bounds[c]
         if side == "upper":
             lo = F.lit(None).cast("double")
         elif side == "lower":
             hi = F.lit(None).cast("double")
-        flags.append(F.when(is_outlying(F.col(quote_ident(c)).cast("double"), lo, hi), F.lit(c)))
+        outlying = is_outlying(F.col(quote_ident(c)).cast("double"), lo, hi)
+        flags.append(F.when(outlying, F.lit(c)))
+        counted = counted + F.when(outlying, 1).otherwise(0)
+    # Counted apart from the names, so that a filter on the count builds no array for each row.
     names = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    out = base.withColumn("outlying_columns", names).withColumn(
-        "n_outlying", F.size("outlying_columns").cast("int")
-    )
+    out = base.withColumns({"outlying_columns": names, "n_outlying": counted})
     if by:
         out = out.drop(*[f"{c}__lower" for c in columns], *[f"{c}__upper" for c in columns])
     return out

@@ -76,10 +76,11 @@ def changes_between(old: DataFrame, new: DataFrame, columns: list[str] = VALUE_C
     """
     before = old.select("record_id", F.struct(*columns).alias("old"))
     known = new.where("record_id is not null").select("record_id", "delivery_id", "line_no", F.struct(*columns).alias("new"))
-    both = before.join(known, "record_id", "full_outer")
+    # Most records stay as they are: they go before their columns are compared one by one.
+    both = before.join(known, "record_id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
     differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size("differing") > 0, "changed")
-    matched = both.withColumn("differing", differing).withColumn("change", change).where("change is not null")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    matched = both.withColumn("differing", differing).withColumn("change", change)
     none = F.array().cast("array<string>")
     matched = matched.select(
         "record_id", "delivery_id", "line_no", "change",

@@ -87,3 +87,12 @@ def test_approx_fences_within_rank_error(spark):
         below = sum(1 for v in srt if v < q)
         at_or_below = sum(1 for v in srt if v <= q)
         assert below <= r + 0.001 * n and at_or_below >= r - 0.001 * n
+
+
+def test_rows_without_outliers_are_kept_without_naming_columns(spark):
+    rows = spark.range(4).selectExpr("id", "nullif(id, 3) * 1.0D as x", "id * 2.0D as y")
+    fences = spark.createDataFrame([("x", 0.0, 1.0), ("y", 1.0, 9.0)], "column_name string, lower double, upper double")
+    flagged = flag_outliers(rows, ["x", "y"], fences)
+    assert {r["id"]: (r["outlying_columns"], r["n_outlying"]) for r in flagged.collect()} == {0: (["y"], 1), 1: ([], 0), 2: (["x"], 1), 3: ([], 0)}
+    kept = flagged.where("n_outlying = 0").select("id")
+    assert "array(" not in kept._jdf.queryExecution().optimizedPlan().toString()

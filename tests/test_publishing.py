@@ -137,3 +137,12 @@ def test_stable_outliers_count_the_runs_of_each_start(spark):
                 flagged, above = want.get(r.record_id, (0, 0))
                 want[r.record_id] = flagged + 1, above + far
     assert got and got == want
+
+
+def test_equal_records_leave_before_their_columns_are_compared(spark):
+    old = spark.range(4).selectExpr("id as record_id", "cast(id as string) as a", "double('NaN') as b")
+    new = spark.range(1, 5).selectExpr("id as record_id", "null as delivery_id", "null as line_no", "if(id = 2, null, cast(id as string)) as a", "double('NaN') as b")
+    changes = B.changes_between(old, new, ["a", "b"])
+    assert sorted((r["record_id"], r["change"], r["changed_columns"]) for r in changes.collect()) == [(0, "removed", []), (2, "changed", ["a"]), (4, "added", [])]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "array(" in line]
